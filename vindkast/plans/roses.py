@@ -21,9 +21,11 @@ def mast_rose(feed_readings: DataFrame, top_of_hour_only: bool) -> DataFrame:
 
     There is no calm filter: a mean of exactly 0.5 m/s counts, lower ones fall below the
     first class. Buckets whose directions cancel have no direction and are not counted.
+    Mean speeds are rounded to nine decimals before binning, like the directions, so a
+    mean sitting on a class edge does not depend on the order values were summed in.
     """
     means = feed_circular_means(feed_readings, top_of_hour_only).where(F.col("dir_deg").isNotNull())
-    return wind_rose(means, ["site", "height_m"])
+    return wind_rose(means.withColumn("speed_ms", F.round("speed_ms", 9)), ["site", "height_m"])
 
 
 def station_rose_hourly(hourly: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ STATION_WIND_COLUMNS = ["file_name", "line_no", "station_id", "ts", "dir_deg", "
 
 
 def _integral(d):
-    return F.when(d == F.floor(d), d.cast("int"))
+    return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def classify_mast_wind_feed(feed: DataFrame) -> DataFrame:
