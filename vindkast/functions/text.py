@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Timestamp layouts the feeds use, as Spark datetime patterns with the regex that
@@ -49,3 +49,14 @@ def leading_digits(c: Column) -> Column:
     """The leading run of digits, or NULL when the text does not start with one."""
     d = F.regexp_extract(c, r"^\s*(\d+)", 1)
     return F.when(d != "", d)
+
+
+def parse_once(df: DataFrame, keep: list[str], parsed: dict[str, Column]) -> DataFrame:
+    """``keep`` columns plus one column per parse expression, each evaluated once per row.
+
+    The parsed fields come out of a generator, so later filters on them (which kind a line
+    is, whether it was rejected) stay above it: Catalyst cannot push them down into the
+    scan, where they would repeat the whole parse and run before the lines are spread.
+    """
+    record = F.struct(*[e.alias(n) for n, e in parsed.items()])
+    return df.select(*keep, F.inline(F.array(record)))

@@ -55,7 +55,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder, so lost
-    executors never force a recomputation of everything upstream."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared checkpoint
+    folder and reading it back. The data is computed once (an eager RDD checkpoint would
+    compute it twice), and a lost executor never forces a recomputation of everything
+    upstream."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

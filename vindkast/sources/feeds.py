@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vindkast.functions.text import finite_double, leading_digits, parse_timestamp
+from vindkast.functions.text import finite_double, leading_digits, parse_once, parse_timestamp
 
 MAST_WIND_FEED_COLUMNS = ["site", "file_name", "line_no", "ts", "speed_ms", "dir_deg", "level"]
 STATION_OBS_COLUMNS = [
@@ -37,19 +37,19 @@ def classify_mast_wind_feed(feed: DataFrame) -> DataFrame:
     field's number when it is whole, so ``1.0`` is level 1 and unknown levels stay.
     """
     f = F.split(F.col("line"), ",", -1)
-    ts = parse_timestamp(F.trim(F.get(f, 0)), "yyyy-MM-dd'T'HH:mm:ss")
-    reason = F.when(F.size(f) != 4, F.lit("field_count")).when(ts.isNull(), F.lit("bad_time"))
-    return feed.select(
-        "site",
-        "file_name",
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        ts.alias("ts"),
-        finite_double(F.get(f, 1)).alias("speed_ms"),
-        finite_double(F.get(f, 2)).alias("dir_deg"),
-        _integral(finite_double(F.get(f, 3))).alias("level"),
+    parsed = parse_once(
+        feed,
+        ["site", "file_name", "line_no", "line"],
+        {
+            "_nf": F.size(f),
+            "ts": parse_timestamp(F.trim(F.get(f, 0)), "yyyy-MM-dd'T'HH:mm:ss"),
+            "speed_ms": finite_double(F.get(f, 1)),
+            "dir_deg": finite_double(F.get(f, 2)),
+            "level": _integral(finite_double(F.get(f, 3))),
+        },
     )
+    reason = F.when(F.col("_nf") != 4, F.lit("field_count")).when(F.col("ts").isNull(), F.lit("bad_time"))
+    return parsed.withColumn("reason", reason).drop("_nf")
 
 
 def classify_station_obs(obs: DataFrame) -> DataFrame:
@@ -59,48 +59,48 @@ def classify_station_obs(obs: DataFrame) -> DataFrame:
     parse are rejects; missing measures ('', '-', 'x', ...) become NULL.
     """
     f = F.split(F.col("line"), ";", -1)
-    sid = F.trim(F.get(f, 0))
-    ts = parse_timestamp(F.trim(F.get(f, 1)))
-    reason = (
-        F.when(F.size(f) != 6, F.lit("field_count"))
-        .when(~sid.rlike(r"^\d+$"), F.lit("bad_station"))
-        .when(ts.isNull(), F.lit("bad_time"))
+    parsed = parse_once(
+        obs,
+        ["file_name", "line_no", "line"],
+        {
+            "_nf": F.size(f),
+            "station_id": F.trim(F.get(f, 0)),
+            "ts": parse_timestamp(F.trim(F.get(f, 1))),
+            "dir_deg": finite_double(F.get(f, 2)),
+            "speed_ms": finite_double(F.get(f, 3)),
+            "temp_2m_c": finite_double(F.get(f, 4)),
+            "temp_10m_c": finite_double(F.get(f, 5)),
+        },
     )
-    return obs.select(
-        "file_name",
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        sid.alias("station_id"),
-        ts.alias("ts"),
-        finite_double(F.get(f, 2)).alias("dir_deg"),
-        finite_double(F.get(f, 3)).alias("speed_ms"),
-        finite_double(F.get(f, 4)).alias("temp_2m_c"),
-        finite_double(F.get(f, 5)).alias("temp_10m_c"),
+    reason = (
+        F.when(F.col("_nf") != 6, F.lit("field_count"))
+        .when(~F.col("station_id").rlike(r"^\d+$"), F.lit("bad_station"))
+        .when(F.col("ts").isNull(), F.lit("bad_time"))
     )
+    return parsed.withColumn("reason", reason).drop("_nf")
 
 
 def classify_station_wind(wind: DataFrame) -> DataFrame:
     """Semicolon lines ``<station> (<code>);<ts>;<dir>;<speed>``; the station id is the
     leading digits of the first field."""
     f = F.split(F.col("line"), ";", -1)
-    sid = leading_digits(F.get(f, 0))
-    ts = parse_timestamp(F.trim(F.get(f, 1)))
-    reason = (
-        F.when(F.size(f) != 4, F.lit("field_count"))
-        .when(sid.isNull(), F.lit("bad_station"))
-        .when(ts.isNull(), F.lit("bad_time"))
+    parsed = parse_once(
+        wind,
+        ["file_name", "line_no", "line"],
+        {
+            "_nf": F.size(f),
+            "station_id": leading_digits(F.get(f, 0)),
+            "ts": parse_timestamp(F.trim(F.get(f, 1))),
+            "dir_deg": finite_double(F.get(f, 2)),
+            "speed_ms": finite_double(F.get(f, 3)),
+        },
     )
-    return wind.select(
-        "file_name",
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        sid.alias("station_id"),
-        ts.alias("ts"),
-        finite_double(F.get(f, 2)).alias("dir_deg"),
-        finite_double(F.get(f, 3)).alias("speed_ms"),
+    reason = (
+        F.when(F.col("_nf") != 4, F.lit("field_count"))
+        .when(F.col("station_id").isNull(), F.lit("bad_station"))
+        .when(F.col("ts").isNull(), F.lit("bad_time"))
     )
+    return parsed.withColumn("reason", reason).drop("_nf")
 
 
 def accepted(classified: DataFrame, columns: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vindkast.functions.text import finite_double, parse_timestamp, split_signed, strip_leading
+from vindkast.functions.text import finite_double, parse_once, parse_timestamp, split_signed, strip_leading
 
 TEMP_COLUMNS = ["site", "file_name", "line_no", "ts", "sensor_id", "temp_c"]
 WIND_COLUMNS = [
@@ -47,32 +47,34 @@ def classify_mast_log(log: DataFrame) -> DataFrame:
     Each field is parsed once in a first projection; kind and reason are then simple
     tests on those columns, which keeps the generated code small.
     """
-    fields = F.split(F.col("line"), ",", -1)
+    keep = ["site", "file_name", "line_no", "line"]
+    fields = F.col("_f")
     third = F.get(fields, 2)
     payload = F.trim(F.get(fields, 1))
-    tokens = split_signed(F.substring(payload, 2, 1 << 30))
-    parsed = log.select(
-        "site",
-        "file_name",
-        "line_no",
-        "line",
-        F.col("line").rlike(r"^\s*$").alias("_blank"),
-        F.size(fields).alias("_nf"),
-        third.rlike(r"^\s*$").alias("_third_blank"),
-        parse_timestamp(F.trim(F.get(fields, 0))).alias("ts"),
-        payload.alias("_payload"),
-        finite_double(strip_leading(third, " T:")).alias("_temp"),
-        tokens.alias("_tokens"),
+    split = parse_once(log, keep, {"_f": F.split(F.col("line"), ",", -1)})
+    parsed = parse_once(
+        split,
+        keep,
+        {
+            "_blank": F.col("line").rlike(r"^\s*$"),
+            "_nf": F.size(fields),
+            "_third_blank": third.rlike(r"^\s*$"),
+            "ts": parse_timestamp(F.trim(F.get(fields, 0))),
+            "_field2": payload,
+            "_temp": finite_double(strip_leading(third, " T:")),
+            "_tokens": split_signed(F.substring(payload, 2, 1 << 30)),
+        },
     ).select(
         "*",
         F.size("_tokens").alias("_nt"),
-        F.transform("_tokens", finite_double).alias("_vals"),
+        *[finite_double(F.get(F.col("_tokens"), k)).alias(f"_w_{name}") for k, name in enumerate(_WIND_VALUES)],
         F.get(F.col("_tokens"), 5).alias("_aux"),
     )
     temp_shape = (F.col("_nf") == 3) & ~F.col("_third_blank")
     wind_shape = (F.col("_nf") == 2) | ((F.col("_nf") == 3) & F.col("_third_blank"))
-    five = F.slice(F.col("_vals"), 1, len(_WIND_VALUES))
-    wind_ok = wind_shape & (F.col("_nt") >= 6) & F.forall(five, lambda x: x.isNotNull())
+    wind_ok = wind_shape & (F.col("_nt") >= 6)
+    for name in _WIND_VALUES:
+        wind_ok = wind_ok & F.col(f"_w_{name}").isNotNull()
     has_ts = F.col("ts").isNotNull()
     kind = F.when(has_ts & temp_shape & F.col("_temp").isNotNull(), F.lit("temp")).when(has_ts & wind_ok, F.lit("wind"))
     reason = (
@@ -92,11 +94,10 @@ def classify_mast_log(log: DataFrame) -> DataFrame:
         "kind",
         F.when(F.col("kind").isNull(), reason).alias("reason"),
         "ts",
-        F.when(is_temp, F.trim(F.get(F.split(F.col("line"), ",", -1), 1)))
-        .when(is_wind, F.substring(F.col("_payload"), 1, 1))
+        F.when(is_temp, F.col("_field2")).when(is_wind, F.substring(F.col("_field2"), 1, 1))
         .alias("sensor_id"),
-        F.when(is_temp, F.col("_temp")).when(is_wind, F.get(F.col("_vals"), 2)).alias("temp_c"),
-        *[F.when(is_wind, F.get(F.col("_vals"), _WIND_VALUES.index(n))).alias(n) for n in ("speed_ms", "dir_deg", "u_ms", "v_ms")],
+        F.when(is_temp, F.col("_temp")).when(is_wind, F.col("_w_temp_c")).alias("temp_c"),
+        *[F.when(is_wind, F.col(f"_w_{n}")).alias(n) for n in ("speed_ms", "dir_deg", "u_ms", "v_ms")],
         F.when(is_wind, F.col("_aux")).alias("aux"),
     )
 

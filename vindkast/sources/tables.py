@@ -19,9 +19,25 @@ INPUT_TABLES = (
 )
 
 
+# Raw text feeds: parsing them is CPU work per line, so they must reach every core.
+LINE_TABLES = ("mast_log", "mast_wind", "station_obs", "station_wind")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """One input table stored as ``<data_dir>/<name>.parquet``; line tables are spread
+    over the cluster when their files give fewer scan partitions than there are cores."""
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread(df) if name in LINE_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if its scan has fewer partitions.
+
+    A few large files with one row group each would otherwise leave all parsing to a few
+    tasks; with many input files (the normal case at scale) nothing is shuffled.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 class Tables:
