@@ -538,6 +538,14 @@ def station_temperature_long(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def verification_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job set for all sites, writing ingest tables, extracts, pairs, roses and
+    stability series to a fresh run folder; returns the agreement summary."""
+    from vindkast.plans.run import run_verification
+
+    return run_verification(spark, Workspace(spark, data_dir), run_folder(spark, "verification_run"))
+
+
 # ---------------------------------------------------------------- data quality
 
 
