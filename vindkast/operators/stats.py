@@ -50,7 +50,8 @@ def weibull_fit(
     S0 = sum x^k, S1 = sum x^k ln x, S2 = sum x^k ln^2 x, g'(k) = (S2 S0 - S1^2)/S0^2 + 1/k^2.
     Each step is one grouped aggregate over the samples joined to the current estimates
     (one small row per key), so the work stays distributed; the driver only sees the
-    largest step size. Samples must be positive.
+    largest step size. Samples must be positive. A group whose samples are all equal has
+    no finite maximum-likelihood shape; it keeps its row with NULL shape and scale.
     """
     data = samples.select(*keys, F.col(value).alias("x")).where(F.col("x") > 0)
     base = (
@@ -61,10 +62,8 @@ def weibull_fit(
     base = materialize(base)
     data = materialize(data.join(base.select(*keys), keys, "left_semi").withColumn("lx", F.log("x")))
     # Start from the log-moment estimate k = pi / (sqrt(6) * sd(ln x)).
-    est = base.select(
-        *keys,
-        "mlog",
-        F.when(F.col("slog") > 0, F.lit(1.2825498301618641) / F.col("slog")).otherwise(F.lit(1.0)).alias("k"),
+    est = base.where(F.col("slog") > 0).select(
+        *keys, "mlog", (F.lit(1.2825498301618641) / F.col("slog")).alias("k")
     )
     for _ in range(max_iter):
         xk = F.exp(F.col("k") * F.col("lx"))
@@ -91,7 +90,7 @@ def weibull_fit(
             break
     xk = F.exp(F.col("k") * F.col("lx"))
     scale = data.join(est, keys).groupBy(*keys, "k").agg(F.avg(xk).alias("m"))
-    return scale.join(base.select(*keys, "n"), keys).select(
+    return base.select(*keys, "n").join(scale, keys, "left").select(
         *keys,
         "n",
         F.col("k").alias("shape_k"),
