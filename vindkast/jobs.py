@@ -46,18 +46,19 @@ class Workspace:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
 
-    # dimensions
+    # dimensions: repeated rows are exact copies, so a distinct is enough, and filters on
+    # any column (kind, station id) still reach the Parquet scan through it
     @cached_property
     def sites(self) -> DataFrame:
-        return self.tables.sites.dropDuplicates(["site"])
+        return self.tables.sites.distinct()
 
     @cached_property
     def sensors(self) -> DataFrame:
-        return self.tables.sensors.dropDuplicates(["site", "sensor_id"])
+        return self.tables.sensors.distinct()
 
     @cached_property
     def offsets(self) -> DataFrame:
-        return self.tables.offsets.dropDuplicates(["site", "gridbox"])
+        return self.tables.offsets.distinct()
 
     # raw feeds
     @cached_property
@@ -169,14 +170,6 @@ class Workspace:
         )
 
 
-def _model_temp_out(df: DataFrame) -> DataFrame:
-    return df.select("site", "ts", "gridbox", "height_m", "temp_c")
-
-
-def _model_wind_out(df: DataFrame) -> DataFrame:
-    return df.select("site", "ts", "gridbox", "height_m", "speed_ms", "dir_deg")
-
-
 # ---------------------------------------------------------------- ingest
 
 
