@@ -45,3 +45,18 @@ def test_grid_scan_reads_only_needed_columns(spark, small_dir):
 def test_dimension_filters_reach_the_scan(spark, small_dir):
     text = plan_text(jobs.verify_station_wind(spark, small_dir))
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,wind)" in text or "EqualTo(kind,wind)" in text
+
+
+def test_grid_scan_prunes_variables_and_pushes_the_time_range(spark, small_dir):
+    import os
+
+    from vindkast.sources.grid import scan_model_grid
+
+    df = scan_model_grid(spark, os.path.join(small_dir, "model_grid.parquet"), ["t2_k"], "2024-03-04 01:00:00", "2024-03-04 02:00:00")
+    text = plan_text(df)
+    assert "ReadSchema: struct<ts:timestamp_ntz,j:int,i:int,t2_k:double>" in text
+    assert "GreaterThanOrEqual(ts" in text and "LessThanOrEqual(ts" in text
+    times = {str(r["ts"]) for r in df.select("ts").distinct().collect()}
+    assert times == {"2024-03-04 01:00:00", "2024-03-04 02:00:00"}
+    with pytest.raises(ValueError):
+        scan_model_grid(spark, os.path.join(small_dir, "model_grid.parquet"), ["nope"])

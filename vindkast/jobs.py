@@ -262,6 +262,15 @@ def model_wind_extract_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
     return extracts.read_model_wind(spark, path)
 
 
+def scan_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model output files as one typed grid table over all times and variables."""
+    import os
+
+    from vindkast.sources.grid import scan_model_grid as scan
+
+    return scan(spark, os.path.join(data_dir, "model_grid.parquet"))
+
+
 def grid_surface_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earth-relative 10 m wind at every cell and time."""
     return model.grid_surface_wind(Workspace(spark, data_dir).tables.model_grid)

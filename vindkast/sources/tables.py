@@ -26,7 +26,12 @@ LINE_TABLES = ("mast_log", "mast_wind", "station_obs", "station_wind")
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table stored as ``<data_dir>/<name>.parquet``; line tables are spread
     over the cluster when their files give fewer scan partitions than there are cores."""
-    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    path = os.path.join(data_dir, f"{name}.parquet")
+    if name == "model_grid":
+        from vindkast.sources.grid import scan_model_grid
+
+        return scan_model_grid(spark, path)
+    df = spark.read.parquet(path)
     return spread(df) if name in LINE_TABLES else df
 
 
