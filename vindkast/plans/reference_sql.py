@@ -371,7 +371,10 @@ SELECT site, CAST(ts AS DATE) AS day, count(*) AS n, min(obs) AS obs_min, max(ob
        min(model) AS model_min, max(model) AS model_max, avg(model) AS model_mean
 FROM all_pairs WHERE gridbox = site AND product = 'temp' AND height_m = 2 GROUP BY ALL"""
 
-_STABILITY_CTES = r"""
+def _stability_ctes(unsigned: bool = False) -> str:
+    u = "abs(u_ms)" if unsigned else "u_ms"
+    v = "abs(v_ms)" if unsigned else "v_ms"
+    return rf"""
 stab_t AS (
   SELECT site, date_trunc('hour', ts) AS ts,
          avg(CASE WHEN height_m = 10 THEN raw_c END) AS t_10, avg(CASE WHEN height_m = 30 THEN raw_c END) AS t_30
@@ -380,8 +383,8 @@ stab_t AS (
 stab_w AS (
   SELECT site, date_trunc('hour', ts) AS ts,
          avg(CASE WHEN height_m = 10 THEN speed_ms END) AS s_10, avg(CASE WHEN height_m = 30 THEN speed_ms END) AS s_30,
-         avg(CASE WHEN height_m = 10 THEN u_ms END) AS u_10, avg(CASE WHEN height_m = 30 THEN u_ms END) AS u_30,
-         avg(CASE WHEN height_m = 10 THEN v_ms END) AS v_10, avg(CASE WHEN height_m = 30 THEN v_ms END) AS v_30
+         avg(CASE WHEN height_m = 10 THEN {u} END) AS u_10, avg(CASE WHEN height_m = 30 THEN {u} END) AS u_30,
+         avg(CASE WHEN height_m = 10 THEN {v} END) AS v_10, avg(CASE WHEN height_m = 30 THEN {v} END) AS v_30
   FROM wind_readings WHERE height_m IN (10, 30) GROUP BY ALL
 ),
 stab_span AS (SELECT site, min(ts) AS t0, max(ts) AS t1 FROM stab_w WHERE s_10 IS NOT NULL GROUP BY site),
@@ -391,15 +394,24 @@ stab AS (
          (t.t_10 + 273.15) * pow(101300.0 / (101300.0 * exp(-10.0 / 8000.0)), 287.0 / 1004.0) AS th10,
          (t.t_30 + 273.15) * pow(101300.0 / (101300.0 * exp(-30.0 / 8000.0)), 287.0 / 1004.0) AS th30
   FROM stab_hours h LEFT JOIN stab_t t USING (site, ts) LEFT JOIN stab_w w USING (site, ts)
+),
+stab_ri AS (
+  SELECT site, ts,
+    CASE WHEN th10 * (s_30 - s_10) * (s_30 - s_10) <> 0
+         THEN 9.81 * (th30 - th10) * 20.0 / (th10 * ((s_30 - s_10) * (s_30 - s_10))) END AS ri_speed,
+    CASE WHEN th10 * ((u_30 - u_10) * (u_30 - u_10) + (v_30 - v_10) * (v_30 - v_10)) <> 0
+         THEN 9.81 * (th30 - th10) * 20.0 / (th10 * ((u_30 - u_10) * (u_30 - u_10) + (v_30 - v_10) * (v_30 - v_10))) END AS ri_vector
+  FROM stab
 )"""
 
-RICHARDSON_SERIES_SQL = _with(MAST_LOG_CTES, READINGS_CTES, _STABILITY_CTES) + """
-SELECT site, ts,
-  CASE WHEN th10 * (s_30 - s_10) * (s_30 - s_10) <> 0
-       THEN 9.81 * (th30 - th10) * 20.0 / (th10 * ((s_30 - s_10) * (s_30 - s_10))) END AS ri_speed,
-  CASE WHEN th10 * ((u_30 - u_10) * (u_30 - u_10) + (v_30 - v_10) * (v_30 - v_10)) <> 0
-       THEN 9.81 * (th30 - th10) * 20.0 / (th10 * ((u_30 - u_10) * (u_30 - u_10) + (v_30 - v_10) * (v_30 - v_10))) END AS ri_vector
-FROM stab"""
+
+_STABILITY_CTES = _stability_ctes()
+
+RICHARDSON_SERIES_SQL = _with(MAST_LOG_CTES, READINGS_CTES, _STABILITY_CTES) + "\nSELECT site, ts, ri_speed, ri_vector FROM stab_ri"
+
+RICHARDSON_SERIES_UNSIGNED_SQL = (
+    _with(MAST_LOG_CTES, READINGS_CTES, _stability_ctes(unsigned=True)) + "\nSELECT site, ts, ri_speed, ri_vector FROM stab_ri"
+)
 
 THETA_WIND_SERIES_SQL = _with(MAST_LOG_CTES, READINGS_CTES, _STABILITY_CTES) + """
 SELECT site, ts, th10 AS theta_10_k, th30 AS theta_30_k, u_10 AS u_10_ms, v_10 AS v_10_ms FROM stab"""
@@ -434,6 +446,264 @@ steps AS (
 SELECT site, sensor_id, gap_start, gap_end, epoch_us(gap_end - gap_start) / 60e6 AS minutes
 FROM steps WHERE gap_start IS NOT NULL AND epoch_us(gap_end - gap_start) / 60e6 > 30"""
 
+HOURLY_CTES = r"""
+hourly AS (
+  SELECT site, height_m, date_trunc('hour', ts) AS ts, avg(temp_c) AS temp_c, avg(speed_ms) AS speed_ms,
+         avg(u_ms) AS u_ms, avg(v_ms) AS v_ms
+  FROM (
+    SELECT site, height_m, ts, temp_c, NULL::DOUBLE AS speed_ms, NULL::DOUBLE AS u_ms, NULL::DOUBLE AS v_ms FROM temp_readings
+    UNION ALL SELECT site, height_m, ts, NULL, speed_ms, u_ms, v_ms FROM wind_readings
+  ) GROUP BY ALL
+),
+wide AS (
+  SELECT site, ts,
+    max(CASE WHEN height_m = 10 THEN temp_c END) AS t_10, max(CASE WHEN height_m = 30 THEN temp_c END) AS t_30,
+    max(CASE WHEN height_m = 10 THEN speed_ms END) AS s_10, max(CASE WHEN height_m = 30 THEN speed_ms END) AS s_30,
+    max(CASE WHEN height_m = 10 THEN u_ms END) AS u_10, max(CASE WHEN height_m = 30 THEN u_ms END) AS u_30,
+    max(CASE WHEN height_m = 10 THEN v_ms END) AS v_10, max(CASE WHEN height_m = 30 THEN v_ms END) AS v_30
+  FROM hourly WHERE height_m IN (10, 30) GROUP BY site, ts
+)"""
+
+WIND_PROFILE_PIVOT_SQL = _with(MAST_LOG_CTES, READINGS_CTES, HOURLY_CTES) + """
+SELECT * FROM wide WHERE coalesce(t_10, t_30, s_10, s_30, u_10, u_30, v_10, v_30) IS NOT NULL"""
+
+WIND_SHEAR_EXPONENT_SQL = _with(MAST_LOG_CTES, READINGS_CTES, HOURLY_CTES) + """
+SELECT site, ts, ln(s_30 / s_10) / ln(3.0) AS alpha FROM wide WHERE s_10 > 0 AND s_30 > 0"""
+
+DENSE_HOURLY_SERIES_SQL = _with(MAST_LOG_CTES, READINGS_CTES, HOURLY_CTES) + """,
+t AS (SELECT site, height_m, ts, temp_c FROM hourly WHERE temp_c IS NOT NULL),
+span AS (SELECT site, height_m, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM t GROUP BY site, height_m)
+SELECT s.site, s.height_m, s.ts, t.temp_c FROM span s LEFT JOIN t USING (site, height_m, ts)"""
+
+STATION_TEMPERATURE_LONG_SQL = _with(STATION_CTES) + """,
+lat AS (SELECT s.site, l.* FROM obs_latest l JOIN station_site s USING (station_id)),
+long AS (
+  SELECT site, 2.0 AS height_m, ts, temp_2m_c AS temp_c FROM lat UNION ALL SELECT site, 10.0, ts, temp_10m_c FROM lat
+)
+SELECT l.site, l.height_m, l.ts, l.temp_c FROM long l
+JOIN (SELECT DISTINCT site, height_m FROM sensors WHERE kind = 'temp') h USING (site, height_m)
+WHERE l.temp_c IS NOT NULL"""
+
+NEIGHBOUR_SPREAD_SQL = _with(MODEL_CTES) + """
+SELECT site, ts, height_m, count(*) AS n_boxes, max(temp_c) - min(temp_c) AS spread_c
+FROM model_temp WHERE temp_c IS NOT NULL GROUP BY ALL"""
+
+INVERSION_FREQUENCY_SQL = _with(MAST_LOG_CTES, READINGS_CTES, MODEL_CTES, HOURLY_CTES) + """,
+o AS (SELECT site, ts, max(CASE WHEN height_m = 2 THEN temp_c END) AS o2, max(CASE WHEN height_m = 30 THEN temp_c END) AS o30
+      FROM hourly WHERE height_m IN (2, 30) GROUP BY site, ts),
+m AS (SELECT site, ts, max(CASE WHEN height_m = 2 THEN temp_c END) AS m2, max(CASE WHEN height_m = 30 THEN temp_c END) AS m30
+      FROM model_temp WHERE gridbox = site AND height_m IN (2, 30) GROUP BY site, ts)
+SELECT site, CAST(ts AS DATE) AS day, count(*) AS n_hours,
+       CAST(sum(CASE WHEN o30 > o2 THEN 1 ELSE 0 END) AS BIGINT) AS obs_inversions,
+       CAST(sum(CASE WHEN m30 > m2 THEN 1 ELSE 0 END) AS BIGINT) AS model_inversions
+FROM o JOIN m USING (site, ts)
+WHERE o2 IS NOT NULL AND o30 IS NOT NULL AND m2 IS NOT NULL AND m30 IS NOT NULL GROUP BY ALL"""
+
+LAPSE_RATE_COMPARISON_SQL = _with(MAST_LOG_CTES, READINGS_CTES, MODEL_CTES, HOURLY_CTES) + """,
+hs AS (SELECT DISTINCT s.site, s.height_m FROM sensors s JOIN sites t ON s.site = t.site AND t.kind = 'mast' WHERE s.kind = 'temp'),
+layers AS (SELECT site, height_m AS lower_m, lead(height_m) OVER (PARTITION BY site ORDER BY height_m) AS upper_m FROM hs),
+both_ AS (
+  SELECT o.site, o.height_m, o.ts, o.temp_c AS o, m.temp_c AS m FROM hourly o
+  JOIN model_temp m ON m.site = o.site AND m.gridbox = m.site AND m.height_m = o.height_m AND m.ts = o.ts
+  WHERE o.temp_c IS NOT NULL AND m.temp_c IS NOT NULL
+),
+g AS (
+  SELECT l.site, l.lower_m, l.upper_m, (b.o - a.o) / (l.upper_m - l.lower_m) AS og, (b.m - a.m) / (l.upper_m - l.lower_m) AS mg
+  FROM layers l JOIN both_ a ON a.site = l.site AND a.height_m = l.lower_m
+  JOIN both_ b ON b.site = l.site AND b.height_m = l.upper_m AND b.ts = a.ts
+  WHERE l.upper_m IS NOT NULL
+)
+SELECT site, lower_m, upper_m, count(*) AS n, avg(og) AS obs_gradient, avg(mg) AS model_gradient,
+       avg(mg) - avg(og) AS bias
+FROM g GROUP BY ALL"""
+
+BEST_GRIDBOX_SQL = _with(*_ALL) + """,
+st AS (
+  SELECT site, product, gridbox, height_m, sqrt(avg((model - obs) * (model - obs))) AS rmse FROM all_pairs GROUP BY ALL
+),
+ranked AS (
+  SELECT st.*, o.box_order FROM st LEFT JOIN (SELECT DISTINCT site, gridbox, box_order FROM offsets) o USING (site, gridbox)
+),
+best AS (
+  SELECT * FROM ranked WHERE rmse IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site, product, height_m ORDER BY rmse, box_order NULLS LAST, gridbox) = 1
+)
+SELECT b.site, b.product, b.height_m, b.gridbox AS best_gridbox, b.rmse AS best_rmse, c.rmse AS centre_rmse,
+       greatest(c.rmse - b.rmse, 0.0) AS gain
+FROM best b LEFT JOIN st c ON c.site = b.site AND c.product = b.product AND c.height_m = b.height_m AND c.gridbox = c.site"""
+
+SENSOR_COMPLETENESS_SQL = _with(MAST_LOG_CTES) + f""",
+known AS (
+  SELECT r.site, r.sensor_id, r.ts FROM (
+    SELECT site, sensor_id, ts, 'temp' AS kind FROM mast_temps UNION ALL SELECT site, sensor_id, ts, 'wind' FROM mast_winds
+  ) r JOIN (SELECT DISTINCT site, sensor_id, kind FROM sensors) s USING (site, sensor_id, kind)
+),
+filled AS (SELECT site, sensor_id, CAST(ts AS DATE) AS day, count(DISTINCT {_bucket10()}) AS n FROM known GROUP BY ALL),
+days AS (
+  SELECT site, unnest(generate_series(CAST(min(ts) AS DATE), CAST(max(ts) AS DATE), INTERVAL 1 DAY)) AS d FROM known GROUP BY site
+),
+grid AS (
+  SELECT d.site, s.sensor_id, CAST(d.d AS DATE) AS day FROM days d
+  JOIN (SELECT DISTINCT site, sensor_id FROM sensors WHERE kind IN ('temp', 'wind')) s USING (site)
+)
+SELECT g.site, g.sensor_id, g.day, CAST(coalesce(f.n, 0) AS BIGINT) AS n_buckets, coalesce(f.n, 0) / 144.0 AS share
+FROM grid g LEFT JOIN filled f USING (site, sensor_id, day)"""
+
+DUPLICATE_RECORDS_REPORT_SQL = _with(MAST_LOG_CTES, FEED_CTES, STATION_CTES) + """,
+recs AS (
+  SELECT 'mast_temperature' AS feed, [CAST(site AS VARCHAR), CAST(ts AS VARCHAR), sensor_id] AS k,
+         [CAST(temp_c AS VARCHAR)] AS v FROM mast_temps
+  UNION ALL SELECT 'mast_wind', [site, CAST(ts AS VARCHAR), sensor_id],
+         [CAST(speed_ms AS VARCHAR), CAST(dir_deg AS VARCHAR), CAST(temp_c AS VARCHAR), CAST(u_ms AS VARCHAR), CAST(v_ms AS VARCHAR), aux] FROM mast_winds
+  UNION ALL SELECT 'mast_wind_feed', [site, CAST(ts AS VARCHAR), CAST(level AS VARCHAR)],
+         [CAST(speed_ms AS VARCHAR), CAST(dir_deg AS VARCHAR)] FROM feed
+  UNION ALL SELECT 'station_obs', [station_id, CAST(ts AS VARCHAR)],
+         [CAST(dir_deg AS VARCHAR), CAST(speed_ms AS VARCHAR), CAST(temp_2m_c AS VARCHAR), CAST(temp_10m_c AS VARCHAR)] FROM obs
+  UNION ALL SELECT 'station_wind', [station_id, CAST(ts AS VARCHAR)], [CAST(dir_deg AS VARCHAR), CAST(speed_ms AS VARCHAR)] FROM sw
+),
+per_key AS (SELECT feed, k, count(*) AS c, count(DISTINCT v) AS r FROM recs GROUP BY feed, k)
+SELECT feed, CAST(sum(c) AS BIGINT) AS n_records, CAST(sum(r) AS BIGINT) AS n_distinct, count(*) AS n_keys,
+       count(*) FILTER (WHERE r > 1) AS n_conflicting
+FROM per_key GROUP BY feed"""
+
+MAST_LOG_INCREMENTAL_LOAD_SQL = _with(MAST_LOG_CTES) + """
+SELECT site, file_name, line_no, 'temp' AS kind, ts, sensor_id, temp_c, NULL::DOUBLE AS speed_ms, NULL::DOUBLE AS dir_deg,
+       NULL::DOUBLE AS u_ms, NULL::DOUBLE AS v_ms FROM mast_temps
+UNION ALL
+SELECT site, file_name, line_no, 'wind', ts, sensor_id, temp_c, speed_ms, dir_deg, u_ms, v_ms FROM mast_winds"""
+
+RESULTS_BY_GROUP_SQL = _with(*_ALL) + """
+SELECT site, CASE WHEN product = 'temp' THEN 'temp' ELSE 'wind' END AS product, gridbox, height_m,
+       upper(substring(site, 1, 1)) || substring(site, 2) || '_' || CASE WHEN product = 'temp' THEN 'temp' ELSE 'wind' END
+         || '_' || gridbox || CAST(height_m AS VARCHAR) AS label,
+       count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts
+FROM all_pairs GROUP BY ALL"""
+
+MOS_SQL_TEMPLATE = """,
+p AS (SELECT site, height_m, ts, obs, model FROM all_pairs WHERE gridbox = site AND product = '{product}'),
+span AS (SELECT site, height_m, min(ts) AS t0, max(ts) AS t1 FROM p GROUP BY ALL),
+tagged AS (
+  SELECT p.*, epoch_us(p.ts - s.t0) * 2 < epoch_us(s.t1 - s.t0) AS train FROM p JOIN span s USING (site, height_m)
+),
+fit AS (
+  SELECT site, height_m, count(*) AS n_train,
+         CASE WHEN count(*) >= 3 AND var_pop(model) > 0 THEN covar_pop(model, obs) / var_pop(model) END AS b,
+         avg(model) AS mx, avg(obs) AS my
+  FROM tagged WHERE train GROUP BY ALL
+),
+test AS (
+  SELECT t.site, t.height_m, count(*) AS n_test, sqrt(avg((t.model - t.obs) * (t.model - t.obs))) AS raw_rmse,
+         sqrt(avg(pow({corrected} - t.obs, 2))) AS corrected_rmse
+  FROM tagged t LEFT JOIN fit f USING (site, height_m) WHERE NOT t.train GROUP BY ALL
+)
+SELECT s.site, s.height_m, CAST(coalesce(f.n_train, 0) AS BIGINT) AS n_train, CAST(coalesce(t.n_test, 0) AS BIGINT) AS n_test,
+       CASE WHEN f.b IS NOT NULL THEN f.my - f.b * f.mx END AS a, f.b, t.raw_rmse, t.corrected_rmse
+FROM span s LEFT JOIN fit f USING (site, height_m) LEFT JOIN test t USING (site, height_m)"""
+
+MOS_TEMPERATURE_CORRECTION_SQL = _with(*_ALL) + MOS_SQL_TEMPLATE.format(
+    product="temp", corrected="(f.my - f.b * f.mx) + f.b * t.model"
+)
+
+MOS_WIND_CORRECTION_SQL = _with(*_ALL) + MOS_SQL_TEMPLATE.format(
+    product="wind_speed", corrected="greatest((f.my - f.b * f.mx) + f.b * t.model, 0.0)"
+)
+
+SENSOR_DRIFT_TREND_SQL = _with(*_ALL) + """,
+d AS (
+  SELECT site, height_m, CAST(ts AS DATE) AS day, avg(obs - model) AS r
+  FROM all_pairs WHERE gridbox = site AND product = 'temp'
+    AND (site, height_m, ts) IN (SELECT (site, height_m, ts) FROM pairs_mast_temp) GROUP BY ALL
+),
+x AS (SELECT *, CAST(day - min(day) OVER (PARTITION BY site, height_m) AS DOUBLE) AS x FROM d)
+SELECT site, height_m, count(*) AS n_days,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN covar_pop(x, r) / var_pop(x) END AS slope_per_day,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN avg(r) - covar_pop(x, r) / var_pop(x) * avg(x) ELSE avg(r) END AS intercept
+FROM x GROUP BY ALL"""
+
+
+_CIRC = "CASE WHEN sqrt(ms * ms + mc * mc) >= 1e-9 THEN ((round(degrees(atan2(ms, mc)), 9) % 360) + 360) % 360 END"
+
+WIND_DIR_CTES = f"""
+obs_dirs AS (
+  SELECT site, height_m, ts, {_CIRC} AS dir_deg FROM (
+    SELECT site, height_m, {_bucket10()} AS ts, avg(sin(radians(dir_deg))) AS ms, avg(cos(radians(dir_deg))) AS mc
+    FROM wind_readings WHERE minute(ts) < 10 GROUP BY ALL
+  )
+)"""
+
+DIRECTION_ERROR_SQL = _with(*_ALL, WIND_DIR_CTES) + """,
+j AS (
+  SELECT m.site, m.gridbox, m.height_m, m.ts, o.dir_deg AS obs_dir_deg, m.dir_deg AS model_dir_deg,
+         (((m.dir_deg - o.dir_deg) % 360) + 360) % 360 AS w
+  FROM model_wind m JOIN obs_dirs o USING (site, height_m, ts)
+  WHERE o.dir_deg IS NOT NULL AND m.dir_deg IS NOT NULL
+)
+SELECT site, gridbox, height_m, ts, obs_dir_deg, model_dir_deg, CASE WHEN w > 180 THEN w - 360 ELSE w END AS diff_deg,
+       abs(CASE WHEN w > 180 THEN w - 360 ELSE w END) AS abs_diff_deg
+FROM j"""
+
+BIAS_BY_WIND_SECTOR_SQL = _with(*_ALL, WIND_DIR_CTES) + f"""
+SELECT p.site, p.height_m, {_sector('w.dir_deg')} AS sector, count(*) AS n, avg(p.model_temp_c - p.obs_temp_c) AS bias,
+       sqrt(avg((p.model_temp_c - p.obs_temp_c) * (p.model_temp_c - p.obs_temp_c))) AS rmse
+FROM pairs_mast_temp p JOIN obs_dirs w ON w.site = p.site AND w.ts = p.ts AND w.height_m = 10
+WHERE p.gridbox = p.site AND w.dir_deg IS NOT NULL GROUP BY ALL"""
+
+ERROR_BY_STABILITY_SQL = _with(*_ALL, _STABILITY_CTES) + """,
+mp AS (
+  SELECT site, 'temp' AS product, height_m, ts, obs_temp_c AS obs, model_temp_c AS model FROM pairs_mast_temp WHERE gridbox = site
+  UNION ALL SELECT site, 'wind_speed', height_m, ts, obs_speed_ms, model_speed_ms FROM pairs_mast_wind WHERE gridbox = site
+)
+SELECT mp.site, mp.product, mp.height_m,
+       CASE WHEN r.ri_vector IS NULL THEN 'unknown' WHEN r.ri_vector < 0 THEN 'unstable'
+            WHEN r.ri_vector < 0.25 THEN 'neutral' ELSE 'stable' END AS stability,
+       count(*) AS n, avg(mp.model - mp.obs) AS bias, sqrt(avg((mp.model - mp.obs) * (mp.model - mp.obs))) AS rmse
+FROM mp LEFT JOIN stab_ri r USING (site, ts) GROUP BY ALL"""
+
+ROSE_MODEL_VS_OBS_SQL = _with(FEED_CTES, STATION_CTES, MODEL_CTES) + f""",
+mast_h AS ({_rose("(SELECT site, height_m, ts, round(speed_ms, 9) AS speed_ms, dir_deg FROM feed_dirs WHERE minute(ts) = 0)", "site, height_m")}),
+station_h AS ({_rose("(SELECT * FROM obs_complete WHERE speed_ms > 0.5)", "site")}),
+obs_counts AS (
+  SELECT site, height_m, sector, n FROM mast_h
+  UNION ALL SELECT s.site, h.height_m, s.sector, s.n FROM station_h s
+  JOIN (SELECT DISTINCT site, height_m FROM sensors WHERE kind = 'wind') h USING (site)
+),
+model_counts AS ({_rose("(SELECT * FROM model_wind WHERE speed_ms > 0.5 AND gridbox = site)", "site, height_m")}),
+o AS (SELECT site, height_m, sector, sum(n) / sum(sum(n)) OVER (PARTITION BY site, height_m) AS obs_share FROM obs_counts GROUP BY site, height_m, sector),
+m AS (SELECT site, height_m, sector, sum(n) / sum(sum(n)) OVER (PARTITION BY site, height_m) AS model_share FROM model_counts GROUP BY site, height_m, sector),
+g AS (SELECT DISTINCT site, height_m FROM o INTERSECT SELECT DISTINCT site, height_m FROM m),
+sector_cells AS (SELECT site, height_m, CAST(unnest(range(0, 16)) AS INTEGER) AS sector FROM g)
+SELECT c.site, c.height_m, c.sector, coalesce(o.obs_share, 0.0) AS obs_share, coalesce(m.model_share, 0.0) AS model_share,
+       coalesce(m.model_share, 0.0) - coalesce(o.obs_share, 0.0) AS diff
+FROM sector_cells c LEFT JOIN o USING (site, height_m, sector) LEFT JOIN m USING (site, height_m, sector)"""
+
+GRID_FIELDS_AT_HEIGHTS_SQL = f"""
+WITH g AS (SELECT * FROM model_grid QUALIFY row_number() OVER (PARTITION BY ts, j, i ORDER BY t2_k) = 1),
+prof AS (
+  SELECT g.ts, g.j, g.i,
+    list_transform(range(1, len(g.theta_pert_k) + 1),
+      lambda k: ((g.ph_pert[k] + g.ph_base[k]) + (g.ph_pert[k + 1] + g.ph_base[k + 1])) / (2 * 9.81) - g.terrain_m) AS z,
+    list_transform(range(1, len(g.theta_pert_k) + 1),
+      lambda k: (g.theta_pert_k[k] + 300.0) * pow((g.p_pert_pa[k] + g.p_base_pa[k]) / 100000.0, 2.0 / 7.0) - 273.15) AS t,
+    list_transform(range(1, len(g.u_west) + 1),
+      lambda k: ((g.u_west[k] + g.u_east[k]) / 2.0) * cos(g.alpha_rad) + ((g.v_south[k] + g.v_north[k]) / 2.0) * sin(g.alpha_rad)) AS ue,
+    list_transform(range(1, len(g.u_west) + 1),
+      lambda k: ((g.v_south[k] + g.v_north[k]) / 2.0) * cos(g.alpha_rad) - ((g.u_west[k] + g.u_east[k]) / 2.0) * sin(g.alpha_rad)) AS ve
+  FROM g
+),
+h AS (SELECT p.*, unnest([10.0, 30.0, 50.0, 100.0]) AS height_m FROM prof p),
+v AS (
+  SELECT ts, j, i, height_m, {_interp('z', 't', 'height_m', 0.0065)} AS temp_c,
+         {_interp('z', 'ue', 'height_m', 0.0)} AS ue, {_interp('z', 've', 'height_m', 0.0)} AS ve
+  FROM h
+)
+SELECT ts, j, i, height_m, temp_c, sqrt(ue * ue + ve * ve) AS speed_ms, degrees(atan2(ue, ve)) + 180 AS dir_deg FROM v"""
+
+SCAN_MODEL_GRID_SQL = """
+SELECT ts, j, i, lat, lon, terrain_m, alpha_rad, t2_k, u10_ms, v10_ms, theta_pert_k, p_pert_pa, p_base_pa, ph_pert, ph_base,
+       u_west, u_east, v_south, v_north
+FROM model_grid"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ingest_mast_temperature": INGEST_MAST_TEMPERATURE_SQL,
@@ -473,4 +743,30 @@ REFERENCE_SQL = {
     "theta_wind_series": THETA_WIND_SERIES_SQL,
     "qc_summary": QC_SUMMARY_SQL,
     "sensor_gaps": SENSOR_GAPS_SQL,
+    "richardson_series_unsigned": RICHARDSON_SERIES_UNSIGNED_SQL,
+    "wind_profile_pivot": WIND_PROFILE_PIVOT_SQL,
+    "wind_shear_exponent": WIND_SHEAR_EXPONENT_SQL,
+    "dense_hourly_series": DENSE_HOURLY_SERIES_SQL,
+    "station_temperature_long": STATION_TEMPERATURE_LONG_SQL,
+    "neighbour_spread": NEIGHBOUR_SPREAD_SQL,
+    "inversion_frequency": INVERSION_FREQUENCY_SQL,
+    "lapse_rate_comparison": LAPSE_RATE_COMPARISON_SQL,
+    "best_gridbox": BEST_GRIDBOX_SQL,
+    "sensor_completeness": SENSOR_COMPLETENESS_SQL,
+    "duplicate_records_report": DUPLICATE_RECORDS_REPORT_SQL,
+    "mast_log_incremental_load": MAST_LOG_INCREMENTAL_LOAD_SQL,
+    "results_by_group": RESULTS_BY_GROUP_SQL,
+    "mos_temperature_correction": MOS_TEMPERATURE_CORRECTION_SQL,
+    "mos_wind_correction": MOS_WIND_CORRECTION_SQL,
+    "sensor_drift_trend": SENSOR_DRIFT_TREND_SQL,
+    "verification_run": AGREEMENT_STATS_SQL,
+    "stream_mast_temperature_10min": MAST_TEMPERATURE_10MIN_SQL,
+    "stream_verification_pairs": VERIFY_MAST_TEMPERATURE_SQL,
+    "stream_station_wind_rose": STATION_ROSE_10MIN_SQL,
+    "direction_error": DIRECTION_ERROR_SQL,
+    "bias_by_wind_sector": BIAS_BY_WIND_SECTOR_SQL,
+    "error_by_stability": ERROR_BY_STABILITY_SQL,
+    "rose_model_vs_obs": ROSE_MODEL_VS_OBS_SQL,
+    "grid_fields_at_heights": GRID_FIELDS_AT_HEIGHTS_SQL,
+    "scan_model_grid": SCAN_MODEL_GRID_SQL,
 }
