@@ -46,19 +46,19 @@ class Workspace:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
 
-    # dimensions: repeated rows are exact copies, so a distinct is enough, and filters on
-    # any column (kind, station id) still reach the Parquet scan through it
+    # dimensions: keyed tables without repeated rows (site; site and sensor; site and
+    # grid box), used as they are so filters on any column reach the Parquet scan
     @cached_property
     def sites(self) -> DataFrame:
-        return self.tables.sites.distinct()
+        return self.tables.sites
 
     @cached_property
     def sensors(self) -> DataFrame:
-        return self.tables.sensors.distinct()
+        return self.tables.sensors
 
     @cached_property
     def offsets(self) -> DataFrame:
-        return self.tables.offsets.distinct()
+        return self.tables.offsets
 
     # raw feeds
     @cached_property
@@ -334,7 +334,8 @@ def results_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     pairs = materialize(ws.pairs("temp", "wind"))
     path = run_folder(spark, "results_by_group")
-    pairs.write.mode("overwrite").partitionBy("site", "product", "gridbox", "height_m").parquet(path)
+    groups = ["site", "product", "gridbox", "height_m"]
+    pairs.repartition(*groups).write.mode("overwrite").partitionBy(*groups).parquet(path)
     label = F.concat(
         F.upper(F.substring("site", 1, 1)),
         F.substring("site", 2, 1 << 20),

@@ -27,7 +27,7 @@ def diurnal_bias(pairs: DataFrame) -> DataFrame:
 
 def best_gridbox(stats: DataFrame, offsets: DataFrame) -> DataFrame:
     """The box with the least RMSE per site, product and height, against the centre box."""
-    order = offsets.select("site", "gridbox", "box_order").dropDuplicates(["site", "gridbox"])
+    order = offsets.select("site", "gridbox", "box_order")
     s = stats.join(order, ["site", "gridbox"], "left")
     keys = ["site", "product", "height_m"]
     best = s.where(F.col("rmse").isNotNull()).groupBy(*keys).agg(

@@ -43,7 +43,7 @@ def site_stencil(grid: DataFrame, sites: DataFrame, offsets: DataFrame) -> DataF
     """``site, gridbox, box_order, j, i`` for every box that lies on the grid."""
     cells = grid_cells(grid)
     near = nearest_cell(sites.select("site", "lat", "lon"), cells)
-    offs = offsets.select("site", "gridbox", "box_order", "di", "dj").dropDuplicates(["site", "gridbox"])
+    offs = offsets.select("site", "gridbox", "box_order", "di", "dj")
     return expand_stencil(near, offs, cells)
 
 

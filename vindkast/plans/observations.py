@@ -24,12 +24,9 @@ STATION_MEASURES = ["dir_deg", "speed_ms", "temp_2m_c", "temp_10m_c"]
 
 
 def sensors_of_kind(sensors: DataFrame, kind: str) -> DataFrame:
-    """The sensors of one kind: ``site, sensor_id, height_m, cal_slope, cal_offset``."""
-    return (
-        sensors.where(F.col("kind") == kind)
-        .select("site", "sensor_id", "height_m", "cal_slope", "cal_offset")
-        .dropDuplicates(["site", "sensor_id"])
-    )
+    """The sensors of one kind: ``site, sensor_id, height_m, cal_slope, cal_offset``
+    (one row per site and sensor id)."""
+    return sensors.where(F.col("kind") == kind).select("site", "sensor_id", "height_m", "cal_slope", "cal_offset")
 
 
 def sensor_heights(sensors: DataFrame, kind: str) -> DataFrame:
@@ -108,7 +105,7 @@ def latest_station_obs(obs: DataFrame) -> DataFrame:
 
 
 def station_sites(sites: DataFrame) -> DataFrame:
-    return sites.where(F.col("station_id").isNotNull()).select("site", "station_id").distinct()
+    return sites.where(F.col("station_id").isNotNull()).select("site", "station_id")
 
 
 def station_hourly(obs: DataFrame, sites: DataFrame, complete: bool = True) -> DataFrame:
