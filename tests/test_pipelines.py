@@ -126,3 +126,66 @@ def test_dense_hours_leave_gaps_null(spark):
     dense = stability.dense_hourly_temperature(means).orderBy("ts").collect()
     assert [str(r["ts"]) for r in dense] == ["2018-01-10 01:00:00", "2018-01-10 02:00:00", "2018-01-10 03:00:00"]
     assert dense[1]["temp_c"] is None and dense[0]["temp_c"] is not None
+
+
+def test_fill_between_matches_brute_force(spark):
+    import datetime as dt
+
+    from vindkast.operators.timeseries import fill_between
+
+    h = dt.timedelta(hours=1)
+    t0 = dt.datetime(2018, 1, 10, 0, 0)
+    # Key 'a': an anchored span from hour 2 to hour 7 with a row before it (dropped), a
+    # row inside it without the anchor (kept) and a row after it (dropped). Key 'b': a
+    # single anchored hour. Key 'c': no anchored hour at all (no rows).
+    rows = [
+        ("a", t0, None, 1.0),
+        ("a", t0 + 2 * h, 5.0, None),
+        ("a", t0 + 3 * h, None, 2.0),
+        ("a", t0 + 7 * h, 6.0, 3.0),
+        ("a", t0 + 9 * h, None, 4.0),
+        ("b", t0 + 5 * h, 1.5, None),
+        ("c", t0 + 1 * h, None, 7.0),
+    ]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, s double, t double")
+    got = rows_of(fill_between(df, ["k"], "s", 60), "k", "ts", "s", "t")
+    want = []
+    by_key = {}
+    for k, ts, s, t in rows:
+        by_key.setdefault(k, {})[ts] = (s, t)
+    for k, series in by_key.items():
+        anchored = [ts for ts, (s, _) in series.items() if s is not None]
+        if not anchored:
+            continue
+        ts = min(anchored)
+        while ts <= max(anchored):
+            s, t = series.get(ts, (None, None))
+            want.append((k, ts, s, t))
+            ts += h
+    assert got == sorted(want, key=lambda r: (r[0], r[1]))
+
+
+def test_extract_parts_follow_time_order(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from vindkast.sources import extracts
+
+    t0 = dt.datetime(2018, 1, 10, 0, 0)
+    rows = [
+        ("skarvnes", t0 + dt.timedelta(hours=n), "mast", 0, 2.0, float(n)) for n in range(48)
+    ] + [("kvitfjell", t0 + dt.timedelta(hours=n), "north", 1, 10.0, -float(n)) for n in range(5)]
+    df = spark.createDataFrame(
+        rows, "site string, ts timestamp_ntz, gridbox string, box_order int, height_m double, temp_c double"
+    ).repartition(7)
+    path = str(tmp_path / "extract")
+    extracts.write_model_temp(df, path)
+    folder = os.path.join(path, "site=skarvnes")
+    lines = []
+    for name in sorted(n for n in os.listdir(folder) if n.startswith("part-")):
+        with open(os.path.join(folder, name)) as fh:
+            lines += [ln.rstrip("\n") for ln in fh if ln.strip()]
+    assert [float(ln.split(",")[3]) for ln in lines] == [float(n) for n in range(48)]
+    assert lines[0] == "2018-01-10_00:00:00,mast,2.0,0.0"
+    back = extracts.read_model_temp(spark, path)
+    assert back.count() == 53

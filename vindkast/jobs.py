@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vindkast.plans import analysis, model, observations, reports, roses, stability, verify
-from vindkast.session import materialize, run_folder
+from vindkast.session import materialize, run_folder, spread_for_folders
 from vindkast.sources import extracts
 from vindkast.sources.feeds import (
     MAST_WIND_FEED_COLUMNS,
@@ -73,6 +73,16 @@ class Workspace:
     def mast_winds(self) -> DataFrame:
         return mast_winds(self.mast_classified)
 
+    def parse_mast_log_once(self) -> "Workspace":
+        """For jobs that use both record kinds: parse the logger lines a single time,
+        write the typed records of both kinds to the shared folder and cut the
+        temperature and wind tables from that columnar copy. Without this each kind
+        would scan and parse every raw line again."""
+        if "mast_temps" not in self.__dict__:
+            typed = materialize(self.mast_classified.where(F.col("kind").isNotNull()).drop("line", "reason"))
+            self.__dict__.update(mast_temps=mast_temperatures(typed), mast_winds=mast_winds(typed))
+        return self
+
     @cached_property
     def feed_classified(self) -> DataFrame:
         return classify_mast_wind_feed(self.tables.mast_wind)
@@ -335,7 +345,7 @@ def results_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = materialize(ws.pairs("temp", "wind"))
     path = run_folder(spark, "results_by_group")
     groups = ["site", "product", "gridbox", "height_m"]
-    pairs.repartition(*groups).write.mode("overwrite").partitionBy(*groups).parquet(path)
+    spread_for_folders(pairs, groups).write.mode("overwrite").partitionBy(*groups).parquet(path)
     label = F.concat(
         F.upper(F.substring("site", 1, 1)),
         F.substring("site", 2, 1 << 20),
@@ -421,7 +431,7 @@ def bias_by_wind_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mast temperature and wind error by stability class."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
     pairs = verify.union_pairs([ws.mast_temp_pairs], [ws.mast_wind_pairs])
     ri = stability.richardson_series(ws.richardson_profile())
     return analysis.error_by_stability(pairs, ri)
@@ -429,13 +439,13 @@ def error_by_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inversion_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours with a 2 m to 30 m inversion per mast and day, observed and modelled."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
     return analysis.inversion_frequency(ws.hourly_means, ws.model_temp)
 
 
 def lapse_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against modelled temperature gradient per mast layer."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
     layers = analysis.adjacent_layers(ws.sensors, ws.sites)
     return analysis.lapse_rate_comparison(ws.hourly_means, ws.model_temp, layers)
 
@@ -498,39 +508,39 @@ def mast_temperature_10min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mast_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-hour means of temperature, speed, u and v per mast height."""
-    return Workspace(spark, data_dir).hourly_means.select(
+    return Workspace(spark, data_dir).parse_mast_log_once().hourly_means.select(
         "site", "height_m", "ts", "temp_c", "speed_ms", "u_ms", "v_ms"
     )
 
 
 def dense_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-revealing hourly temperature series per mast height."""
-    return stability.dense_hourly_temperature(Workspace(spark, data_dir).hourly_means)
+    return stability.dense_hourly_temperature(Workspace(spark, data_dir).parse_mast_log_once().hourly_means)
 
 
 def wind_profile_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly 10 m and 30 m values side by side per mast."""
-    return stability.wind_profile_pivot(Workspace(spark, data_dir).hourly_means)
+    return stability.wind_profile_pivot(Workspace(spark, data_dir).parse_mast_log_once().hourly_means)
 
 
 def wind_shear_exponent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly power-law shear exponent between 10 m and 30 m."""
-    return stability.shear_exponent(stability.wind_profile_pivot(Workspace(spark, data_dir).hourly_means))
+    return stability.shear_exponent(stability.wind_profile_pivot(Workspace(spark, data_dir).parse_mast_log_once().hourly_means))
 
 
 def richardson_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bulk Richardson numbers from speed and vector shear."""
-    return stability.richardson_series(Workspace(spark, data_dir).richardson_profile())
+    return stability.richardson_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile())
 
 
 def richardson_series_unsigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Richardson numbers with wind components stripped of their sign before averaging."""
-    return stability.richardson_series(Workspace(spark, data_dir).richardson_profile(unsigned=True))
+    return stability.richardson_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile(unsigned=True))
 
 
 def theta_wind_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly potential temperature at 10 m and 30 m and the 10 m wind components."""
-    return stability.theta_wind_series(Workspace(spark, data_dir).richardson_profile())
+    return stability.theta_wind_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile())
 
 
 def station_temperature_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -554,25 +564,25 @@ def verification_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mast readings removed by each quality rule, and kept."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
     return reports.qc_summary(ws.mast_temps, ws.mast_winds, ws.sensors)
 
 
 def sensor_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of 10-minute buckets with a reading per mast sensor."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
     return reports.sensor_completeness(ws.mast_temps, ws.mast_winds, ws.sensors)
 
 
 def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages longer than 30 minutes per mast sensor."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
     return reports.sensor_gaps(ws.mast_temps, ws.mast_winds, ws.sensors)
 
 
 def duplicate_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and conflicting keys per raw feed."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
     return reports.duplicate_report(
         {
             "mast_temperature": (ws.mast_temps, TEMP_RECORD, ["site", "ts", "sensor_id"]),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,30 @@ def dense_buckets(spans: DataFrame, keys: list[str], minutes: int, first: str =
     return days.where(lo <= hi).select(*keys, F.explode(F.sequence(lo, hi, step)).alias("ts"))
 
 
+def fill_between(df: DataFrame, keys: list[str], anchor: str, minutes: int) -> DataFrame:
+    """Bucketed rows (one per key and bucket start ``ts``) from each key's first to its
+    last bucket where ``anchor`` is not NULL, with every empty bucket in between added
+    as a row of NULLs; rows outside that span drop.
+
+    The input is read once: a window per key finds the span and each row's successor,
+    and each row emits itself plus the empty buckets up to that successor. A key's rows
+    are its buckets, not its raw readings, so the window holds one row per bucket.
+    """
+    values = [c for c in df.columns if c not in keys and c != "ts"]
+    by_key = Window.partitionBy(*keys)
+    anchored = F.when(F.col(anchor).isNotNull(), F.col("ts"))
+    bounded = df.select(
+        "*", F.min(anchored).over(by_key).alias("_first"), F.max(anchored).over(by_key).alias("_last")
+    ).where((F.col("ts") >= F.col("_first")) & (F.col("ts") <= F.col("_last")))
+    step = F.expr(f"make_dt_interval(0, 0, {int(minutes)}, 0)")
+    nxt = F.lead("ts").over(Window.partitionBy(*keys).orderBy("ts"))
+    stepped = bounded.select(*keys, "ts", *values, nxt.alias("_next"))
+    upto = F.coalesce(F.col("_next") - step, F.col("ts"))
+    filled = stepped.select("*", F.explode(F.sequence(F.col("ts"), upto, step)).alias("_b"))
+    own = F.col("_b") == F.col("ts")
+    return filled.select(*keys, F.col("_b").alias("ts"), *[F.when(own, F.col(c)).alias(c) for c in values])
+
+
 def pivot_heights(df: DataFrame, keys: list[str], heights: list[float], cols: dict[str, str]) -> DataFrame:
     """One column per measure and height, e.g. ``{"temp_c": "t"}`` gives ``t_10`` and ``t_30``.
 

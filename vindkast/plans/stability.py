@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vindkast.functions.thermo import bulk_richardson, theta_at_height
-from vindkast.operators.timeseries import dense_buckets, hour_start, pivot_heights
+from vindkast.operators.timeseries import fill_between, hour_start, pivot_heights
 from vindkast.plans.observations import mast_temperature_readings, mast_wind_readings
 
 LOWER_M = 10.0
@@ -63,14 +63,7 @@ def stability_profile(
         F.col("height_m").isin(LOWER_M, UPPER_M)
     )
     wide = wind_profile_pivot(hourly_means(t, w))
-    lo = _tag(LOWER_M)
-    spans = (
-        wide.where(F.col(f"s_{lo}").isNotNull())
-        .groupBy("site")
-        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    )
-    hours = dense_buckets(spans, ["site"], 60)
-    return hours.join(wide, ["site", "ts"], "left")
+    return fill_between(wide, ["site"], f"s_{_tag(LOWER_M)}", 60)
 
 
 def with_theta(profile: DataFrame) -> DataFrame:
@@ -105,8 +98,7 @@ def theta_wind_series(profile: DataFrame) -> DataFrame:
 def dense_hourly_temperature(means: DataFrame) -> DataFrame:
     """Every hour between each series' first and last hourly temperature, NULL where empty."""
     t = means.where(F.col("temp_c").isNotNull()).select("site", "height_m", "ts", "temp_c")
-    spans = t.groupBy("site", "height_m").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    return dense_buckets(spans, ["site", "height_m"], 60).join(t, ["site", "height_m", "ts"], "left")
+    return fill_between(t, ["site", "height_m"], "temp_c", 60)
 
 
 def shear_exponent(wide: DataFrame) -> DataFrame:

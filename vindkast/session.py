@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are written for: adaptive execution re-plans joins and partition
 # counts from run-time sizes (broadcasting only sides measured below the threshold,
@@ -63,3 +64,14 @@ def materialize(df: DataFrame) -> DataFrame:
     path = os.path.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread_for_folders(df: DataFrame, folder_cols: list[str], ts_col: str = "ts") -> DataFrame:
+    """Arrange ``df`` for a write partitioned by ``folder_cols``: rows are hashed on the
+    folder columns and the day of ``ts_col``, so a folder gets a few files rather than
+    one per task, and a folder holding a large share of the rows is still written by
+    many tasks."""
+    keys = [F.col(c) for c in folder_cols]
+    if ts_col in df.columns:
+        keys.append(F.to_date(F.col(ts_col)))
+    return df.repartition(*keys)
