@@ -175,3 +175,28 @@ def test_raw_text_numbering_survives_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == [(k + 1, line) for k, line in enumerate(lines)]
+
+
+def test_sparse_step_dedup_matches_full_grouping(spark):
+    from vindkast.operators.spatial import one_copy_per_step, one_copy_per_step_sparse
+
+    # Steps 0-3 of two cells; step 1 of cell (0, 0) is written twice identically, step 2
+    # of cell (0, 1) three times with different values, the rest once.
+    rows = [
+        (0, 0, 0, [1.0, 2.0], 5.0),
+        (1, 0, 0, [1.5, 2.5], 5.5),
+        (1, 0, 0, [1.5, 2.5], 5.5),
+        (2, 0, 0, [1.0, None], None),
+        (0, 0, 1, [3.0, 4.0], 6.0),
+        (2, 0, 1, [3.0, 4.0], 6.0),
+        (2, 0, 1, [3.1, 4.0], 6.0),
+        (2, 0, 1, [3.0, 4.2], 6.1),
+        (3, 0, 1, [], 7.0),
+    ]
+    df = spark.createDataFrame(rows, "ts int, j int, i int, prof array<double>, t double")
+    keys = ["ts", "j", "i"]
+    got = one_copy_per_step_sparse(df, keys)
+    want = one_copy_per_step(df, keys)
+    assert got.columns == df.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert got.count() == 6

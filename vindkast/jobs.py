@@ -336,12 +336,12 @@ def verify_station_wind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agreement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores per site, product, grid box and height over all four pair sets."""
-    return analysis.agreement_stats(Workspace(spark, data_dir).pairs())
+    return analysis.agreement_stats(Workspace(spark, data_dir).parse_mast_log_once().pairs())
 
 
 def results_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every pair series to its own folder and summarise each series."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
     pairs = materialize(ws.pairs("temp", "wind"))
     path = run_folder(spark, "results_by_group")
     groups = ["site", "product", "gridbox", "height_m"]
@@ -362,18 +362,18 @@ def results_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diurnal_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre-box error by hour of day."""
-    return analysis.diurnal_bias(Workspace(spark, data_dir).pairs())
+    return analysis.diurnal_bias(Workspace(spark, data_dir).parse_mast_log_once().pairs())
 
 
 def best_gridbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-fitting grid box per site, product and height, against the centre box."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
     return analysis.best_gridbox(analysis.agreement_stats(ws.pairs()), ws.offsets)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate error percentiles of the centre box."""
-    return analysis.approx_error_quantiles(Workspace(spark, data_dir).pairs())
+    return analysis.approx_error_quantiles(Workspace(spark, data_dir).parse_mast_log_once().pairs())
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,21 @@ def one_copy_per_step(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def one_copy_per_step_sparse(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``one_copy_per_step`` for a whole grid, where repeated steps are rare.
+
+    Only the key columns are shuffled to find keys that occur more than once. Rows of
+    other keys pass through untouched, straight from the scan, and only the rows of
+    repeated keys are grouped. The wide level profiles therefore move through a shuffle
+    only for the repeated steps; the repeated keys are joined back as a broadcast when
+    Spark measures them small and by a sort-merge join otherwise.
+    """
+    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    single = df.join(repeated, keys, "left_anti")
+    several = one_copy_per_step(df.join(repeated, keys, "left_semi"), keys)
+    return single.unionByName(several.select(*df.columns))
+
+
 def extract_points(grid: DataFrame, stencil: DataFrame, columns: list[str]) -> DataFrame:
     """Grid rows at the stencil's cells, all times, one copy per time step.
 

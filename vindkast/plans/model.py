@@ -20,7 +20,7 @@ from vindkast.operators.spatial import (
     extract_points,
     grid_cells,
     nearest_cell,
-    one_copy_per_step,
+    one_copy_per_step_sparse,
 )
 from vindkast.operators.timeseries import dense_buckets
 from vindkast.plans.observations import sensor_heights
@@ -123,7 +123,7 @@ def site_wind(extract: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def distinct_steps(grid: DataFrame, fields: list[str]) -> DataFrame:
     """The grid's ``ts, j, i`` rows with the listed fields, one copy per time step."""
-    return one_copy_per_step(grid.select("ts", "j", "i", *fields), ["ts", "j", "i"])
+    return one_copy_per_step_sparse(grid.select("ts", "j", "i", *fields), ["ts", "j", "i"])
 
 
 def grid_surface_wind(grid: DataFrame) -> DataFrame:
