@@ -189,3 +189,23 @@ def test_extract_parts_follow_time_order(spark, tmp_path):
     assert lines[0] == "2018-01-10_00:00:00,mast,2.0,0.0"
     back = extracts.read_model_temp(spark, path)
     assert back.count() == 53
+
+
+def test_strict_parsing_fails_on_a_bad_line(spark):
+    good = [
+        "2018-01-10 01:00:00, C6 7D 0D 09 00 00, T:-4.50",
+        "2018-01-10 01:00:05, a+3.00+090.0-5.00+3.00+0.00+0",
+    ]
+    temps, winds, _ = parse_mast_log(log_df(spark, good), strict=True)
+    assert temps.count() == 1 and winds.count() == 1
+    # A truncated wind payload, made up for the test.
+    temps, winds, _ = parse_mast_log(log_df(spark, good + ["2018-01-10 01:00:15, a+2.00+180.0"]), strict=True)
+    with pytest.raises(Exception, match="unreadable line .*:3 \\(short_payload\\)"):
+        winds.count()
+    feed = spark.createDataFrame(
+        [("mast", "wind.csv", 1, "2018-01-10T01:00:00,3.0,90.0,1"), ("mast", "wind.csv", 2, "speed,dir")],
+        "site string, file_name string, line_no long, line string",
+    )
+    assert parse_mast_wind_feed(feed).count() == 1
+    with pytest.raises(Exception, match="wind.csv:2 \\(field_count\\)"):
+        parse_mast_wind_feed(feed, strict=True).count()

@@ -103,8 +103,20 @@ def classify_station_wind(wind: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_nf")
 
 
-def accepted(classified: DataFrame, columns: list[str]) -> DataFrame:
-    """The typed rows of a classified feed."""
+def fail_on_reject(classified: DataFrame) -> DataFrame:
+    """``classified`` with a check that fails the job at the first line holding a reject
+    reason; the error names the file, the line number and the reason. The check runs in
+    the tasks that parse the lines, so no extra pass or driver action is needed."""
+    origin = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+    message = F.concat(F.lit("unreadable line "), origin, F.lit(" ("), F.col("reason"), F.lit(")"))
+    return classified.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).isNull())
+
+
+def accepted(classified: DataFrame, columns: list[str], strict: bool = False) -> DataFrame:
+    """The typed rows of a classified feed; with ``strict`` a rejected line fails the job
+    instead of going to the quarantine."""
+    if strict:
+        classified = fail_on_reject(classified)
     return classified.where(F.col("reason").isNull()).select(*columns)
 
 
@@ -114,13 +126,13 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*keep)
 
 
-def parse_mast_wind_feed(feed: DataFrame) -> DataFrame:
-    return accepted(classify_mast_wind_feed(feed), MAST_WIND_FEED_COLUMNS)
+def parse_mast_wind_feed(feed: DataFrame, strict: bool = False) -> DataFrame:
+    return accepted(classify_mast_wind_feed(feed), MAST_WIND_FEED_COLUMNS, strict)
 
 
-def parse_station_obs(obs: DataFrame) -> DataFrame:
-    return accepted(classify_station_obs(obs), STATION_OBS_COLUMNS)
+def parse_station_obs(obs: DataFrame, strict: bool = False) -> DataFrame:
+    return accepted(classify_station_obs(obs), STATION_OBS_COLUMNS, strict)
 
 
-def parse_station_wind(wind: DataFrame) -> DataFrame:
-    return accepted(classify_station_wind(wind), STATION_WIND_COLUMNS)
+def parse_station_wind(wind: DataFrame, strict: bool = False) -> DataFrame:
+    return accepted(classify_station_wind(wind), STATION_WIND_COLUMNS, strict)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vindkast.functions.text import finite_double, parse_once, parse_timestamp, split_signed, strip_leading
+from vindkast.sources.feeds import fail_on_reject
 
 TEMP_COLUMNS = ["site", "file_name", "line_no", "ts", "sensor_id", "temp_c"]
 WIND_COLUMNS = [
@@ -117,7 +118,13 @@ def mast_log_rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind").isNull()).select(*REJECT_COLUMNS)
 
 
-def parse_mast_log(log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(temperatures, winds, rejects) from a line table ``site, file_name, line_no, line``."""
+def parse_mast_log(log: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(temperatures, winds, rejects) from a line table ``site, file_name, line_no, line``.
+
+    With ``strict`` a line that yields no record fails the job (naming its file, line
+    number and reason) instead of going to the rejects table.
+    """
     c = classify_mast_log(log)
+    if strict:
+        c = fail_on_reject(c)
     return mast_temperatures(c), mast_winds(c), mast_log_rejects(c)
