@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are written for: adaptive execution re-plans joins and partition
 # counts from run-time sizes (broadcasting only sides measured below the threshold,
@@ -67,11 +66,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread_for_folders(df: DataFrame, folder_cols: list[str], ts_col: str = "ts") -> DataFrame:
-    """Arrange ``df`` for a write partitioned by ``folder_cols``: rows are hashed on the
-    folder columns and the day of ``ts_col``, so a folder gets a few files rather than
-    one per task, and a folder holding a large share of the rows is still written by
-    many tasks."""
-    keys = [F.col(c) for c in folder_cols]
-    if ts_col in df.columns:
-        keys.append(F.to_date(F.col(ts_col)))
-    return df.repartition(*keys)
+    """Arrange ``df`` for a write partitioned by ``folder_cols``.
+
+    Rows are range-partitioned on the folder columns and then ``ts_col``: small folders
+    share a task and get one file each, while a folder holding a large share of the rows
+    is cut into consecutive time ranges written by several tasks. The output has about
+    as many files as folders plus tasks, whatever the number of days, and each folder's
+    files follow each other in time.
+    """
+    keys = list(folder_cols) + ([ts_col] if ts_col in df.columns else [])
+    return df.repartitionByRange(*keys)
