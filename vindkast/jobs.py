@@ -25,6 +25,7 @@ from vindkast.sources.feeds import (
     classify_mast_wind_feed,
     classify_station_obs,
     classify_station_wind,
+    rejected,
 )
 from vindkast.sources.mast_log import (
     TEMP_RECORD,
@@ -208,6 +209,24 @@ def ingest_station_obs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).station_obs
 
 
+def mast_wind_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the cleaned mast wind feed that yield no row, unchanged, with the reason:
+    'field_count' (not four fields) or 'bad_time' (no yyyy-MM-ddTHH:mm:ss time)."""
+    return rejected(Workspace(spark, data_dir).feed_classified)
+
+
+def station_obs_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the hourly station exports that yield no record (headers, disclaimers,
+    broken lines), unchanged, with the reason: 'field_count', 'bad_station' or 'bad_time'."""
+    return rejected(Workspace(spark, data_dir).station_obs_classified)
+
+
+def station_wind_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the 10-minute station wind exports that yield no record, unchanged, with
+    the reason: 'field_count', 'bad_station' or 'bad_time'."""
+    return rejected(Workspace(spark, data_dir).station_wind_classified)
+
+
 def ingest_station_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed 10-minute station wind records with normalised station ids."""
     return Workspace(spark, data_dir).station_wind
