@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and partition
 # counts from run-time sizes (broadcasting only sides measured below the threshold,
-# splitting skewed shuffle partitions), and time arithmetic is done in UTC.
+# splitting skewed shuffle partitions), time arithmetic is done in UTC, and streaming
+# state (record keys held for de-duplication, open buckets) lives in RocksDB on the
+# executors' disks rather than in their heap.
 SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

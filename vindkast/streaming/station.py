@@ -38,7 +38,7 @@ def stream_station_wind_rose(
     Records repeated by a later, overlapping export count once, whatever order the
     exports arrive in: exports land per station, so event time does not advance evenly
     and a watermark would drop whole stations as late. The de-duplication state therefore
-    holds one key per distinct record (use the RocksDB state store for large feeds).
+    holds one key per distinct record, kept in the RocksDB state store the session sets.
     Calms, records without direction or speed, and unknown stations drop. The running
     counts are a small table (at most 128 cells per site), rewritten whole after every
     micro-batch.
