@@ -24,6 +24,7 @@ from vindkast.operators.spatial import (
 )
 from vindkast.operators.timeseries import dense_buckets
 from vindkast.plans.observations import sensor_heights
+from vindkast.session import materialize
 
 # Heights that take the model's surface fields instead of interpolated levels.
 SURFACE_TEMP_HEIGHT_M = 2.0
@@ -40,8 +41,13 @@ def site_cells(grid: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def site_stencil(grid: DataFrame, sites: DataFrame, offsets: DataFrame) -> DataFrame:
-    """``site, gridbox, box_order, j, i`` for every box that lies on the grid."""
-    cells = grid_cells(grid)
+    """``site, gridbox, box_order, j, i`` for every box that lies on the grid.
+
+    The grid's distinct cells (one row per cell, small next to the grid) are written
+    once and read by both the site search and the check that boxes lie on the grid, so
+    the grid's cell columns are scanned a single time.
+    """
+    cells = materialize(grid_cells(grid))
     near = nearest_cell(sites.select("site", "lat", "lon"), cells)
     offs = offsets.select("site", "gridbox", "box_order", "di", "dj")
     return expand_stencil(near, offs, cells)
