@@ -60,3 +60,14 @@ def test_grid_scan_prunes_variables_and_pushes_the_time_range(spark, small_dir):
     assert times == {"2024-03-04 01:00:00", "2024-03-04 02:00:00"}
     with pytest.raises(ValueError):
         scan_model_grid(spark, os.path.join(small_dir, "model_grid.parquet"), ["nope"])
+
+
+@pytest.mark.parametrize("name", ["richardson_series", "mast_hourly_means", "qc_summary", "agreement_stats"])
+def test_jobs_using_both_record_kinds_parse_the_log_once(spark, small_dir, name):
+    # The logger lines are parsed once when the job is built; the plan it returns reads
+    # the typed records written then, never the raw logger table (the only line table
+    # these jobs read that has a site column; station exports have none).
+    text = plan_text(getattr(jobs, name)(spark, small_dir))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
+    assert not [s for s in schemas if "line:string" in s and "site:string" in s]
+    assert [s for s in schemas if "kind:string" in s and "sensor_id:string" in s]
