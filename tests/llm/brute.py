@@ -75,3 +75,55 @@ def near_groups(rows, max_bits=3):
     for doc, f in prints.items():
         smallest[find(f)] = min(doc, smallest.get(find(f), doc))
     return {doc: (f"{f:016x}", smallest[find(f)]) for doc, f in prints.items()}
+
+
+def without_repeated_passages(rows, window=35):
+    """doc_id -> (n_words, n_removed, kept words joined by a space)"""
+    starts = defaultdict(int)
+    for _, text in rows:
+        found = words(text)
+        for i in range(len(found) - window + 1):
+            starts[tuple(found[i : i + window])] += 1
+    out = {}
+    for doc, text in rows:
+        found = words(text)
+        gone = set()
+        for i in range(len(found) - window + 1):
+            if starts[tuple(found[i : i + window])] > 1:
+                gone.update(range(i, i + window))
+        out[doc] = (len(found), len(gone), " ".join(w for i, w in enumerate(found) if i not in gone))
+    return out
+
+
+def text_counts(text):
+    """(n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed)"""
+    text = text or ""
+    found = words(text)
+    lines = [x for x in text.split("\n") if words(x)]
+    runs = defaultdict(list)
+    for i in range(len(found) - 4):
+        runs[tuple(found[i : i + 5])].append(i)
+    repeated = {j for at in runs.values() if len(at) > 1 for i in at for j in range(i, i + 5)}
+    return (
+        len(found),
+        sum(map(len, found)),
+        sum(c in "#*$%&|<>" for c in text),
+        len(lines) - len(set(lines)),
+        len(repeated),
+        len(found) < 10 or 100 * len(repeated) > 20 * len(found),
+    )
+
+
+def archive_records(rows, min_bytes=1000):
+    """page_id -> (payload_bytes, SHA-1, record type, page that it refers to)"""
+    latest = {}
+    for page, html in rows:
+        latest[html or ""] = max(page, latest.get(html or "", page))
+    out = {}
+    for page, html in rows:
+        payload = (html or "").encode()
+        first = latest[html or ""]
+        revisit = len(payload) >= min_bytes and page != first
+        digest = hashlib.sha1(payload).hexdigest()
+        out[page] = (len(payload), digest, "revisit" if revisit else "response", first if revisit else None)
+    return out

@@ -41,8 +41,9 @@ def drop_shared_lines(
     rows without an id together count as one that never keeps a line others hold. All
     columns stay; older ``n_lines`` and ``n_dropped`` columns are replaced.
     """
+    others = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
     rows = docs.select(
-        F.struct("*").alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
+        F.struct(*others).alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     ).withColumn("text_hash", F.xxhash64("text"))
     lines = (
         rows.select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
@@ -74,9 +75,8 @@ def drop_shared_lines(
     kept = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
         F.array_join(_without(F.col("lines"), F.col("dropped")), "\n")
     )
-    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return split.select(
-        *[kept.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in others],
+        *[kept.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c in others or c == text_col],
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )

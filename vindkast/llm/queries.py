@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vindkast.llm import exact_dedup, line_dedup, mixing, packing, simhash_dedup, toxicity
+from vindkast.llm import exact_dedup, line_dedup, mixing, packing, quality, simhash_dedup, substring_dedup, toxicity, warc
 from vindkast.llm.common import table
+from vindkast.session import run_folder
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +52,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules count in each document, and which documents they keep."""
+    judged = quality.judge_quality(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.drop("text")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the web pages to an archive that stores each payload once, and read it back."""
+    path = run_folder(spark, "archive")
+    warc.write_archive(table(spark, data_dir, "pages"), path)
+    return warc.read_archive(spark, path).drop("header", "payload")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses because they stand in a passage that occurs more
+    than once, and the checksum of what is left."""
+    kept = substring_dedup.drop_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
