@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "vindkast", conf: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
@@ -63,10 +65,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as a Parquet table in the shared checkpoint
     folder and reading it back. The data is computed once (an eager RDD checkpoint would
     compute it twice), and a lost executor never forces a recomputation of everything
-    upstream."""
+    upstream. Shuffle files that only the write needed are removed once it is done, so a
+    job of many steps holds the disk of its largest step and not of all."""
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
-    df.write.mode("error").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("error").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
