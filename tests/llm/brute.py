@@ -127,3 +127,22 @@ def archive_records(rows, min_bytes=1000):
         digest = hashlib.sha1(payload).hexdigest()
         out[page] = (len(payload), digest, "revisit" if revisit else "response", first if revisit else None)
     return out
+
+
+def personal_data(text):
+    """kind, start and end of each strict match, straight from the written patterns."""
+    text = text or ""
+    found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+        if all(int(p) <= 255 for p in m[0].split(".")):
+            found.append(("ip", *m.span()))
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(c) for c in m[0] if c.isdigit()]
+        doubled = [d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+        if 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0:
+            found.append(("card", *m.span()))
+    for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+        if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
+            found.append(("phone", *m.span()))
+    order = ["email", "ip", "card", "phone"]
+    return sorted(found, key=lambda s: (s[1], order.index(s[0])))

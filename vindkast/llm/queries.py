@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vindkast.llm import exact_dedup, line_dedup, mixing, packing, quality, simhash_dedup, substring_dedup, toxicity, warc
+from vindkast.llm import exact_dedup, line_dedup, mixing, packing, pii, quality, simhash_dedup, substring_dedup, toxicity, warc
 from vindkast.llm.common import table
 from vindkast.session import run_folder
 
@@ -72,3 +72,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     than once, and the checksum of what is left."""
     kept = substring_dedup.drop_repeated_passages(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = pii.find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: str):
+        one = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+        return F.array_join(F.transform(spans, one), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, pii.KINDS), F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
