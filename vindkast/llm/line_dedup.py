@@ -71,7 +71,8 @@ def drop_shared_lines(
     )
     split = rows.join(
         dropped, F.col("id").eqNullSafe(F.col("d_id")) & (F.col("text_hash") == F.col("d_hash")), "left"
-    ).select("row", "text", "dropped", F.split("text", "\n").alias("lines"))
+    ).select("row", "text", "dropped", F.inline(F.array(F.struct(F.split("text", "\n").alias("lines")))))
+    # The generator keeps filters on the new text from splitting it once per run of lines.
     kept = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
         F.array_join(_without(F.col("lines"), F.col("dropped")), "\n")
     )

@@ -14,15 +14,17 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
-# Each rule is true for a document to reject. They may use the counts of text_counts.
-RULES: dict[str, Column] = {
-    "many symbols": F.expr("10 * n_symbols > n_words"),
-    "repeated lines": F.expr("n_dup_lines > 2 and 3 * n_dup_lines > n_words_lines"),
-    "odd word length": F.expr("word_chars < 2 * n_words or word_chars > 15 * n_words"),
-    "few words with letters": F.expr(r"2 * regexp_count(text, '[^\\x20\\x09-\\x0D]*\\p{L}[^\\x20\\x09-\\x0D]*') < n_words"),
-    "shouting": F.expr(r"2 * regexp_count(text, '\\p{Lu}') > word_chars"),
-    "exclamations": F.expr("5 * regexp_count(text, '!') > n_words"),
+# Each rule is an SQL condition that is true for a document to reject. Rules may use the
+# text and the counts of text_counts.
+RULES = {
+    "many symbols": "10 * n_symbols > n_words",
+    "repeated lines": "n_dup_lines > 2 and 3 * n_dup_lines > n_words_lines",
+    "odd word length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "few words with letters": r"2 * regexp_count(text, '[^\\x20\\x09-\\x0D]*\\p{L}[^\\x20\\x09-\\x0D]*') < n_words",
+    "shouting": r"2 * regexp_count(text, '\\p{Lu}') > word_chars",
+    "exclamations": "5 * regexp_count(text, '!') > n_words",
 }
+BASE_FAILED = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
 
 
 def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -61,9 +63,7 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     same = neighbours("sorted", lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")))
     repeats = placed.withColumn("starts", F.array_sort(F.array_distinct(F.flatten(same))))
     steps = neighbours("starts", lambda a, b: F.least(b - a, F.lit(WINDOW)))
-    return repeats.select(
-        "row",
-        "text",
+    counts = F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -71,12 +71,12 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(steps, F.lit(WINDOW), lambda s, x: s + x), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
+    # A later filter on a count stops at the generator. Pushed below it, the filter would
+    # split the text again for every word.
+    return repeats.select("row", "text", F.inline(F.array(counts)))
 
 
-BASE_FAILED = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
-
-
-def order_rules(counted: DataFrame, rules: dict[str, Column], sample_rows: int = 2000) -> list[str]:
+def order_rules(counted: DataFrame, rules: dict[str, str], sample_rows: int = 2000) -> list[str]:
     """Rule names by rejections per second, measured on a sample of about ``sample_rows``
     rows from all of ``counted``. The order changes how fast rows are judged, not how."""
     n = counted.count()
@@ -89,7 +89,7 @@ def order_rules(counted: DataFrame, rules: dict[str, Column], sample_rows: int =
     return sorted(gain, key=lambda name: -gain[name])
 
 
-def judge_quality(docs: DataFrame, text_col: str = "text", rules: dict[str, Column] | None = None) -> DataFrame:
+def judge_quality(docs: DataFrame, text_col: str = "text", rules: dict[str, str] | None = None) -> DataFrame:
     """``docs`` with the counts of ``text_counts``, ``base_failed``, ``rejected_by`` and ``kept``.
 
     A text fails the base rules with fewer than ten words or with more than a fifth of its
@@ -101,16 +101,16 @@ def judge_quality(docs: DataFrame, text_col: str = "text", rules: dict[str, Colu
     """
     rules = RULES if rules is None else rules
     counted = text_counts(docs, text_col)
-    verdict = F.when(BASE_FAILED, F.lit("base"))
+    verdict = F.when(F.expr(BASE_FAILED), F.lit("base"))
     for name in order_rules(counted, rules):
-        verdict = verdict.when(rules[name], F.lit(name))
+        verdict = verdict.when(F.expr(rules[name]), F.lit(name))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     new = [*counts, "base_failed", "rejected_by", "kept"]
     judged = counted.withColumn("verdict", verdict)
     return judged.select(
         *[F.col("row").getField(c).alias(c) for c in docs.columns if c not in new],
         *counts,
-        BASE_FAILED.alias("base_failed"),
+        F.expr(BASE_FAILED).alias("base_failed"),
         F.col("verdict").alias("rejected_by"),
         F.col("verdict").isNull().alias("kept"),
     )
