@@ -20,8 +20,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that others have too; those left without text go."""
-    kept = line_dedup.drop_shared_lines(docs).where("n_dropped < n_lines")
+    """Documents without the lines that others have too. All documents stay; those left
+    without text are near copies of each other for the next stage."""
+    kept = line_dedup.drop_shared_lines(docs)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
