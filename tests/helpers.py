@@ -9,12 +9,12 @@ SENSOR_COLUMNS = "site string, sensor_id string, kind string, height_m double, c
 # A mast with six thermometers, anemometers a (10 m) and b (30 m), and the two level
 # codes of the cleaned wind feed; thermometer ids and coefficients are made up.
 MAST_SENSORS = [
-    ("mast", "12 BE 0D 09 00 00", "temp", 2.0, 0.0, 0.0),
-    ("mast", "C6 7D 0D 09 00 00", "temp", 10.0, -0.000006, 0.0623),
-    ("mast", "99 7B 0D 09 00 00", "temp", 30.0, -0.0072, 0.1849),
-    ("mast", "DB 6E 0D 09 00 00", "temp", 50.0, 0.0074, -0.2795),
-    ("mast", "27 B0 0D 09 00 00", "temp", 65.0, 0.0037, -0.0429),
-    ("mast", "BF 8E 0D 09 00 00", "temp", 75.0, 0.0005, 0.0609),
+    ("mast", "A0 01 00 00 00 00", "temp", 2.0, 0.0, 0.0),
+    ("mast", "A0 02 00 00 00 00", "temp", 10.0, 0.01, 0.1),
+    ("mast", "A0 03 00 00 00 00", "temp", 30.0, -0.02, 0.25),
+    ("mast", "A0 04 00 00 00 00", "temp", 50.0, 0.005, -0.3),
+    ("mast", "A0 05 00 00 00 00", "temp", 65.0, 0.002, -0.05),
+    ("mast", "A0 06 00 00 00 00", "temp", 75.0, -0.004, 0.08),
     ("mast", "a", "wind", 10.0, 0.0, 0.0),
     ("mast", "b", "wind", 30.0, 0.0, 0.0),
     ("mast", "1", "level", 10.0, 0.0, 0.0),
@@ -26,13 +26,13 @@ MAST_SENSORS = [
 # and a truncated payload.
 SAMPLE_LOG = [
     "logger restarted",
-    "2018-01-10 01:00:00, C6 7D 0D 09 00 00, T:-4.50",
-    "2018-01-10 01:09:59, C6 7D 0D 09 00 00, T:-5.50",
-    "2018-01-10 01:10:00, C6 7D 0D 09 00 00, T:-3.00",
-    "2018-01-10 01:20:00, C6 7D 0D 09 00 00, T:-7.00",
-    "2018-01-10 01:01:00, C6 7D 0D 09 00 00, T:-17.00",
-    "2018-01-10 01:02:00, 99 7B 0D 09 00 00, T:40.00",
-    "2018-01-10 01:03:00, 99 7B 0D 09 00 00, T: -4.00",
+    "2018-01-10 01:00:00, A0 02 00 00 00 00, T:-4.50",
+    "2018-01-10 01:09:59, A0 02 00 00 00 00, T:-5.50",
+    "2018-01-10 01:10:00, A0 02 00 00 00 00, T:-3.00",
+    "2018-01-10 01:20:00, A0 02 00 00 00 00, T:-7.00",
+    "2018-01-10 01:01:00, A0 02 00 00 00 00, T:-17.00",
+    "2018-01-10 01:02:00, A0 03 00 00 00 00, T:40.00",
+    "2018-01-10 01:03:00, A0 03 00 00 00 00, T: -4.00",
     "2018-01-10 01:00:05, a+1.00+090.0-5.00-1.00+0.00+0",
     "2018-01-10 01:00:05, b+3.00+270.0-4.00+3.00+0.00+0",
     "2018-01-10 01:00:05, c+4.00+270.0-3.50+4.00+0.00+0",

@@ -14,8 +14,8 @@ def one(spark, expr, schema="x double", row=(0.0,)):
 
 
 def test_calibration_at_each_height(spark):
-    coeffs = [(0.0, 0.0), (-0.000006, 0.0623), (-0.0072, 0.1849), (0.0074, -0.2795), (0.0037, -0.0429), (0.0005, 0.0609)]
-    want = [-5, -5.06233, -5.2209, -4.6835, -4.9386, -5.0584]
+    coeffs = [(0.0, 0.0), (0.01, 0.1), (-0.02, 0.25), (0.005, -0.3), (0.002, -0.05), (-0.004, 0.08)]
+    want = [-5, -5.05, -5.35, -4.675, -4.94, -5.1]
     df = spark.createDataFrame([(-5.0, a, b) for a, b in coeffs], "t double, a double, b double")
     got = [r[0] for r in df.select(calibrate(F.col("t"), F.col("a"), F.col("b"))).collect()]
     assert got == pytest.approx(want, abs=1e-4)

@@ -55,7 +55,7 @@ def test_verify_mast_temperature_pairs(spark):
     pairs = verify.verify_mast_temperature(readings, model_temps(spark))
     got = rows_of(pairs, "gridbox", "height_m", "obs_temp_c", "model_temp_c")
     assert [g[:2] for g in got] == [("mast", 10.0), ("mast", 30.0), ("north", 10.0)]
-    assert [g[2] for g in got] == pytest.approx([-5.06233, -4.2137, -5.06233], abs=1e-5)
+    assert [g[2] for g in got] == pytest.approx([-5.05, -4.33, -5.05], abs=1e-5)
 
 
 def test_verify_mast_wind_pairs(spark):
@@ -104,8 +104,8 @@ def test_richardson(spark, unsigned, want_vector):
 
 def test_richardson_null_for_zero_shear(spark):
     lines = [
-        "2018-01-10 01:00:00, C6 7D 0D 09 00 00, T:-4.50",
-        "2018-01-10 01:00:00, 99 7B 0D 09 00 00, T:-4.00",
+        "2018-01-10 01:00:00, A0 02 00 00 00 00, T:-4.50",
+        "2018-01-10 01:00:00, A0 03 00 00 00 00, T:-4.00",
         "2018-01-10 01:00:05, a+3.00+090.0-5.00+3.00+0.00+0",
         "2018-01-10 01:00:05, b+3.00+090.0-4.00+3.00+0.00+0",
     ]
@@ -116,8 +116,8 @@ def test_richardson_null_for_zero_shear(spark):
 
 def test_dense_hours_leave_gaps_null(spark):
     lines = [
-        "2018-01-10 01:00:00, C6 7D 0D 09 00 00, T:-4.50",
-        "2018-01-10 03:10:00, C6 7D 0D 09 00 00, T:-2.50",
+        "2018-01-10 01:00:00, A0 02 00 00 00 00, T:-4.50",
+        "2018-01-10 03:10:00, A0 02 00 00 00 00, T:-2.50",
     ]
     temps, winds, _ = parse_mast_log(log_df(spark, lines))
     means = stability.hourly_means(observations.mast_temperature_readings(temps, sensors_df(spark)), winds.limit(0).join(
@@ -193,7 +193,7 @@ def test_extract_parts_follow_time_order(spark, tmp_path):
 
 def test_strict_parsing_fails_on_a_bad_line(spark):
     good = [
-        "2018-01-10 01:00:00, C6 7D 0D 09 00 00, T:-4.50",
+        "2018-01-10 01:00:00, A0 02 00 00 00 00, T:-4.50",
         "2018-01-10 01:00:05, a+3.00+090.0-5.00+3.00+0.00+0",
     ]
     temps, winds, _ = parse_mast_log(log_df(spark, good), strict=True)

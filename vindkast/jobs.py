@@ -184,29 +184,51 @@ class Workspace:
 # ---------------------------------------------------------------- ingest
 
 
+def _ingest(spark: SparkSession, name: str, classified: DataFrame, **tables) -> dict[str, DataFrame]:
+    """Parse a feed once, write each of ``tables`` (functions of the parsed lines) to a
+    folder of this run, and return them read back."""
+    parsed = materialize(classified)
+    path = run_folder(spark, name)
+    for table, cut in tables.items():
+        cut(parsed).write.parquet(f"{path}/{table}")
+    return {table: spark.read.parquet(f"{path}/{table}") for table in tables}
+
+
+def _ingest_mast_log(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The logger lines as written tables: ``temperatures``, ``winds`` and ``rejects``."""
+    classified = Workspace(spark, data_dir).mast_classified
+    return _ingest(spark, "mast_log", classified, temperatures=mast_temperatures, winds=mast_winds, rejects=rejects_of)
+
+
+def _ingest_feed(spark: SparkSession, name: str, classified: DataFrame, columns: list[str]) -> DataFrame:
+    return _ingest(spark, name, classified, typed=lambda p: accepted(p, columns), rejects=rejected)["typed"]
+
+
 def ingest_mast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed thermometer records from the logger lines, one per accepted line."""
-    return Workspace(spark, data_dir).mast_temps
+    """Typed thermometer records from the logger lines, one per accepted line; written
+    next to the table of rejected lines."""
+    return _ingest_mast_log(spark, data_dir)["temperatures"]
 
 
 def ingest_mast_wind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed anemometer records from the sign-joined wind payloads."""
-    return Workspace(spark, data_dir).mast_winds
+    """Typed anemometer records from the sign-joined wind payloads; written next to the
+    table of rejected lines."""
+    return _ingest_mast_log(spark, data_dir)["winds"]
 
 
 def mast_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logger lines that yield no record, with the reason."""
-    return rejects_of(Workspace(spark, data_dir).mast_classified)
+    """Logger lines that yield no record, with the reason; written next to the typed tables."""
+    return _ingest_mast_log(spark, data_dir)["rejects"]
 
 
 def ingest_mast_wind_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the cleaned mast wind feed."""
-    return Workspace(spark, data_dir).feed
+    """Typed rows of the cleaned mast wind feed; written next to the rejected lines."""
+    return _ingest_feed(spark, "mast_wind", Workspace(spark, data_dir).feed_classified, MAST_WIND_FEED_COLUMNS)
 
 
 def ingest_station_obs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed hourly station records."""
-    return Workspace(spark, data_dir).station_obs
+    """Typed hourly station records; written next to the rejected lines."""
+    return _ingest_feed(spark, "station_obs", Workspace(spark, data_dir).station_obs_classified, STATION_OBS_COLUMNS)
 
 
 def mast_wind_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,8 +250,9 @@ def station_wind_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_station_wind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed 10-minute station wind records with normalised station ids."""
-    return Workspace(spark, data_dir).station_wind
+    """Typed 10-minute station wind records with normalised station ids; written next to
+    the rejected lines."""
+    return _ingest_feed(spark, "station_wind", Workspace(spark, data_dir).station_wind_classified, STATION_WIND_COLUMNS)
 
 
 def station_obs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,16 +51,19 @@ def weibull_fit(
     Each step is one grouped aggregate over the samples joined to the current estimates
     (one small row per key), so the work stays distributed; the driver only sees the
     largest step size. Samples must be positive. A group whose samples are all equal has
-    no finite maximum-likelihood shape; it keeps its row with NULL shape and scale.
+    no finite maximum-likelihood shape; it keeps its row with NULL shape and scale, and so
+    does a group that has not converged after ``max_iter`` steps. Samples are divided by
+    their group's largest value while fitting, so powers of them stay finite.
     """
     data = samples.select(*keys, F.col(value).alias("x")).where(F.col("x") > 0)
     base = (
         data.groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.avg(F.log("x")).alias("mlog"), F.stddev_pop(F.log("x")).alias("slog"))
+        .agg(F.count("*").alias("n"), F.avg(F.log("x")).alias("mlog"), F.stddev_pop(F.log("x")).alias("slog"), F.max("x").alias("top"))
         .where(F.col("n") >= min_n)
+        .withColumn("mlog", F.col("mlog") - F.log("top"))
     )
     base = materialize(base)
-    data = materialize(data.join(base.select(*keys), keys, "left_semi").withColumn("lx", F.log("x")))
+    data = materialize(data.join(base.select(*keys, "top"), keys).withColumn("lx", F.log(F.col("x") / F.col("top"))).drop("top"))
     # Start from the log-moment estimate k = pi / (sqrt(6) * sd(ln x)).
     est = base.where(F.col("slog") > 0).select(
         *keys, "mlog", (F.lit(1.2825498301618641) / F.col("slog")).alias("k")
@@ -85,14 +88,16 @@ def weibull_fit(
         nxt = sums.select(*keys, "mlog", new_k.alias("k"), F.abs(new_k - F.col("k")).alias("_d"))
         nxt = materialize(nxt)
         worst = nxt.agg(F.max(F.col("_d") / F.col("k"))).first()[0]
-        est = nxt.drop("_d")
+        est = nxt.withColumn("settled", F.col("_d") <= F.col("k") * 1e-9).drop("_d")
         if worst is None or worst < tol:
             break
     xk = F.exp(F.col("k") * F.col("lx"))
+    if "settled" in est.columns:
+        est = est.where("settled")
     scale = data.join(est, keys).groupBy(*keys, "k").agg(F.avg(xk).alias("m"))
-    return base.select(*keys, "n").join(scale, keys, "left").select(
+    return base.select(*keys, "n", "top").join(scale, keys, "left").select(
         *keys,
         "n",
         F.col("k").alias("shape_k"),
-        F.pow(F.col("m"), F.lit(1.0) / F.col("k")).alias("scale_c"),
+        (F.col("top") * F.pow(F.col("m"), F.lit(1.0) / F.col("k"))).alias("scale_c"),
     )

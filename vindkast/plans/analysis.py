@@ -40,7 +40,8 @@ def best_gridbox(stats: DataFrame, offsets: DataFrame) -> DataFrame:
         F.col("b.rmse").alias("best_rmse"),
         "centre_rmse",
     )
-    return out.withColumn("gain", F.greatest(F.col("centre_rmse") - F.col("best_rmse"), F.lit(0.0)))
+    gain = F.greatest(F.col("centre_rmse") - F.col("best_rmse"), F.lit(0.0))
+    return out.withColumn("gain", F.when(F.col("centre_rmse").isNotNull(), gain))
 
 
 def approx_error_quantiles(pairs: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -97,7 +98,8 @@ def mos_correction(pairs: DataFrame, non_negative: bool = False) -> DataFrame:
     )
     corrected = F.col("a") + F.col("b") * F.col("model_value")
     if non_negative:
-        corrected = F.greatest(corrected, F.lit(0.0))
+        # greatest() skips nulls, and a site without a fit has no corrected value.
+        corrected = F.when(F.col("b").isNotNull(), F.greatest(corrected, F.lit(0.0)))
     test = p.where(~F.col("_train")).join(fit.select(*keys, "a", "b"), keys, "left")
     scored = test.groupBy(*keys).agg(
         F.count("*").alias("n_test"),

@@ -45,12 +45,14 @@ def site_stencil(grid: DataFrame, sites: DataFrame, offsets: DataFrame) -> DataF
 
     The grid's distinct cells (one row per cell, small next to the grid) are written
     once and read by both the site search and the check that boxes lie on the grid, so
-    the grid's cell columns are scanned a single time.
+    the grid's cell columns are scanned a single time. The stencil is written too: its
+    real size is then known when it is joined, and it is broadcast to the grid scan
+    instead of the grid being shuffled to it.
     """
     cells = materialize(grid_cells(grid))
     near = nearest_cell(sites.select("site", "lat", "lon"), cells)
     offs = offsets.select("site", "gridbox", "box_order", "di", "dj")
-    return expand_stencil(near, offs, cells)
+    return materialize(expand_stencil(near, offs, cells))
 
 
 def site_extract(grid: DataFrame, stencil: DataFrame) -> DataFrame:

@@ -24,22 +24,24 @@ LINE_TABLES = ("mast_log", "mast_wind", "station_obs", "station_wind")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table stored as ``<data_dir>/<name>.parquet``; line tables are spread
-    over the cluster when their files give fewer scan partitions than there are cores."""
+    """One input table stored as ``<data_dir>/<name>.parquet``; with
+    ``spark.vindkast.spreadLines`` set to true, line tables are spread over the cluster
+    before they are parsed."""
     path = os.path.join(data_dir, f"{name}.parquet")
     if name == "model_grid":
         from vindkast.sources.grid import scan_model_grid
 
         return scan_model_grid(spark, path)
     df = spark.read.parquet(path)
-    return spread(df) if name in LINE_TABLES else df
+    wanted = spark.conf.get("spark.vindkast.spreadLines", "false") == "true"
+    return spread(df) if wanted and name in LINE_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism if its scan has fewer partitions.
 
-    A few large files with one row group each would otherwise leave all parsing to a few
-    tasks; with many input files (the normal case at scale) nothing is shuffled.
+    For tables of a few large files with one row group each, which would leave all parsing
+    to a few tasks. It shuffles every line, so it has to be asked for.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df

@@ -16,6 +16,7 @@ seen from any site.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,10 @@ def _temperature_buckets(lines: DataFrame, sensors: DataFrame, lateness: str, to
     return agg.select("site", "height_m", F.col("w.start").cast("timestamp_ntz").alias("ts"), "temp_c", "n")
 
 
+FLUSHED = "_open_buckets_flushed"
+BUCKET_KEYS = ("site", "gridbox", "height_m", "ts")
+
+
 def _watermark_of(query: StreamingQuery):
     """The query's current event-time watermark as a zone-less timestamp, or None."""
     progress = query.lastProgress or {}
@@ -114,11 +119,13 @@ def _watermark_of(query: StreamingQuery):
 
 
 def _flush_open_buckets(spark, batch_rows: DataFrame, emitted_dir: str, keys: list[str], watermark) -> None:
-    """After a bounded replay, append the buckets the watermark still holds open.
+    """After a bounded replay, write the buckets the watermark still holds open.
 
     Buckets that end after the watermark were never emitted; they are computed from the
     landed lines with a batch query (limited to readings after the watermark less one
-    bucket) and appended to the same output, skipping any key already emitted.
+    bucket) and written beside the output, skipping any key already emitted. Each flush has
+    its own numbered folder: ``read_stream_output`` takes a bucket from the newest one, and
+    from none once the stream itself has emitted it, so restarts never double a row.
     """
     if watermark is not None:
         batch_rows = batch_rows.where(F.col("ts") >= F.lit(watermark).cast("timestamp_ntz") - F.expr("INTERVAL 10 MINUTES"))
@@ -128,7 +135,7 @@ def _flush_open_buckets(spark, batch_rows: DataFrame, emitted_dir: str, keys: li
     except Exception as err:  # nothing emitted yet: the output folder has no files
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    batch_rows.write.mode("append").parquet(os.path.join(emitted_dir, "_open_buckets_flushed"))
+    batch_rows.write.parquet(os.path.join(emitted_dir, FLUSHED, f"flush={time.time_ns()}"))
 
 
 def stream_mast_temperature_10min(
@@ -213,12 +220,20 @@ def stream_verification_pairs(
 
 
 def read_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Everything a bucketed stream wrote: its committed files plus any flushed buckets."""
+    """Everything a bucketed stream wrote, each bucket once: its committed files, and the
+    newest flush of buckets that the stream has not emitted."""
     committed = spark.read.parquet(output_dir)
-    flushed_dir = os.path.join(output_dir, "_open_buckets_flushed")
+    flushed_dir = os.path.join(output_dir, FLUSHED)
     try:
-        return committed.unionByName(spark.read.parquet(flushed_dir))
+        flushed = spark.read.parquet(flushed_dir)
     except Exception as err:  # no flush has run
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    return committed
+        return committed
+    keys = [c for c in BUCKET_KEYS if c in committed.columns]
+    newest = (
+        flushed.join(committed.select(*keys), keys, "left_anti")
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*committed.columns), "flush").alias("row"))
+    )
+    return committed.unionByName(newest.select("row.*"))
