@@ -12,9 +12,11 @@ from vindkast import jobs
 from vindkast.plans.reference_sql import REFERENCE_SQL
 from vindkast.sources.tables import INPUT_TABLES
 
-# Tables whose repeated model time steps differ between copies are compared only on
-# queries that do not read the model grid.
-GRID_FREE = {
+# Compared on the odd rows too: nulls, repeated rows, and repeated model time steps whose
+# copies differ.
+ON_ODD_ROWS = {
+    "site_temperature", "site_wind", "nearest_cell", "grid_surface_wind", "grid_level_temperature",
+    "grid_fields_at_heights", "domain_rose_10m", "agreement_stats",
     "ingest_mast_temperature", "ingest_mast_wind", "mast_log_rejects", "ingest_mast_wind_feed",
     "ingest_station_obs", "ingest_station_wind", "station_obs_upsert", "mast_temperature_10min",
     "mast_hourly_means", "circular_mean_10min", "mast_rose_10min", "mast_rose_hourly",
@@ -68,7 +70,7 @@ def test_job_matches_reference_sql(spark, small_dir, name):
     assert_same(got, want)
 
 
-@pytest.mark.parametrize("name", sorted(GRID_FREE))
+@pytest.mark.parametrize("name", sorted(ON_ODD_ROWS))
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
     if not os.path.isdir(odd):

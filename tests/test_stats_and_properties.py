@@ -178,7 +178,7 @@ def test_raw_text_numbering_survives_file_splits(spark, tmp_path):
 
 
 def test_sparse_step_dedup_matches_full_grouping(spark):
-    from vindkast.operators.spatial import one_copy_per_step, one_copy_per_step_sparse
+    from vindkast.operators.spatial import one_copy_per_step, single_steps
 
     # Steps 0-3 of two cells; step 1 of cell (0, 0) is written twice identically, step 2
     # of cell (0, 1) three times with different values, the rest once.
@@ -195,8 +195,13 @@ def test_sparse_step_dedup_matches_full_grouping(spark):
     ]
     df = spark.createDataFrame(rows, "ts int, j int, i int, prof array<double>, t double")
     keys = ["ts", "j", "i"]
-    got = one_copy_per_step_sparse(df, keys)
-    want = one_copy_per_step(df, keys)
+    got = single_steps(df, keys, ["prof", "t"], ["prof", "t"])
+    want = one_copy_per_step(df, keys, ["prof", "t"])
     assert got.columns == df.columns
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert got.count() == 6
+    kept = {(r["ts"], r["i"]): (r["prof"], r["t"]) for r in got.collect()}
+    assert kept[2, 1] == ([3.1, 4.0], 6.0)
+    # A narrower result comes from the same copy.
+    few = single_steps(df, keys, ["prof", "t"], ["t"])
+    assert {(r["ts"], r["i"]): r["t"] for r in few.collect()} == {k: v[1] for k, v in kept.items()}

@@ -9,14 +9,17 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vindkast.plans import analysis, model, observations, reports, roses, stability, verify
+from vindkast.operators.quality import time_slice
+from vindkast.operators.timeseries import mean_by_bucket
+from vindkast.plans import analysis, compare, model, nearby, observations, reports, roses, stability, verify
 from vindkast.session import materialize, run_folder, spread_for_folders
-from vindkast.sources import extracts
+from vindkast.sources import extracts, netcdf
 from vindkast.sources.feeds import (
     MAST_WIND_FEED_COLUMNS,
     STATION_OBS_COLUMNS,
@@ -61,6 +64,10 @@ class Workspace:
     def offsets(self) -> DataFrame:
         return self.tables.offsets
 
+    @cached_property
+    def grid(self) -> DataFrame:
+        return self.tables.model_grid
+
     # raw feeds
     @cached_property
     def mast_classified(self) -> DataFrame:
@@ -128,11 +135,11 @@ class Workspace:
     # model side
     @cached_property
     def stencil(self) -> DataFrame:
-        return model.site_stencil(self.tables.model_grid, self.sites, self.offsets)
+        return model.site_stencil(self.grid, self.sites, self.offsets)
 
     @cached_property
     def extract(self) -> DataFrame:
-        return materialize(model.site_extract(self.tables.model_grid, self.stencil))
+        return materialize(model.site_extract(self.grid, self.stencil))
 
     @cached_property
     def model_temp(self) -> DataFrame:
@@ -175,6 +182,18 @@ class Workspace:
     def wind_pairs(self) -> DataFrame:
         return verify.union_pairs([], [self.mast_wind_pairs, self.station_wind_pairs])
 
+    @cached_property
+    def observed(self) -> DataFrame:
+        return verify.observed_values(self.temp_readings, self.wind_readings, self.station_obs, self.sites, self.sensors)
+
+    @cached_property
+    def modelled(self) -> DataFrame:
+        return verify.modelled_values(self.model_temp, self.model_wind)
+
+    @cached_property
+    def model_richardson(self) -> DataFrame:
+        return stability.richardson_series(stability.model_profile(self.model_temp, self.model_wind))
+
     def richardson_profile(self, unsigned: bool = False, start=None, end=None) -> DataFrame:
         return stability.stability_profile(
             self.mast_temps, self.mast_winds, self.sensors, start=start, end=end, unsigned=unsigned
@@ -269,7 +288,7 @@ def station_obs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's nearest grid cell and its distance."""
     ws = Workspace(spark, data_dir)
-    return model.site_cells(ws.tables.model_grid, ws.sites)
+    return model.site_cells(ws.grid, ws.sites)
 
 
 def site_stencil_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,38 +333,44 @@ def model_wind_extract_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
     return extracts.read_model_wind(spark, path)
 
 
-def scan_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model output files as one typed grid table over all times and variables."""
-    import os
+def _decoded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = spark.read.parquet(os.path.join(data_dir, "model_files.parquet"))
+    path = run_folder(spark, "scan_model_grid")
+    netcdf.decode_model_files(files).write.parquet(f"{path}/grid")
+    decoded = spark.read.parquet(f"{path}/grid")
+    decoded.where(F.col("reason").isNotNull()).select("file_name", "reason").write.parquet(f"{path}/unreadable")
+    return decoded.where(F.col("reason").isNull()).drop("reason")
 
-    from vindkast.sources.grid import scan_model_grid as scan
 
-    return scan(spark, os.path.join(data_dir, "model_grid.parquet"))
+def scan_model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary model output files decoded into the per-cell, per-time grid table, which is
+    written next to the list of files that could not be read."""
+    return _decoded_files(spark, data_dir)
 
 
 def grid_surface_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earth-relative 10 m wind at every cell and time."""
-    return model.grid_surface_wind(Workspace(spark, data_dir).tables.model_grid)
+    return model.grid_surface_wind(Workspace(spark, data_dir).grid)
 
 
 def grid_level_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and height of every model level at every cell and time."""
-    return model.grid_level_temperature(Workspace(spark, data_dir).tables.model_grid)
+    return model.grid_level_temperature(Workspace(spark, data_dir).grid)
 
 
 def grid_fields_at_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-domain temperature and wind at 10, 30, 50 and 100 m."""
-    return model.grid_fields_at_heights(Workspace(spark, data_dir).tables.model_grid)
+    return model.grid_fields_at_heights(Workspace(spark, data_dir).grid)
 
 
 def model_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of the model run, how many copies of the grid exist."""
-    return model.model_time_coverage(Workspace(spark, data_dir).tables.model_grid)
+    return model.model_time_coverage(Workspace(spark, data_dir).grid)
 
 
 def domain_rose_10m(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 m wind rose of every grid cell."""
-    return roses.domain_rose_10m(model.grid_surface_wind(Workspace(spark, data_dir).tables.model_grid))
+    return roses.domain_rose_10m(model.grid_surface_wind(Workspace(spark, data_dir).grid))
 
 
 def neighbour_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,14 +391,14 @@ def verify_mast_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).mast_wind_pairs
 
 
-def verify_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station temperature pairs at 2 m and 10 m."""
-    return Workspace(spark, data_dir).station_temp_pairs
+def verify_station_temperature(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Station temperature pairs at 2 m and 10 m, from ``start`` to ``end`` (both inclusive)."""
+    return time_slice(Workspace(spark, data_dir).station_temp_pairs, start, end)
 
 
-def verify_station_wind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station wind speed pairs at the anemometer height."""
-    return Workspace(spark, data_dir).station_wind_pairs
+def verify_station_wind(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Station wind speed pairs at the anemometer height, from ``start`` to ``end`` (both inclusive)."""
+    return time_slice(Workspace(spark, data_dir).station_wind_pairs, start, end)
 
 
 def agreement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,7 +415,7 @@ def results_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     spread_for_folders(pairs, groups).write.mode("overwrite").partitionBy(*groups).parquet(path)
     label = F.concat(
         F.upper(F.substring("site", 1, 1)),
-        F.substring("site", 2, 1 << 20),
+        F.expr("substring(site, 2)"),
         F.lit("_"),
         F.col("product"),
         F.lit("_"),
@@ -492,6 +517,41 @@ def lapse_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.lapse_rate_comparison(ws.hourly_means, ws.model_temp, layers)
 
 
+def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run in ``model_grid`` against the run in the binary model files, on the
+    observations that both have a value for."""
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
+    other = Workspace(spark, data_dir)
+    other.grid = _decoded_files(spark, data_dir).drop("file_name", "time_no")
+    return compare.compare_model_runs(ws.observed, ws.modelled, other.modelled)
+
+
+def model_timing_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model runs early or late: the best-fitting time shift per series."""
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
+    return compare.model_timing_error(ws.observed, ws.modelled)
+
+
+def corrected_temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's 2 m temperature map, corrected by the errors at nearby sites."""
+    ws = Workspace(spark, data_dir)
+    pairs = verify.centre_box(ws.temp_pairs).where(F.col("height_m") == model.SURFACE_TEMP_HEIGHT_M)
+    errors = pairs.select("site", "ts", (F.col("model_value") - F.col("obs_value")).alias("error"))
+    return nearby.corrected_temperature_grid(ws.grid, errors, ws.sites)
+
+
+def stability_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against modelled stability classes per mast."""
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
+    return stability.stability_verification(stability.richardson_series(ws.richardson_profile()), ws.model_richardson)
+
+
+def stable_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of stable air at each mast, and how much of it the model had."""
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
+    return stability.stable_episodes(ws.richardson_profile(), ws.model_richardson)
+
+
 # ---------------------------------------------------------------- roses
 
 
@@ -570,19 +630,20 @@ def wind_shear_exponent(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability.shear_exponent(stability.wind_profile_pivot(Workspace(spark, data_dir).parse_mast_log_once().hourly_means))
 
 
-def richardson_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly bulk Richardson numbers from speed and vector shear."""
-    return stability.richardson_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile())
+def richardson_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Hourly bulk Richardson numbers from speed and vector shear; ``start`` and ``end``
+    (both inclusive) bound the wind readings and with them the series."""
+    return stability.richardson_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile(start=start, end=end))
 
 
-def richardson_series_unsigned(spark: SparkSession, data_dir: str) -> DataFrame:
+def richardson_series_unsigned(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Richardson numbers with wind components stripped of their sign before averaging."""
-    return stability.richardson_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile(unsigned=True))
+    return stability.richardson_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile(True, start, end))
 
 
-def theta_wind_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def theta_wind_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Hourly potential temperature at 10 m and 30 m and the 10 m wind components."""
-    return stability.theta_wind_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile())
+    return stability.theta_wind_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile(start=start, end=end))
 
 
 def station_temperature_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,6 +654,19 @@ def station_temperature_long(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gap_filled_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly 2 m temperature of every site, missing hours filled from the nearby site that
+    follows it best."""
+    ws = Workspace(spark, data_dir)
+    masts = mean_by_bucket(ws.temp_readings, ["site", "height_m"], 60, ["temp_c"])
+    stations = verify.station_temperature_rows(
+        observations.station_hourly(ws.station_obs, ws.sites, complete=False), ws.sensors
+    )
+    columns = ["site", "height_m", "ts", "temp_c"]
+    values = masts.select(*columns).unionByName(stations.select(*columns))
+    return nearby.gap_filled_temperature(values.where(F.col("height_m") == model.SURFACE_TEMP_HEIGHT_M), ws.sites)
+
+
 def verification_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job set for all sites, writing ingest tables, extracts, pairs, roses and
     stability series to a fresh run folder; returns the agreement summary."""

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vindkast.session import materialize
+
 EARTH_RADIUS_KM = 6371.0
 MAX_SITE_DISTANCE_KM = 50.0
 
@@ -31,42 +33,53 @@ def grid_cells(grid: DataFrame) -> DataFrame:
     return grid.select("j", "i", "lat", "lon").distinct()
 
 
-def nearest_cell(sites: DataFrame, cells: DataFrame, max_km: float = MAX_SITE_DISTANCE_KM) -> DataFrame:
-    """Each site's nearest cell by great-circle distance: ``site, j, i, dist_km``.
+def within_distance(points: DataFrame, others: DataFrame, max_km: float) -> DataFrame:
+    """Every pair of a point and another at most ``max_km`` apart: the columns of both and
+    ``dist_km``. Both sides have ``lat`` and ``lon``, which drop; other names must differ.
 
-    Ties go to the smaller j, then the smaller i; sites farther than ``max_km`` from
-    every cell give no row. Points go on the unit sphere and into cubes whose side is
-    the chord of ``max_km``; any cell within that distance lies in one of the 27 cubes
-    around the site, so an equi-join on cube keys finds every candidate without a cross
-    join, at any latitude and across the date line.
+    Points go on the unit sphere and into cubes whose side is the chord of ``max_km``; any
+    point within that distance lies in one of the 27 cubes around the first, so an
+    equi-join on cube keys finds every pair without a cross join, at any latitude and
+    across the date line.
     """
     side = 2.0 * math.sin(max_km / (2.0 * EARTH_RADIUS_KM))
-    ck = _cube_keys(F.col("lat"), F.col("lon"), side)
-    cell_keys = cells.select(
-        "j", "i", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"), *[k.alias(f"k{n}") for n, k in enumerate(ck)]
+    keys = _cube_keys(F.col("lat"), F.col("lon"), side)
+    right = others.select(
+        *[c for c in others.columns if c not in ("lat", "lon")],
+        F.col("lat").alias("_lat2"),
+        F.col("lon").alias("_lon2"),
+        *[k.alias(f"_k{n}") for n, k in enumerate(keys)],
     )
+    left = points.select("*", *[k.alias(f"_s{n}") for n, k in enumerate(keys)])
     steps = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    site_keys = (
-        sites.select("site", "lat", "lon", *[k.alias(f"s{n}") for n, k in enumerate(ck)])
-        .withColumn("d0", F.explode(steps))
-        .withColumn("d1", F.explode(steps))
-        .withColumn("d2", F.explode(steps))
-        .select(
-            "site",
-            "lat",
-            "lon",
-            *[(F.col(f"s{n}") + F.col(f"d{n}")).alias(f"k{n}") for n in range(3)],
-        )
+    for n in range(3):
+        left = left.withColumn(f"_d{n}", F.explode(steps))
+    left = left.select(*points.columns, *[(F.col(f"_s{n}") + F.col(f"_d{n}")).alias(f"_k{n}") for n in range(3)])
+    dist = haversine_km(F.col("lat"), F.col("lon"), F.col("_lat2"), F.col("_lon2"))
+    return (
+        left.join(right, ["_k0", "_k1", "_k2"])
+        .withColumn("dist_km", dist)
+        .where(F.col("dist_km") <= F.lit(max_km))
+        .drop("_k0", "_k1", "_k2", "lat", "lon", "_lat2", "_lon2")
     )
-    cand = site_keys.join(cell_keys, ["k0", "k1", "k2"]).select(
-        "site", "j", "i", haversine_km(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon")).alias("dist_km")
-    )
-    best = (
-        cand.where(F.col("dist_km") <= F.lit(max_km))
-        .groupBy("site")
-        .agg(F.min(F.struct("dist_km", "j", "i")).alias("b"))
-    )
-    return best.select("site", F.col("b.j").alias("j"), F.col("b.i").alias("i"), F.col("b.dist_km").alias("dist_km"))
+
+
+def nearest_cell(sites: DataFrame, cells: DataFrame, max_km: float = MAX_SITE_DISTANCE_KM) -> DataFrame:
+    """Each site's nearest cell by great-circle distance: ``site, j, i, dist_km``.
+
+    Ties go to the smaller j, then the smaller i; sites farther than ``max_km`` from
+    every cell give no row. A tenth of the distance is searched first, and only sites that
+    find no cell there are compared with all cells within ``max_km``.
+    """
+
+    def closest(some: DataFrame, km: float) -> DataFrame:
+        best = within_distance(some.select("site", "lat", "lon"), cells, km).groupBy("site").agg(
+            F.min(F.struct("dist_km", "j", "i")).alias("b")
+        )
+        return best.select("site", F.col("b.j").alias("j"), F.col("b.i").alias("i"), F.col("b.dist_km").alias("dist_km"))
+
+    near = materialize(closest(sites, max_km / 10))
+    return near.unionByName(closest(sites.join(near, "site", "left_anti"), max_km))
 
 
 def expand_stencil(nearest: DataFrame, offsets: DataFrame, cells: DataFrame) -> DataFrame:
@@ -84,41 +97,40 @@ def expand_stencil(nearest: DataFrame, offsets: DataFrame, cells: DataFrame) ->
     )
 
 
-def one_copy_per_step(df: DataFrame, keys: list[str]) -> DataFrame:
+def one_copy_per_step(df: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
     """Keep one row per key where model restarts wrote a time step more than once.
 
-    Copies may differ; the copy with the largest pair of hashes over all its fields is
-    kept, so the choice is deterministic whatever the partitioning, and the aggregate only
-    ever compares two longs rather than whole profile arrays.
+    Copies may differ; the greatest one is kept, compared field by field in the order of
+    ``fields``. Whoever compares the same fields keeps the same copy.
     """
-    rest = [c for c in df.columns if c not in keys]
-    rank = F.struct(F.xxhash64(*rest).alias("h1"), F.hash(*rest).alias("h2"))
-    return df.groupBy(*keys).agg(F.max_by(F.struct(*rest), rank).alias("_c")).select(
-        *keys, *[F.col(f"_c.{c}").alias(c) for c in rest]
-    )
+    best = F.max(F.struct(*fields)).alias("_c")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_c.{c}").alias(c) for c in fields])
 
 
-def one_copy_per_step_sparse(df: DataFrame, keys: list[str]) -> DataFrame:
-    """``one_copy_per_step`` for a whole grid, where repeated steps are rare.
+def single_steps(grid: DataFrame, keys: list[str], fields: list[str], columns: list[str]) -> DataFrame:
+    """``keys`` and ``columns`` of a whole grid, one copy per key; ``ts`` is one of the keys.
 
-    Only the key columns are shuffled to find keys that occur more than once. Rows of
-    other keys pass through untouched, straight from the scan, and only the rows of
-    repeated keys are grouped. The wide level profiles therefore move through a shuffle
-    only for the repeated steps; the repeated keys are joined back as a broadcast when
-    Spark measures them small and by a sort-merge join otherwise.
+    Restarts repeat whole time steps, so a shuffle of the keys alone finds the times that hold
+    a repeated key. These times, one per repeated step of the run, become a filter on the
+    scan: their rows are compared on all ``fields`` and the kept copies written, while the
+    rows of all other times go straight from the scan to the result, reading only ``columns``.
     """
-    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    single = df.join(repeated, keys, "left_anti")
-    several = one_copy_per_step(df.join(repeated, keys, "left_semi"), keys)
-    return single.unionByName(several.select(*df.columns))
+    counts = grid.groupBy(*keys).count().where(F.col("count") > 1)
+    times = [r["ts"] for r in counts.select("ts").distinct().collect()]
+    wanted = grid.select(*keys, *columns)
+    if not times:
+        return wanted
+    repeated = F.coalesce(F.col("ts").isin(times), F.lit(False))
+    several = one_copy_per_step(grid.where(repeated), keys, fields).select(*wanted.columns)
+    return wanted.where(~repeated).unionByName(materialize(several))
 
 
-def extract_points(grid: DataFrame, stencil: DataFrame, columns: list[str]) -> DataFrame:
+def extract_points(grid: DataFrame, stencil: DataFrame, fields: list[str]) -> DataFrame:
     """Grid rows at the stencil's cells, all times, one copy per time step.
 
     The stencil holds five rows per site, so the join is planned as a broadcast hash join
     against the grid scan (Spark checks the stencil's size at run time); the grid itself
     is never shuffled, only the few extracted rows are, to drop repeated time steps.
     """
-    picked = grid.select("ts", "j", "i", *columns).join(stencil, ["j", "i"])
-    return one_copy_per_step(picked, ["site", "gridbox", "box_order", "ts", "j", "i"])
+    picked = grid.select("ts", "j", "i", *fields).join(stencil, ["j", "i"])
+    return one_copy_per_step(picked, ["site", "gridbox", "box_order", "ts", "j", "i"], fields)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vindkast.functions.wind import sector
 from vindkast.operators.stats import agreement, error_aggs, least_squares, weibull_fit
+from vindkast.plans.stability import stability_class
 from vindkast.plans.verify import centre_box
 
 APPROX_ACCURACY = 10000
@@ -144,15 +145,6 @@ def weibull_wind_fit(wind_pairs: DataFrame, min_n: int = 10) -> DataFrame:
     return weibull_fit(samples, ["site", "height_m", "source"], "x", min_n=min_n)
 
 
-def stability_class(ri: F.Column) -> F.Column:
-    return (
-        F.when(ri.isNull(), F.lit("unknown"))
-        .when(ri < 0, F.lit("unstable"))
-        .when(ri < 0.25, F.lit("neutral"))
-        .otherwise(F.lit("stable"))
-    )
-
-
 def error_by_stability(mast_pairs: DataFrame, richardson: DataFrame) -> DataFrame:
     """Centre-box error of mast pairs by stability class of the hour."""
     p = centre_box(mast_pairs).join(richardson.select("site", "ts", "ri_vector"), ["site", "ts"], "left")

@@ -20,22 +20,18 @@ from vindkast.operators.spatial import (
     extract_points,
     grid_cells,
     nearest_cell,
-    one_copy_per_step_sparse,
+    single_steps,
 )
 from vindkast.operators.timeseries import dense_buckets
 from vindkast.plans.observations import sensor_heights
 from vindkast.session import materialize
+from vindkast.sources.grid import GRID_FIELDS
 
 # Heights that take the model's surface fields instead of interpolated levels.
 SURFACE_TEMP_HEIGHT_M = 2.0
 SURFACE_WIND_HEIGHT_M = 10.0
 DOMAIN_HEIGHTS_M = (10.0, 30.0, 50.0, 100.0)
 
-_TEMP_FIELDS = ["t2_k", "terrain_m", "theta_pert_k", "p_pert_pa", "p_base_pa", "ph_pert", "ph_base"]
-_WIND_FIELDS = ["alpha_rad", "u10_ms", "v10_ms", "terrain_m", "ph_pert", "ph_base", "u_west", "u_east", "v_south", "v_north"]
-EXTRACT_FIELDS = sorted(set(_TEMP_FIELDS) | set(_WIND_FIELDS))
-
-
 def site_cells(grid: DataFrame, sites: DataFrame) -> DataFrame:
     return nearest_cell(sites.select("site", "lat", "lon"), grid_cells(grid))
 
@@ -57,7 +53,7 @@ def site_stencil(grid: DataFrame, sites: DataFrame, offsets: DataFrame) -> DataF
 
 def site_extract(grid: DataFrame, stencil: DataFrame) -> DataFrame:
     """Grid fields at every stencil box and time step (one copy per step)."""
-    return extract_points(grid, stencil, EXTRACT_FIELDS)
+    return extract_points(grid, stencil, GRID_FIELDS)
 
 
 def _temperature_profiles(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -131,7 +127,7 @@ def site_wind(extract: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def distinct_steps(grid: DataFrame, fields: list[str]) -> DataFrame:
     """The grid's ``ts, j, i`` rows with the listed fields, one copy per time step."""
-    return one_copy_per_step_sparse(grid.select("ts", "j", "i", *fields), ["ts", "j", "i"])
+    return single_steps(grid, ["ts", "j", "i"], GRID_FIELDS, fields)
 
 
 def grid_surface_wind(grid: DataFrame) -> DataFrame:
@@ -167,14 +163,22 @@ def grid_level_temperature(grid: DataFrame) -> DataFrame:
 def grid_fields_at_heights(grid: DataFrame, heights=DOMAIN_HEIGHTS_M) -> DataFrame:
     """Temperature, speed and direction at fixed heights for every cell and time; every
     height is interpolated from model levels (no surface fields)."""
-    fields = sorted(set(_TEMP_FIELDS + _WIND_FIELDS) - {"t2_k", "u10_ms", "v10_ms"})
-    g = distinct_steps(grid, fields)
+    g = distinct_steps(
+        grid,
+        ["terrain_m", "alpha_rad", "theta_pert_k", "p_pert_pa", "p_base_pa", "ph_pert", "ph_base"]
+        + ["u_west", "u_east", "v_south", "v_north"],
+    )
     keys = ["ts", "j", "i"]
-    t = _temperature_profiles(g.withColumn("t2_k", F.lit(None).cast("double")), keys)
-    w = _wind_profiles(g.withColumn("u10_ms", F.lit(0.0)).withColumn("v10_ms", F.lit(0.0)), keys)
-    prof = t.join(w.drop("z", "ue10", "ve10"), keys)
-    hs = F.explode(F.array(*[F.lit(float(h)) for h in heights])).alias("height_m")
-    prof = prof.select("*", hs)
+    east, north = earth_relative_profiles(
+        F.col("u_west"), F.col("u_east"), F.col("v_south"), F.col("v_north"), F.col("alpha_rad")
+    )
+    prof = g.select(
+        *keys,
+        level_heights(F.col("ph_pert"), F.col("ph_base"), F.col("terrain_m")).alias("z"),
+        level_temperatures(F.col("theta_pert_k"), F.col("p_pert_pa"), F.col("p_base_pa")).alias("t"),
+        east.alias("ue"),
+        north.alias("ve"),
+    ).select("*", F.explode(F.array(*[F.lit(float(h)) for h in heights])).alias("height_m"))
     ue, ve = _wind_components(False)
     out = prof.select(*keys, "height_m", temperature_at_heights(prof, False).alias("temp_c"), ue.alias("ue"), ve.alias("ve"))
     return out.select(

@@ -4,8 +4,7 @@ Each constant is one SELECT over the input tables registered as views under thei
 names (``sites``, ``sensors``, ``offsets``, ``mast_log``, ``mast_wind``, ``station_obs``,
 ``station_wind``, ``model_grid``). They are written independently of the Spark code:
 plain CTEs, window functions and list lambdas, with the same rules stated in the job
-docstrings. Where model restarts wrote differing copies of a time step, the SQL keeps
-an arbitrary copy, so comparisons hold on data whose repeated steps are identical.
+docstrings.
 """
 
 from __future__ import annotations
@@ -165,6 +164,14 @@ sw AS (
   WHERE nf = 4 AND station_id IS NOT NULL AND ts IS NOT NULL
 )"""
 
+# Of differing copies of a time step the greatest counts, compared column by column.
+GREATEST_COPY_SQL = """
+SELECT * FROM model_grid QUALIFY row_number() OVER (PARTITION BY ts, j, i ORDER BY
+  lat DESC NULLS LAST, lon DESC NULLS LAST, terrain_m DESC NULLS LAST, alpha_rad DESC NULLS LAST, t2_k DESC NULLS LAST,
+  u10_ms DESC NULLS LAST, v10_ms DESC NULLS LAST, theta_pert_k DESC NULLS LAST, p_pert_pa DESC NULLS LAST,
+  p_base_pa DESC NULLS LAST, ph_pert DESC NULLS LAST, ph_base DESC NULLS LAST, u_west DESC NULLS LAST,
+  u_east DESC NULLS LAST, v_south DESC NULLS LAST, v_north DESC NULLS LAST) = 1"""
+
 MODEL_CTES = rf"""
 cells AS (SELECT DISTINCT j, i, lat, lon FROM model_grid),
 nearest AS (
@@ -181,7 +188,7 @@ stencil AS (
   FROM nearest n JOIN (SELECT DISTINCT site, gridbox, box_order, di, dj FROM offsets) o USING (site)
   WHERE EXISTS (SELECT 1 FROM cells c WHERE c.j = n.j + o.dj AND c.i = n.i + o.di)
 ),
-grid1 AS (SELECT * FROM model_grid QUALIFY row_number() OVER (PARTITION BY ts, j, i ORDER BY t2_k) = 1),
+grid1 AS ({GREATEST_COPY_SQL}),
 site_prof AS (
   SELECT st.site, st.gridbox, st.box_order, g.ts, g.t2_k, g.alpha_rad AS a, g.u10_ms, g.v10_ms,
     list_transform(range(1, len(g.theta_pert_k) + 1),
@@ -316,8 +323,8 @@ SITE_WIND_SQL = _with(MODEL_CTES) + "\nSELECT site, ts, gridbox, height_m, speed
 
 MODEL_ROSE_SQL = _with(MODEL_CTES) + _rose("(SELECT * FROM model_wind WHERE speed_ms > 0.5)", "site, gridbox, height_m")
 
-GRID_SURFACE_WIND_SQL = """
-WITH g AS (SELECT DISTINCT ts, j, i, alpha_rad AS a, u10_ms AS u, v10_ms AS v FROM model_grid),
+GRID_SURFACE_WIND_SQL = f"""
+WITH g AS (SELECT ts, j, i, alpha_rad AS a, u10_ms AS u, v10_ms AS v FROM ({GREATEST_COPY_SQL})),
 e AS (SELECT ts, j, i, u * cos(a) + v * sin(a) AS ue, v * cos(a) - u * sin(a) AS ve FROM g)
 SELECT ts, j, i, sqrt(ue * ue + ve * ve) AS speed_ms, degrees(atan2(ue, ve)) + 180 AS dir_deg FROM e"""
 
@@ -325,8 +332,8 @@ DOMAIN_ROSE_10M_SQL = (
     "WITH w AS (" + GRID_SURFACE_WIND_SQL.strip() + ")" + _rose("(SELECT * FROM w WHERE speed_ms > 0.5)", "j, i")
 )
 
-GRID_LEVEL_TEMPERATURE_SQL = """
-WITH g AS (SELECT * FROM model_grid QUALIFY row_number() OVER (PARTITION BY ts, j, i ORDER BY t2_k) = 1)
+GRID_LEVEL_TEMPERATURE_SQL = f"""
+WITH g AS ({GREATEST_COPY_SQL})
 SELECT ts, j, i, k AS level,
        ((ph_pert[k] + ph_base[k]) + (ph_pert[k + 1] + ph_base[k + 1])) / (2 * 9.81) - terrain_m AS height_m,
        (theta_pert_k[k] + 300.0) * pow((p_pert_pa[k] + p_base_pa[k]) / 100000.0, 2.0 / 7.0) - 273.15 AS temp_c
@@ -677,7 +684,7 @@ SELECT c.site, c.height_m, c.sector, coalesce(o.obs_share, 0.0) AS obs_share, co
 FROM sector_cells c LEFT JOIN o USING (site, height_m, sector) LEFT JOIN m USING (site, height_m, sector)"""
 
 GRID_FIELDS_AT_HEIGHTS_SQL = f"""
-WITH g AS (SELECT * FROM model_grid QUALIFY row_number() OVER (PARTITION BY ts, j, i ORDER BY t2_k) = 1),
+WITH g AS ({GREATEST_COPY_SQL}),
 prof AS (
   SELECT g.ts, g.j, g.i,
     list_transform(range(1, len(g.theta_pert_k) + 1),
@@ -698,10 +705,6 @@ v AS (
 )
 SELECT ts, j, i, height_m, temp_c, sqrt(ue * ue + ve * ve) AS speed_ms, degrees(atan2(ue, ve)) + 180 AS dir_deg FROM v"""
 
-SCAN_MODEL_GRID_SQL = """
-SELECT ts, j, i, lat, lon, terrain_m, alpha_rad, t2_k, u10_ms, v10_ms, theta_pert_k, p_pert_pa, p_base_pa, ph_pert, ph_base,
-       u_west, u_east, v_south, v_north
-FROM model_grid"""
 
 
 # Query name -> reference SQL.
@@ -768,5 +771,4 @@ REFERENCE_SQL = {
     "error_by_stability": ERROR_BY_STABILITY_SQL,
     "rose_model_vs_obs": ROSE_MODEL_VS_OBS_SQL,
     "grid_fields_at_heights": GRID_FIELDS_AT_HEIGHTS_SQL,
-    "scan_model_grid": SCAN_MODEL_GRID_SQL,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vindkast.functions.thermo import bulk_richardson, theta_at_height
@@ -11,9 +11,19 @@ from vindkast.plans.observations import mast_temperature_readings, mast_wind_rea
 
 LOWER_M = 10.0
 UPPER_M = 30.0
+STABLE_FROM = 0.25
 _MEASURES = ["temp_c", "speed_ms", "u_ms", "v_ms"]
 
 
+def stability_class(ri: F.Column) -> F.Column:
+    return (
+        F.when(ri.isNull(), F.lit("unknown"))
+        .when(ri < 0, F.lit("unstable"))
+        .when(ri < STABLE_FROM, F.lit("neutral"))
+        .otherwise(F.lit("stable"))
+    )
+
+
 def _long(temps: DataFrame, winds: DataFrame) -> DataFrame:
     t = temps.select("site", "height_m", "ts", "temp_c", *[F.lit(None).cast("double").alias(c) for c in _MEASURES[1:]])
     w = winds.select("site", "height_m", "ts", F.lit(None).cast("double").alias("temp_c"), *_MEASURES[1:])
@@ -73,21 +83,71 @@ def with_theta(profile: DataFrame) -> DataFrame:
     )
 
 
-def richardson_series(profile: DataFrame) -> DataFrame:
-    """Bulk Richardson numbers from speed shear and from vector shear: ``site, ts, ri_speed, ri_vector``."""
+def with_richardson(profile: DataFrame) -> DataFrame:
+    """The profile with ``ri_speed`` and ``ri_vector``."""
     p = with_theta(profile)
     dz = UPPER_M - LOWER_M
     ds = F.col("s_30") - F.col("s_10")
     du = F.col("u_30") - F.col("u_10")
     dv = F.col("v_30") - F.col("v_10")
     return p.select(
-        "site",
-        "ts",
+        "*",
         bulk_richardson(F.col("theta_10_k"), F.col("theta_30_k"), ds * ds, dz).alias("ri_speed"),
         bulk_richardson(F.col("theta_10_k"), F.col("theta_30_k"), du * du + dv * dv, dz).alias("ri_vector"),
     )
 
 
+def richardson_series(profile: DataFrame) -> DataFrame:
+    """Bulk Richardson numbers from speed shear and from vector shear: ``site, ts, ri_speed, ri_vector``."""
+    return with_richardson(profile).select("site", "ts", "ri_speed", "ri_vector")
+
+
+def model_profile(model_temp: DataFrame, model_wind: DataFrame) -> DataFrame:
+    """The model's wide profile at each site's centre box, in the layout of
+    ``stability_profile``; wind components come from speed and direction."""
+    t = model_temp.where(F.col("gridbox") == F.col("site"))
+    w = model_wind.where(F.col("gridbox") == F.col("site"))
+    towards = F.radians("dir_deg")
+    w = w.withColumn("u_ms", -F.col("speed_ms") * F.sin(towards)).withColumn("v_ms", -F.col("speed_ms") * F.cos(towards))
+    return wind_profile_pivot(_long(t, w))
+
+
+def stability_verification(observed: DataFrame, modelled: DataFrame) -> DataFrame:
+    """Hours per observed and modelled stability class of each mast, and their share of the
+    hours of that observed class; both inputs are Richardson series."""
+    ri = observed.select("site", "ts", F.col("ri_vector").alias("o")).join(
+        modelled.select("site", "ts", F.col("ri_vector").alias("m")), ["site", "ts"]
+    )
+    n = (
+        ri.dropna(subset=["o", "m"])
+        .groupBy("site", stability_class(F.col("o")).alias("obs_class"), stability_class(F.col("m")).alias("model_class"))
+        .agg(F.count("*").alias("n"))
+    )
+    return n.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("site", "obs_class")))
+
+
+def stable_episodes(profile: DataFrame, modelled: DataFrame) -> DataFrame:
+    """Runs of consecutive hours of stable air at each mast: first and last hour, length, mean
+    wind speed at the lower height, and how many of the hours the model has stable too.
+
+    ``profile`` is an observed hourly profile, ``modelled`` a Richardson series. Hours that
+    follow each other have the same distance to their rank among the site's stable hours.
+    """
+    stable = with_richardson(profile).where(F.col("ri_vector") >= STABLE_FROM)
+    hours = stable.select("site", "ts", F.col(f"s_{_tag(LOWER_M)}").alias("speed"))
+    also = modelled.where(F.col("ri_vector") >= STABLE_FROM).select("site", "ts", F.lit(1).alias("model"))
+    rank = F.row_number().over(Window.partitionBy("site").orderBy("ts"))
+    runs = hours.join(also, ["site", "ts"], "left").withColumn("rank", rank)
+    runs = runs.withColumn("run", F.col("ts") - F.expr("make_dt_interval(0, rank, 0, 0)"))
+    return runs.groupBy("site", "run").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("hours"),
+        F.avg("speed").alias("mean_speed_ms"),
+        F.count("model").alias("model_hours"),
+    ).drop("run")
+
+
 def theta_wind_series(profile: DataFrame) -> DataFrame:
     """Potential temperature at both heights and the lower wind components per site and hour."""
     return with_theta(profile).select(

@@ -93,3 +93,32 @@ def union_pairs(temp_sets: list[DataFrame], wind_sets: list[DataFrame], temp_lab
 def centre_box(pairs: DataFrame) -> DataFrame:
     """Pairs of the site's own (centre) grid box."""
     return pairs.where(F.col("gridbox") == F.col("site"))
+
+
+def observed_values(temp_readings: DataFrame, wind_readings: DataFrame, obs: DataFrame, sites: DataFrame, sensors: DataFrame) -> DataFrame:
+    """What the four pair sets compare the model with, in one table:
+    ``site, product, height_m, ts, obs_value``."""
+    records = station_hourly(obs, sites)
+    temps = mast_temperature_10min(temp_readings, top_of_hour_only=True).select("site", "height_m", "ts", "temp_c")
+    temps = temps.unionByName(station_temperature_rows(records, sensors))
+    winds = mast_speed_10min(wind_readings, top_of_hour_only=True).select("site", "height_m", "ts", "speed_ms")
+    station_winds = records.join(sensor_heights(sensors, "wind"), "site").select("site", "height_m", "ts", "speed_ms")
+    return _stack(temps, winds.unionByName(station_winds), "obs_value")
+
+
+def modelled_values(model_temp: DataFrame, model_wind: DataFrame) -> DataFrame:
+    """The model at each site's centre box: ``site, product, height_m, ts, model_value``."""
+    return _stack(centre_box(model_temp), centre_box(model_wind), "model_value")
+
+
+def _stack(temps: DataFrame, winds: DataFrame, name: str) -> DataFrame:
+    parts = [(temps, "temp", "temp_c"), (winds, "wind_speed", "speed_ms")]
+    return reduce(
+        DataFrame.unionByName,
+        [
+            df.select("site", F.lit(product).alias("product"), "height_m", "ts", F.col(col).alias(name)).where(
+                F.col(name).isNotNull()
+            )
+            for df, product, col in parts
+        ],
+    )

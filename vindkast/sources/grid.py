@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 # element in the staggered geopotential arrays than in the mass-level arrays.
 GRID_SCALARS = ["lat", "lon", "terrain_m", "alpha_rad", "t2_k", "u10_ms", "v10_ms"]
 GRID_PROFILES = ["theta_pert_k", "p_pert_pa", "p_base_pa", "ph_pert", "ph_base", "u_west", "u_east", "v_south", "v_north"]
+GRID_FIELDS = GRID_SCALARS + GRID_PROFILES
 GRID_SCHEMA = StructType(
     [StructField("ts", TimestampNTZType()), StructField("j", IntegerType()), StructField("i", IntegerType())]
     + [StructField(c, DoubleType()) for c in GRID_SCALARS]
@@ -33,8 +34,8 @@ def scan_model_grid(
         df = df.where(F.col("ts") >= F.lit(str(start)).cast("timestamp_ntz"))
     if end is not None:
         df = df.where(F.col("ts") <= F.lit(str(end)).cast("timestamp_ntz"))
-    cols = variables if variables is not None else GRID_SCALARS + GRID_PROFILES
-    unknown = sorted(set(cols) - set(GRID_SCALARS + GRID_PROFILES))
+    cols = variables if variables is not None else GRID_FIELDS
+    unknown = sorted(set(cols) - set(GRID_FIELDS))
     if unknown:
         raise ValueError(f"unknown grid variables: {unknown}")
     return df.select("ts", "j", "i", *cols)
