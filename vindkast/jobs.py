@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vindkast.operators.quality import time_slice
 from vindkast.operators.timeseries import mean_by_bucket
-from vindkast.plans import analysis, compare, model, nearby, observations, reports, roses, stability, verify
+from vindkast.plans import analysis, compare, daily, model, nearby, observations, reports, roses, stability, verify
 from vindkast.session import materialize, run_folder, spread_for_folders
 from vindkast.sources import extracts, netcdf
 from vindkast.sources.feeds import (
@@ -275,9 +275,11 @@ def ingest_station_wind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_obs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly station records merged across overlapping exports; later exports win."""
-    ws = Workspace(spark, data_dir)
-    return observations.latest_station_obs(ws.station_obs).select(
+    """Hourly station records merged across overlapping exports into a saved table keyed by
+    station and hour; later exports win."""
+    tables = daily.station_obs_table(spark, run_folder(spark, "station_obs"))
+    daily.merge_station_obs(tables, Workspace(spark, data_dir).station_obs)
+    return tables.read("station_obs").select(
         "station_id", "ts", "dir_deg", "speed_ms", "temp_2m_c", "temp_10m_c", "file_name"
     )
 
@@ -517,6 +519,25 @@ def lapse_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.lapse_rate_comparison(ws.hourly_means, ws.model_temp, layers)
 
 
+def daily_verification(spark: SparkSession, data_dir: str, path: str, start=None, end=None) -> daily.DailyVerification:
+    """Daily scores kept under ``path``, with the model's values at the sites written there first."""
+    ws = Workspace(spark, data_dir)
+    saved = []
+    for name, values in (("temperature", ws.model_temp), ("wind", ws.model_wind)):
+        folder = f"{path}/model/{name}"
+        spread_for_folders(values.withColumn("day", F.to_date("ts")), ["day"]).write.partitionBy("day").parquet(folder)
+        saved.append(spark.read.parquet(folder))
+    return daily.DailyVerification(spark, path, ws.sites, ws.sensors, *saved, start=start, end=end)
+
+
+def daily_verification_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-by-day model scores after a delivery of all raw observation files."""
+    ws = Workspace(spark, data_dir)
+    scored = daily_verification(spark, data_dir, run_folder(spark, "daily_verification"))
+    scored.deliver(ws.tables.mast_log, ws.tables.station_obs)
+    return scored.scores()
+
+
 def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run in ``model_grid`` against the run in the binary model files, on the
     observations that both have a value for."""

@@ -706,6 +706,108 @@ v AS (
 SELECT ts, j, i, height_m, temp_c, sqrt(ue * ue + ve * ve) AS speed_ms, degrees(atan2(ue, ve)) + 180 AS dir_deg FROM v"""
 
 
+_MODEL_SERIES_CTE = """
+model_series AS (
+  SELECT site, 'temp' AS product, height_m, ts, temp_c AS v FROM model_temp WHERE gridbox = site AND temp_c IS NOT NULL
+  UNION ALL SELECT site, 'wind_speed', height_m, ts, speed_ms FROM model_wind WHERE gridbox = site AND speed_ms IS NOT NULL
+)"""
+
+MODEL_TIMING_ERROR_SQL = _with(*_ALL, _MODEL_SERIES_CTE) + """,
+shifted AS (
+  SELECT p.site, p.product, p.height_m, p.ts, h.h, m.v - p.obs AS d
+  FROM all_pairs p, (SELECT unnest(range(-3, 4)) AS h) h, model_series m
+  WHERE p.gridbox = p.site AND m.site = p.site AND m.product = p.product AND m.height_m = p.height_m
+    AND m.ts = p.ts + to_hours(h.h)
+  QUALIFY count(*) OVER (PARTITION BY p.site, p.product, p.height_m, p.ts) = 7
+),
+scores AS (SELECT site, product, height_m, h, count(*) AS n, sqrt(avg(d * d)) AS rmse FROM shifted GROUP BY ALL)
+SELECT site, product, height_m, n, CAST(h AS INTEGER) AS shift_h, rmse AS best_rmse,
+       (SELECT z.rmse FROM scores z WHERE z.h = 0 AND z.site = s.site AND z.product = s.product AND z.height_m = s.height_m) AS unshifted_rmse
+FROM scores s QUALIFY row_number() OVER (PARTITION BY site, product, height_m ORDER BY round(rmse, 9), abs(h), h) = 1"""
+
+_MODEL_RI_CTES = """
+model_wide AS (
+  SELECT site, ts, max(t) FILTER (height_m = 10) AS t1, max(t) FILTER (height_m = 30) AS t3,
+         max(u) FILTER (height_m = 10) AS u1, max(u) FILTER (height_m = 30) AS u3,
+         max(v) FILTER (height_m = 10) AS v1, max(v) FILTER (height_m = 30) AS v3
+  FROM (
+    SELECT site, ts, height_m, temp_c AS t, NULL::DOUBLE AS u, NULL::DOUBLE AS v FROM model_temp WHERE gridbox = site
+    UNION ALL SELECT site, ts, height_m, NULL, -speed_ms * sin(radians(dir_deg)), -speed_ms * cos(radians(dir_deg))
+    FROM model_wind WHERE gridbox = site
+  ) GROUP BY ALL
+),
+model_theta AS (
+  SELECT *, (t1 + 273.15) * exp(10.0 / 8000.0 * 287.0 / 1004.0) AS h1, (t3 + 273.15) * exp(30.0 / 8000.0 * 287.0 / 1004.0) AS h3,
+         (u3 - u1) * (u3 - u1) + (v3 - v1) * (v3 - v1) AS shear
+  FROM model_wide
+),
+model_ri AS (SELECT site, ts, 9.81 * (h3 - h1) * 20.0 / (h1 * shear) AS ri FROM model_theta WHERE shear <> 0)"""
+
+
+def _class(ri: str) -> str:
+    return f"CASE WHEN {ri} < 0 THEN 'unstable' WHEN {ri} < 0.25 THEN 'neutral' ELSE 'stable' END"
+
+
+STABILITY_VERIFICATION_SQL = _with(MAST_LOG_CTES, READINGS_CTES, MODEL_CTES, _STABILITY_CTES, _MODEL_RI_CTES) + f"""
+SELECT site, {_class('ri_vector')} AS obs_class, {_class('ri')} AS model_class, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY site, {_class('ri_vector')}) AS share
+FROM stab_ri JOIN model_ri USING (site, ts) WHERE ri_vector IS NOT NULL AND ri IS NOT NULL
+GROUP BY site, {_class('ri_vector')}, {_class('ri')}"""
+
+STABLE_EPISODES_SQL = _with(MAST_LOG_CTES, READINGS_CTES, MODEL_CTES, _STABILITY_CTES, _MODEL_RI_CTES) + """,
+hours AS (
+  SELECT r.site, r.ts, s.s_10, m.ri, lag(r.ts) OVER (PARTITION BY r.site ORDER BY r.ts) AS before
+  FROM stab_ri r JOIN stab s USING (site, ts) LEFT JOIN model_ri m USING (site, ts) WHERE r.ri_vector >= 0.25
+),
+runs AS (
+  SELECT *, sum(CASE WHEN before = ts - INTERVAL 1 HOUR THEN 0 ELSE 1 END) OVER (PARTITION BY site ORDER BY ts) AS run FROM hours
+)
+SELECT site, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hours, avg(s_10) AS mean_speed_ms,
+       count(*) FILTER (ri >= 0.25) AS model_hours
+FROM runs GROUP BY site, run"""
+
+
+def _km(a: str, b: str) -> str:
+    return (
+        f"2 * 6371.0 * asin(sqrt(least(pow(sin((radians({b}.lat) - radians({a}.lat)) / 2), 2) + cos(radians({a}.lat)) "
+        f"* cos(radians({b}.lat)) * pow(sin((radians({b}.lon) - radians({a}.lon)) / 2), 2), 1.0)))"
+    )
+
+
+CORRECTED_TEMPERATURE_GRID_SQL = _with(*_ALL) + f""",
+near AS (SELECT g.ts, g.j, g.i, {_km('s', 'g')} AS r, p.model - p.obs AS d
+  FROM grid1 g JOIN all_pairs p ON p.ts = g.ts AND p.product = 'temp' AND p.gridbox = p.site AND p.height_m = 2 JOIN sites s ON s.site = p.site),
+shift AS (SELECT ts, j, i, sum(d * (100 - r * r) / (100 + r * r)) / sum((100 - r * r) / (100 + r * r)) AS e, count(*) AS n
+  FROM near WHERE r < 10 GROUP BY ALL)
+SELECT g.ts, g.j, g.i, t2_k - 273.15 AS model_c, t2_k - 273.15 - coalesce(e, 0) AS corrected_c, coalesce(n, 0) AS n_sites
+FROM grid1 g LEFT JOIN shift s ON s.ts = g.ts AND s.j = g.j AND s.i = g.i"""
+
+GAP_FILLED_TEMPERATURE_SQL = _with(MAST_LOG_CTES, READINGS_CTES) + ",\n" + STATION_TEMPERATURE_LONG_SQL.replace(
+    "WITH ", "", 1
+).replace("\nSELECT l.site", ",\nstations AS (SELECT l.site", 1) + f"""),
+vals AS (
+  SELECT site, date_trunc('hour', ts) AS ts, avg(temp_c) AS t FROM temp_readings WHERE height_m = 2 GROUP BY ALL
+  UNION ALL SELECT site, ts, temp_c FROM stations WHERE height_m = 2
+),
+fits AS (
+  SELECT x.site, y.site AS donor, round(corr(x.t, y.t), 9) AS c, regr_slope(x.t, y.t) AS b, regr_intercept(x.t, y.t) AS a
+  FROM vals x JOIN vals y ON x.ts = y.ts AND x.site <> y.site JOIN sites s ON s.site = x.site JOIN sites d ON d.site = y.site
+  WHERE {_km('s', 'd')} <= 20 GROUP BY ALL HAVING count(*) >= 12 AND var_pop(x.t) > 0 AND var_pop(y.t) > 0
+),
+hours AS (SELECT site, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM vals GROUP BY site),
+offers AS (
+  SELECT h.site, h.ts, f.donor, f.a + f.b * v.t AS t FROM hours h ANTI JOIN vals o ON o.site = h.site AND o.ts = h.ts
+  JOIN fits f ON f.site = h.site AND f.c > 0 JOIN vals v ON v.site = f.donor AND v.ts = h.ts
+  QUALIFY row_number() OVER (PARTITION BY h.site, h.ts ORDER BY f.c DESC, f.donor) = 1
+)
+SELECT h.site, h.ts, coalesce(v.t, o.t) AS temp_c, o.donor
+FROM hours h LEFT JOIN vals v ON v.site = h.site AND v.ts = h.ts LEFT JOIN offers o ON o.site = h.site AND o.ts = h.ts"""
+
+DAILY_VERIFICATION_UPDATE_SQL = _with(*_ALL) + """
+SELECT site, product, gridbox, height_m, CAST(ts AS DATE) AS day, count(*) AS n, avg(model - obs) AS bias,
+       avg(abs(model - obs)) AS mae, sqrt(avg((model - obs) * (model - obs))) AS rmse
+FROM all_pairs GROUP BY ALL"""
+
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
@@ -771,4 +873,10 @@ REFERENCE_SQL = {
     "error_by_stability": ERROR_BY_STABILITY_SQL,
     "rose_model_vs_obs": ROSE_MODEL_VS_OBS_SQL,
     "grid_fields_at_heights": GRID_FIELDS_AT_HEIGHTS_SQL,
+    "model_timing_error": MODEL_TIMING_ERROR_SQL,
+    "stability_verification": STABILITY_VERIFICATION_SQL,
+    "stable_episodes": STABLE_EPISODES_SQL,
+    "corrected_temperature_grid": CORRECTED_TEMPERATURE_GRID_SQL,
+    "gap_filled_temperature": GAP_FILLED_TEMPERATURE_SQL,
+    "daily_verification_update": DAILY_VERIFICATION_UPDATE_SQL,
 }
