@@ -194,6 +194,15 @@ class Workspace:
     def model_richardson(self) -> DataFrame:
         return stability.richardson_series(stability.model_profile(self.model_temp, self.model_wind))
 
+    def daily_verification(self, path: str, start=None, end=None) -> daily.DailyVerification:
+        """Daily scores kept under ``path``; the model's values at the sites are written there first."""
+        saved = []
+        for name, values in (("temperature", self.model_temp), ("wind", self.model_wind)):
+            folder = os.path.join(path, "model", name)
+            spread_for_folders(values.withColumn("day", F.to_date("ts")), ["day"]).write.partitionBy("day").parquet(folder)
+            saved.append(self.spark.read.parquet(folder))
+        return daily.DailyVerification(self.spark, path, self.sites, self.sensors, *saved, start=start, end=end)
+
     def richardson_profile(self, unsigned: bool = False, start=None, end=None) -> DataFrame:
         return stability.stability_profile(
             self.mast_temps, self.mast_winds, self.sensors, start=start, end=end, unsigned=unsigned
@@ -519,21 +528,10 @@ def lapse_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.lapse_rate_comparison(ws.hourly_means, ws.model_temp, layers)
 
 
-def daily_verification(spark: SparkSession, data_dir: str, path: str, start=None, end=None) -> daily.DailyVerification:
-    """Daily scores kept under ``path``, with the model's values at the sites written there first."""
-    ws = Workspace(spark, data_dir)
-    saved = []
-    for name, values in (("temperature", ws.model_temp), ("wind", ws.model_wind)):
-        folder = f"{path}/model/{name}"
-        spread_for_folders(values.withColumn("day", F.to_date("ts")), ["day"]).write.partitionBy("day").parquet(folder)
-        saved.append(spark.read.parquet(folder))
-    return daily.DailyVerification(spark, path, ws.sites, ws.sensors, *saved, start=start, end=end)
-
-
 def daily_verification_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-by-day model scores after a delivery of all raw observation files."""
     ws = Workspace(spark, data_dir)
-    scored = daily_verification(spark, data_dir, run_folder(spark, "daily_verification"))
+    scored = ws.daily_verification(run_folder(spark, "daily_verification"))
     scored.deliver(ws.tables.mast_log, ws.tables.station_obs)
     return scored.scores()
 
