@@ -104,7 +104,7 @@ def test_quality_counts(docs, rows):
 
 def test_verdicts_do_not_depend_on_the_order_of_rules(docs, monkeypatch):
     kept = results(quality.judge_quality(docs), "kept")
-    monkeypatch.setattr(quality, "order_rules", lambda counted, rules: sorted(rules, reverse=True))
+    monkeypatch.setattr(quality, "order_rules", lambda docs, rules, text_col: sorted(rules, reverse=True))
     assert results(quality.judge_quality(docs), "kept") == kept
 
 

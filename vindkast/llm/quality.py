@@ -76,11 +76,14 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return repeats.select("row", "text", F.inline(F.array(counts)))
 
 
-def order_rules(counted: DataFrame, rules: dict[str, str], sample_rows: int = 2000) -> list[str]:
+def order_rules(docs: DataFrame, rules: dict[str, str], text_col: str = "text", sample_rows: int = 2000) -> list[str]:
     """Rule names by rejections per second, measured on a sample of about ``sample_rows``
-    rows from all of ``counted``. The order changes how fast rows are judged, not how."""
-    n = counted.count()
-    sample = materialize(counted.drop("row").sample(min(1.0, sample_rows / max(1, n)), seed=7))
+    rows from all of ``docs``. The order changes how fast rows are judged, not how.
+
+    The sample is drawn from the documents themselves, so only its texts are counted."""
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = materialize(text_counts(docs.select(text_col).sample(share, seed=7), text_col).drop("row"))
+    sample.where("n_words < 0").count()  # the first job on a table is slower than its rule
     gain = {}
     for name, rule in rules.items():
         began = perf_counter()
@@ -102,7 +105,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", rules: dict[str, str]
     rules = RULES if rules is None else rules
     counted = text_counts(docs, text_col)
     verdict = F.when(F.expr(BASE_FAILED), F.lit("base"))
-    for name in order_rules(counted, rules):
+    for name in order_rules(docs, rules, text_col):
         verdict = verdict.when(F.expr(rules[name]), F.lit(name))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     new = [*counts, "base_failed", "rejected_by", "kept"]
