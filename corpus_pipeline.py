@@ -1,5 +1,9 @@
 """From raw documents to packed training sequences, in stages that are each written and
-read back."""
+read back.
+
+Every stage takes null, empty and very long texts, and an empty table. Columns that a stage
+does not work on come back unchanged, whatever their names. Rows without an id stay until
+they are packed; rows that share an id are treated each, unless a stage says otherwise."""
 
 from __future__ import annotations
 
@@ -12,31 +16,48 @@ from vindkast.llm import line_dedup, mixing, packing, simhash_dedup, toxicity
 from vindkast.llm.common import table
 from vindkast.session import materialize
 
+WORKED_ON = ("doc_id", "text", "source")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that no stage works on in one column, where their names
+    cannot meet those that an operator adds."""
+    rest = [c for c in docs.columns if c not in WORKED_ON]
+    return docs.select(*WORKED_ON, F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+
+
+def _put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[c if c in WORKED_ON else F.col("rest").getField(c).alias(c) for c in columns])
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
     model = toxicity.train_toxicity(docs, table(spark, sf_dir, "labels"))
-    return model.score(docs).where("toxicity < 0.5").select(*docs.columns)
+    return _put_back(model.score(_set_aside(docs)).where("toxicity < 0.5"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that others have too. All documents stay; those left
-    without text are near copies of each other for the next stage."""
-    kept = line_dedup.drop_shared_lines(docs)
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    without text are near copies of each other for the next stage. ``n_chars`` is that of
+    the new text."""
+    kept = _put_back(line_dedup.drop_shared_lines(_set_aside(docs)), docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast("long"))
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    classes = simhash_dedup.near_duplicates(docs)
-    first = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id. Rows that
+    share an id all stay if one of them does, and rows without an id stay."""
+    classes = simhash_dedup.near_duplicates(docs, shingle=3, max_bits=3)
+    first = classes.where("doc_id is null or doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents in an order that mixes their sources at target weights."""
-    mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(*docs.columns)
+    mixed = mixing.mix_sources(_set_aside(docs)).repartitionByRange("mix_position").sortWithinPartitions("mix_position")
+    return _put_back(mixed, docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
