@@ -41,11 +41,11 @@ RECORD_COLUMNS = ["site", "file_name", "line_no", "kind", "ts", "sensor_id", "te
 DEFAULT_LATENESS = "1 day"
 
 
-def read_log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, source_dir: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Logger lines of every file landing under ``source_dir``."""
     reader = spark.readStream.schema(LOG_FILE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source_dir).select("site", "file_name", "line_no", "line")
 
 
@@ -57,25 +57,25 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 
 
 def load_mast_log_incrementally(
-    spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, max_bytes_per_trigger: int | None = None
 ) -> None:
-    """Parse newly landed logger files into ``<target>/records`` (accepted lines of both
-    kinds) and ``<target>/rejects``, processing whatever has arrived and then stopping.
+    """Parse newly landed logger files into one table at ``target_dir``, processing whatever
+    has arrived and then stopping. ``read_loaded`` gives its records or its rejected lines.
 
-    Each micro-batch writes its own folder, replacing it if the batch is ever re-run after
-    a failure, and the file source remembers which files were taken in which batch, so
-    every line lands exactly once across any number of stops and restarts.
+    Each micro-batch parses its lines once and writes its own folder, replacing it if the
+    batch is ever re-run after a failure, and the file source remembers which files were
+    taken in which batch, so every line lands exactly once across any number of stops and
+    restarts.
     """
+    columns = RECORD_COLUMNS + [c for c in REJECT_COLUMNS if c not in (*RECORD_COLUMNS, "line")]
+    refused_line = F.when(F.col("kind").isNull(), F.col("line")).alias("line")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        c = classify_mast_log(batch)
-        records = c.where(F.col("kind").isNotNull()).select(*RECORD_COLUMNS)
-        records.write.mode("overwrite").parquet(os.path.join(target_dir, "records", f"batch_id={batch_id}"))
-        rejects = c.where(F.col("kind").isNull()).select(*REJECT_COLUMNS)
-        rejects.write.mode("overwrite").parquet(os.path.join(target_dir, "rejects", f"batch_id={batch_id}"))
+        lines = classify_mast_log(batch).select(*columns, refused_line)
+        lines.write.mode("overwrite").parquet(os.path.join(target_dir, f"batch_id={batch_id}"))
 
     query = (
-        read_log_stream(spark, source_dir, max_files_per_trigger)
+        read_log_stream(spark, source_dir, max_bytes_per_trigger)
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -85,9 +85,11 @@ def load_mast_log_incrementally(
 
 
 def read_loaded(spark: SparkSession, target_dir: str, name: str = "records") -> DataFrame:
-    """The loaded records (or rejects) without the batch bookkeeping column."""
-    df = spark.read.parquet(os.path.join(target_dir, name))
-    return df.drop("batch_id")
+    """The loaded ``records`` of both kinds, or the ``rejects`` with their reasons."""
+    lines = spark.read.parquet(target_dir)
+    if name == "rejects":
+        return lines.where(F.col("kind").isNull()).select(*REJECT_COLUMNS)
+    return lines.where(F.col("kind").isNotNull()).select(*RECORD_COLUMNS)
 
 
 def _temperature_buckets(lines: DataFrame, sensors: DataFrame, lateness: str, top_of_hour_only: bool) -> DataFrame:
@@ -145,7 +147,7 @@ def stream_mast_temperature_10min(
     output_dir: str,
     checkpoint_dir: str,
     lateness: str = DEFAULT_LATENESS,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     flush: bool = False,
 ) -> None:
     """10-minute means of calibrated mast temperature, each bucket written once final.
@@ -158,7 +160,7 @@ def stream_mast_temperature_10min(
     from vindkast.plans.observations import mast_temperature_10min, mast_temperature_readings
     from vindkast.sources.mast_log import mast_temperatures
 
-    lines = read_log_stream(spark, source_dir, max_files_per_trigger)
+    lines = read_log_stream(spark, source_dir, max_bytes_per_trigger)
     buckets = _temperature_buckets(lines, sensors, lateness, top_of_hour_only=False)
     query = (
         buckets.writeStream.outputMode("append")
@@ -185,7 +187,7 @@ def stream_verification_pairs(
     output_dir: str,
     checkpoint_dir: str,
     lateness: str = DEFAULT_LATENESS,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     flush: bool = False,
 ) -> None:
     """Mast temperature pairs written as the logger files arrive.
@@ -198,7 +200,7 @@ def stream_verification_pairs(
     from vindkast.plans.verify import verify_mast_temperature
     from vindkast.sources.mast_log import mast_temperatures
 
-    lines = read_log_stream(spark, source_dir, max_files_per_trigger)
+    lines = read_log_stream(spark, source_dir, max_bytes_per_trigger)
     obs = _temperature_buckets(lines, sensors, lateness, top_of_hour_only=True).withColumnRenamed("temp_c", "obs_temp_c")
     model = model_temp.select("site", "gridbox", "height_m", "ts", F.col("temp_c").alias("model_temp_c"))
     pairs = pair_model_obs(obs, model, "obs_temp_c", "model_temp_c")

@@ -31,7 +31,7 @@ def stream_station_wind_rose(
     sites: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> None:
     """Rose counts per station site, kept current as export files arrive.
 
@@ -40,12 +40,12 @@ def stream_station_wind_rose(
     and a watermark would drop whole stations as late. The de-duplication state therefore
     holds one key per distinct record, kept in the RocksDB state store the session sets.
     Calms, records without direction or speed, and unknown stations drop. The running
-    counts are a small table (at most 128 cells per site), rewritten whole after every
-    micro-batch.
+    counts are a small table (at most 128 cells per site), written whole after every
+    micro-batch as one new file beside the older ones, so readers always find a full one.
     """
     reader = spark.readStream.schema(EXPORT_FILE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     lines = reader.parquet(source_dir).select("file_name", "line_no", "line")
     rec = accepted(classify_station_wind(lines), STATION_WIND_COLUMNS).dropDuplicates(STATION_WIND_RECORD)
     rec = rec.where(
@@ -56,7 +56,7 @@ def stream_station_wind_rose(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output_dir, "counts"))
+        batch.repartition(1).write.mode("overwrite").parquet(os.path.join(output_dir, "counts", f"batch_id={batch_id}"))
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -69,4 +69,7 @@ def stream_station_wind_rose(
 
 
 def read_rose(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output_dir, "counts")).select("site", "sector", "speed_class", "n")
+    """The newest counts."""
+    counts = spark.read.parquet(os.path.join(output_dir, "counts"))
+    newest = counts.agg(F.max("batch_id")).first()[0]
+    return counts.where(F.col("batch_id") == F.lit(newest)).select("site", "sector", "speed_class", "n")
