@@ -63,7 +63,7 @@ def classify_mast_log(log: DataFrame) -> DataFrame:
             "ts": parse_timestamp(F.trim(F.get(fields, 0))),
             "_field2": payload,
             "_temp": finite_double(strip_leading(third, " T:")),
-            "_tokens": split_signed(F.substring(payload, 2, 1 << 30)),
+            "_tokens": split_signed(F.substr(payload, F.lit(2))),
         },
     ).select(
         "*",
