@@ -26,8 +26,8 @@ def _set_aside(docs: DataFrame) -> DataFrame:
     return docs.select(*WORKED_ON, F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
 
 
-def _put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
-    return docs.select(*[c if c in WORKED_ON else F.col("rest").getField(c).alias(c) for c in columns])
+def _put_back(docs: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    return docs.select(*[c if c in WORKED_ON else F.col("rest").getField(c).alias(c) for c in columns], *added)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,15 +55,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in an order that mixes their sources at target weights."""
+    """All documents with ``mix_position``, their place in an order that mixes the sources
+    at target weights. An older column of that name is replaced."""
     mixed = mixing.mix_sources(_set_aside(docs)).repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-    return _put_back(mixed, docs.columns)
+    return _put_back(mixed, [c for c in docs.columns if c != "mix_position"], "mix_position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens in training sequences of 1024 tokens."""
+    """The documents' tokens in training sequences of 1024 tokens, which follow the mixed order."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, vocabulary, ids=False)
+    return packing.pack_documents(docs, vocabulary, ids=False, place_col="mix_position")
 
 
 STAGES = [

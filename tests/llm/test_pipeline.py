@@ -49,7 +49,7 @@ def test_stages_keep_what_they_should(spark, folder):
     seen = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.materialize(stage(spark, docs, folder))
-        assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")]
+        assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")] + ["mix_position"] * (name == "source mix")
         seen[name] = docs.collect()
         assert {tuple(r[c] for c in EXTRA) for r in seen[name]} == {("a", "b", "c", "d")}
         assert sum(r["doc_id"] is None for r in seen[name]) == 2
@@ -62,12 +62,33 @@ def test_stages_keep_what_they_should(spark, folder):
     assert len(with_line) == 1
     assert all(r["n_chars"] == len(r["text"]) for r in seen["line dedup"])
     assert ids["line dedup"] - ids["near dedup"] == {1001, 1002, 1003, 1004, 2001}
-    assert sorted(map(str, seen["source mix"])) == sorted(map(str, seen["near dedup"]))
+    assert sorted(str(r[:-1]) for r in seen["source mix"]) == sorted(str(r[:]) for r in seen["near dedup"])
 
     pieces = corpus_pipeline.pack(spark, docs, folder)
     assert {r["doc_id"] for r in pieces.select("doc_id").distinct().collect()} == ids["source mix"]
 
 
+def test_first_sequences_hold_the_sources_at_their_weights(spark):
+    # Invented documents: one source has most of them, and each source its own length.
+    sizes = {"hot": (6000, 120), "short": (600, 20), "long": (600, 700)}
+    texts = [(s, " a" * (words + i % 50)) for s, (n, words) in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    pieces = corpus_pipeline.pack(spark, corpus_pipeline.materialize(corpus_pipeline.mix(spark, docs, "")), "").toPandas()
+    assert sorted(pieces["doc_id"]) == list(range(len(texts)))
+    for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
+        ends = sequence["length"].cumsum()
+        assert list(sequence["offset"]) == [0, *ends[:-1]] and ends.iloc[-1] <= 1024
+    n_sequences = pieces["sequence_id"].nunique()
+    assert pieces["sequence_id"].max() == n_sequences - 1
+    assert pieces["length"].sum() > 0.95 * 1024 * n_sequences
+
+    root = {s: n**0.5 for s, (n, _) in sizes.items()}
+    in_order = pieces.sort_values("sequence_id")["doc_id"].map(lambda i: texts[i][0])
+    for n in (1000, 2000, 3000):
+        for source, share in in_order[:n].value_counts(normalize=True).items():
+            assert abs(share - root[source] / sum(root.values())) < 0.05
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -57,11 +58,18 @@ def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:
 
 
 def token_pieces(
-    docs: DataFrame, vocabulary: str, max_tokens: int = 1024, id_col: str = "doc_id", text_col: str = "text", ids: bool = True
+    docs: DataFrame,
+    vocabulary: str,
+    max_tokens: int = 1024,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    ids: bool = True,
+    place_col: str | None = None,
 ) -> DataFrame:
     """Documents as token ids, cut into pieces of at most ``max_tokens``.
 
-    ``<id_col>, start, length, ids_crc32, doc_tokens``, and with ``ids`` also the ``ids``.
+    ``<id_col>, place, start, length, ids_crc32, doc_tokens``, and with ``ids`` also the
+    ``ids``. ``place`` is the whole number in ``place_col``, 0 if there is none.
     A document's ids end with id 0, so a null or empty text is that one id. Each document
     gives full pieces and one shorter rest. ``vocabulary`` must be readable on every
     executor. The checksum is over the ids as little-endian unsigned 32-bit integers.
@@ -71,21 +79,22 @@ def token_pieces(
         encode = load_encoder(vocabulary)
         for batch in batches:
             out = []
-            for doc, text in zip(batch["id"], batch["text"]):
+            for doc, text, place in zip(batch["id"], batch["text"], batch["place"]):
                 tokens = np.array([*encode(text), END_OF_DOCUMENT], "<u4")
                 for start in range(0, len(tokens), max_tokens):
                     piece = tokens[start : start + max_tokens]
-                    row = (doc, start, len(piece), zlib.crc32(piece.tobytes()), len(tokens))
+                    row = (doc, place, start, len(piece), zlib.crc32(piece.tobytes()), len(tokens))
                     out.append((*row, piece.astype(np.int32)) if ids else row)
             yield pd.DataFrame(out, columns=columns)
 
     kind = dict(docs.dtypes)[id_col]
-    columns = ["id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * ids
-    schema = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * ids
+    columns = ["id", "place", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * ids
+    schema = f"id {kind}, place long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * ids
     # Ids that are missing stay apart from the others: pandas would turn long ids into doubles.
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    place = F.coalesce(F.col(place_col).cast("long"), F.lit(0)) if place_col else F.lit(0).cast("long")
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), place.alias("place"))
     pieces = rows.where("id is not null").mapInPandas(cut, schema)
-    without = rows.where("id is null").select(F.lit("").alias("id"), "text").mapInPandas(cut, schema.replace(f"id {kind}", "id string", 1))
+    without = rows.where("id is null").select(F.lit("").alias("id"), "text", "place").mapInPandas(cut, schema.replace(f"id {kind}", "id string", 1))
     return pieces.unionByName(without.withColumn("id", F.lit(None).cast(kind))).withColumnRenamed("id", id_col)
 
 
@@ -116,37 +125,84 @@ def plan_sequences(histogram: dict[int, int], max_tokens: int) -> list[tuple[int
     return placed
 
 
-def pack_pieces(pieces: DataFrame, order: list[str], max_tokens: int = 1024) -> DataFrame:
+def even_stretches(pieces: DataFrame, least: int = 512, most: int = 128) -> list[int]:
+    """The first ``place`` of each of up to ``most`` stretches with about equally many
+    pieces, ``least`` or more. Only counts of at most 4096 ranges reach the driver."""
+    width = (pieces.agg(F.max("place")).first()[0] or 0) // 4096 + 1
+    counts = sorted(pieces.groupBy(F.floor(F.col("place") / width).alias("range")).count().collect())
+    total = sum(n for _, n in counts)
+    stretches = min(most, max(1, total // least))
+    firsts, seen = [0], 0
+    for at, n in counts:
+        if seen * stretches >= len(firsts) * total > 0:
+            firsts.append(at * width)
+        seen += n
+    return firsts
+
+
+def pack_pieces(pieces: DataFrame, order: list[str], max_tokens: int = 1024, in_place: bool = False) -> DataFrame:
     """``pieces`` with their ``sequence_id`` and gapless ``offset`` in sequences of at most
     ``max_tokens``.
 
-    Only the histogram of lengths (``max_tokens`` numbers) reaches the driver. Each piece
-    finds its sequence by its rank among the pieces of its length; ``order`` names columns
-    that tell pieces apart. ``pieces`` is read three times and should be a written table.
+    Sequences are numbered from the longest piece on. With ``in_place`` they follow the
+    ``place`` of their pieces instead: each of up to 128 stretches of places is packed by
+    itself, and its sequences are numbered evenly across the lengths, so that the first
+    sequences hold what comes first.
+
+    Only the histogram of lengths (``max_tokens`` numbers a stretch) reaches the driver.
+    Each piece finds its sequence by its rank among the pieces of its length; ``order``
+    names columns that tell pieces apart. ``pieces`` is read several times and should be a
+    written table.
     """
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    firsts = even_stretches(pieces) if in_place else [0]
+    stretch = F.size(F.filter(F.array(*map(F.lit, firsts)), lambda x: x <= F.col("place"))) - 1 if in_place else F.lit(0)
+    # One number for stretch and length.
+    binned = pieces.withColumn("bin", stretch.cast("long") * (max_tokens + 1) + F.col("length"))
+    histograms: dict[int, dict[int, int]] = {}
+    for r in binned.groupBy("bin").count().collect():
+        histograms.setdefault(r["bin"] // (max_tokens + 1), {})[r["bin"] % (max_tokens + 1)] = r["count"]
+    plan, before = [], 0
+    for k, histogram in sorted(histograms.items()):
+        placed = plan_sequences(histogram, max_tokens)
+        n_sequences = max(first + n for _, _, n, first, _ in placed)
+        # Steps of the golden section visit every sequence once and spread neighbours evenly.
+        step = max(1, round(0.618 * n_sequences)) if in_place else 1
+        while math.gcd(step, n_sequences) > 1:
+            step += 1
+        plan += [(k * (max_tokens + 1) + length, *rest, before, step, n_sequences) for length, *rest in placed]
+        before += n_sequences
     plan = pieces.sparkSession.createDataFrame(
-        plan_sequences(counts, max_tokens), "for_length long, first_rank long, n long, first_sequence long, offset long"
+        plan, "for_bin long, first_rank long, n long, first_sequence long, offset long, before long, step long, n_sequences long"
     )
-    ranked = rank_within(pieces, "length", order, "nth")
+    ranked = rank_within(binned, "bin", order, "nth", salts=max(1, 256 // len(firsts)))
+    nth_sequence = F.col("first_sequence") + F.col("nth") - F.col("first_rank")
     # The plan is bounded by the number of lengths and of fill levels, whatever the number of pieces.
     return ranked.join(
         F.broadcast(plan),
-        (F.col("length") == F.col("for_length"))
+        (F.col("bin") == F.col("for_bin"))
         & (F.col("nth") >= F.col("first_rank"))
         & (F.col("nth") < F.col("first_rank") + F.col("n")),
-    ).select(*pieces.columns, (F.col("first_sequence") + F.col("nth") - F.col("first_rank")).alias("sequence_id"), "offset")
+    ).select(*pieces.columns, (F.col("before") + nth_sequence * F.col("step") % F.col("n_sequences")).alias("sequence_id"), "offset")
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, max_tokens: int = 1024, id_col: str = "doc_id", text_col: str = "text", ids: bool = True
+    docs: DataFrame,
+    vocabulary: str,
+    max_tokens: int = 1024,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    ids: bool = True,
+    place_col: str | None = None,
 ) -> DataFrame:
-    """Tokenize ``docs`` and pack them: one row per piece, as ``token_pieces`` returns it,
-    with ``sequence_id`` and ``offset``. Sequences are to be padded to ``max_tokens``,
-    those whose length is a power of two excepted.
+    """Tokenize ``docs`` and pack them: one row per piece, as ``token_pieces`` returns it
+    but for the place, with ``sequence_id`` and ``offset``. Sequences are to be padded to
+    ``max_tokens``, those whose length is a power of two excepted.
+
+    With ``place_col``, a whole number from 0 on, sequences come in the order of their
+    documents' places, to within a 128th of the pieces or some hundred pieces.
 
     Every id of every document lies in exactly one piece. Repeated rows are packed each.
     An empty table gives no pieces. Other columns of ``docs`` are ignored.
     """
-    pieces = materialize(token_pieces(docs, vocabulary, max_tokens, id_col, text_col, ids))
-    return pack_pieces(pieces, [id_col, "start"], max_tokens)
+    pieces = materialize(token_pieces(docs, vocabulary, max_tokens, id_col, text_col, ids, place_col))
+    return pack_pieces(pieces, [id_col, "start"], max_tokens, in_place=place_col is not None).drop("place")
