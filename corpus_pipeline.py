@@ -64,7 +64,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in training sequences of 1024 tokens, which follow the mixed order."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, vocabulary, ids=False, place_col="mix_position")
+    return packing.pack_documents(docs, vocabulary, place_col="mix_position")
 
 
 STAGES = [

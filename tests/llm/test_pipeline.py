@@ -1,10 +1,14 @@
 """The corpus pipeline, stage by stage and as a whole, on made-up documents."""
 
+import os
 import random
+import zlib
+from array import array
 
 import pytest
 
 import corpus_pipeline
+from vindkast.llm import packing, queries
 
 # Extra columns have names that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, n_chars long, toxicity string, n_lines string, mix_slot string, row string"
@@ -89,6 +93,18 @@ def test_first_sequences_hold_the_sources_at_their_weights(spark):
             assert abs(share - root[source] / sum(root.values())) < 0.05
 
 
+def test_packed_sequences_hold_the_token_ids(spark, tmp_path):
+    texts = ["some words", None, "more " * 3000]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, mix_position long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    encode = packing.load_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for packed in (queries.packed_sequences(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        rows = packed.orderBy("doc_id", "start").collect()
+        for i, text in enumerate(texts):
+            assert [x for r in rows if r["doc_id"] == i for x in r["ids"]] == [*encode(text or ""), 0]
+        assert all(r["ids_crc32"] == zlib.crc32(array("I", r["ids"]).tobytes()) for r in rows)
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

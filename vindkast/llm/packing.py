@@ -24,6 +24,7 @@ from vindkast.session import materialize
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _LONG_GAP = re.compile(r"\s\s\S")
 END_OF_DOCUMENT = 0
+PIECES_AT_ONCE = 2000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -63,16 +64,15 @@ def token_pieces(
     max_tokens: int = 1024,
     id_col: str = "doc_id",
     text_col: str = "text",
-    ids: bool = True,
     place_col: str | None = None,
 ) -> DataFrame:
     """Documents as token ids, cut into pieces of at most ``max_tokens``.
 
-    ``<id_col>, place, start, length, ids_crc32, doc_tokens``, and with ``ids`` also the
-    ``ids``. ``place`` is the whole number in ``place_col``, 0 if there is none.
+    ``<id_col>, place, start, length, doc_tokens, ids``. ``place`` is the whole number in
+    ``place_col``, 0 if there is none.
     A document's ids end with id 0, so a null or empty text is that one id. Each document
     gives full pieces and one shorter rest. ``vocabulary`` must be readable on every
-    executor. The checksum is over the ids as little-endian unsigned 32-bit integers.
+    executor.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,16 +80,18 @@ def token_pieces(
         for batch in batches:
             out = []
             for doc, text, place in zip(batch["id"], batch["text"], batch["place"]):
-                tokens = np.array([*encode(text), END_OF_DOCUMENT], "<u4")
+                tokens = np.array([*encode(text), END_OF_DOCUMENT], np.int32)
                 for start in range(0, len(tokens), max_tokens):
                     piece = tokens[start : start + max_tokens]
-                    row = (doc, place, start, len(piece), zlib.crc32(piece.tobytes()), len(tokens))
-                    out.append((*row, piece.astype(np.int32)) if ids else row)
+                    out.append((doc, place, start, len(piece), len(tokens), piece))
+                if len(out) >= PIECES_AT_ONCE:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
             yield pd.DataFrame(out, columns=columns)
 
     kind = dict(docs.dtypes)[id_col]
-    columns = ["id", "place", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * ids
-    schema = f"id {kind}, place long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * ids
+    columns = ["id", "place", "start", "length", "doc_tokens", "ids"]
+    schema = f"id {kind}, place long, start long, length long, doc_tokens long, ids array<int>"
     # Ids that are missing stay apart from the others: pandas would turn long ids into doubles.
     place = F.coalesce(F.col(place_col).cast("long"), F.lit(0)) if place_col else F.lit(0).cast("long")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), place.alias("place"))
@@ -98,6 +100,11 @@ def token_pieces(
     return pieces.unionByName(without.withColumn("id", F.lit(None).cast(kind))).withColumnRenamed("id", id_col)
 
 
+def _checksums(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for pieces in batches:
+        yield pd.Series([zlib.crc32(np.asarray(ids, "<u4").tobytes()) for ids in pieces], dtype="int64")
+
+
 def plan_sequences(histogram: dict[int, int], max_tokens: int) -> list[tuple[int, int, int, int, int]]:
     """Shortest-pack-first over a histogram of piece lengths.
 
@@ -191,12 +198,14 @@ def pack_documents(
     max_tokens: int = 1024,
     id_col: str = "doc_id",
     text_col: str = "text",
-    ids: bool = True,
     place_col: str | None = None,
 ) -> DataFrame:
-    """Tokenize ``docs`` and pack them: one row per piece, as ``token_pieces`` returns it
-    but for the place, with ``sequence_id`` and ``offset``. Sequences are to be padded to
-    ``max_tokens``, those whose length is a power of two excepted.
+    """Tokenize ``docs`` and pack them: one row per piece, ``<id_col>, start, length,
+    ids_crc32, doc_tokens, sequence_id, offset, ids``.
+
+    The ``ids`` of a sequence's pieces, in the order of ``offset``, are the sequence.
+    Sequences are to be padded to ``max_tokens``, those whose length is a power of two
+    excepted. The checksum is over the packed ids as little-endian unsigned 32-bit integers.
 
     With ``place_col``, a whole number from 0 on, sequences come in the order of their
     documents' places, to within a 128th of the pieces or some hundred pieces.
@@ -204,5 +213,7 @@ def pack_documents(
     Every id of every document lies in exactly one piece. Repeated rows are packed each.
     An empty table gives no pieces. Other columns of ``docs`` are ignored.
     """
-    pieces = materialize(token_pieces(docs, vocabulary, max_tokens, id_col, text_col, ids, place_col))
-    return pack_pieces(pieces, [id_col, "start"], max_tokens, in_place=place_col is not None).drop("place")
+    pieces = materialize(token_pieces(docs, vocabulary, max_tokens, id_col, text_col, place_col))
+    packed = pack_pieces(pieces, [id_col, "start"], max_tokens, in_place=place_col is not None)
+    checksum = F.pandas_udf(_checksums, "long")("ids").alias("ids_crc32")
+    return packed.select(id_col, "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

@@ -36,9 +36,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the tokens of each document lie in training sequences of 1024 tokens."""
+    """The token ids of each document and where they lie in training sequences of 1024 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(table(spark, data_dir, "documents"), vocabulary, ids=False)
+    return packing.pack_documents(table(spark, data_dir, "documents"), vocabulary)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
