@@ -187,6 +187,28 @@ def test_contexts_reveal_identifiers_without_a_strict_form(spark):
     assert texts[20][got[20][1][0]["start"] : got[20][1][0]["end"]] == "555 123-4567"
 
 
+def test_contexts_reveal_each_kind_of_identifier(spark):
+    # Invented identifiers after phrases that introduce strict ones; none belongs to anybody.
+    cards = [n for n in range(4111111111110000, 4111111111110200) if pii.passes_luhn(str(n))]
+    strict = {
+        "email": [f"write to user{i}@example.com now" for i in range(9)],
+        "ip": [f"the server address 10.0.0.{i} answers" for i in range(9)],
+        "card": [f"paid with card {n} today" for n in cards[:9]],
+        "phone": [f"call me at +1 (974) 555-34{i:02d} now" for i in range(9)],
+    }
+    loose = [
+        ("email", "write to ", "jane (at) example (dot) com"), ("email", "write to ", "jane at mail dot example dot com"),
+        ("ip", "the server address ", "10 dot 0 dot 0 dot 77"), ("ip", "the server address ", "10[.]0[.]0[.]78"),
+        ("card", "paid with card ", "4111 1111 1111 1112"), ("phone", "call me at ", "555 123-4567"),
+    ]
+    texts = [before + found + " too" for _, before, found in loose] + ["we saw jane (at) example (dot) com", "look at example.com"]
+    docs = spark.createDataFrame(list(enumerate(texts + sum(strict.values(), []))), "doc_id long, text string")
+    got = results(pii.find_personal_data(docs), "strict", "spans")
+    assert all(len(s) == 1 and s == found for i, (s, found) in got.items() if i >= len(texts))
+    spans = [[(s["kind"], texts[i][s["start"] : s["end"]]) for s in got[i][1]] for i in range(len(texts))]
+    assert spans == [[(kind, found)] for kind, _, found in loose] + [[], []]
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Invented text: "grumbolt" and "vexlings" stand for insults.
     rng = random.Random(1)

@@ -22,6 +22,17 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Numbers that may be identifiers without having a strict form.
 _NUMBER = re.compile(r"(?<![\w.+-])[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?!\w)")
+# Addresses whose signs are spelled out, in brackets or set apart by spaces. A plain "at"
+# needs a spelled-out dot: "look at example.com" is no address.
+_AT = r" ?[(\[{] ?(?i:at|@) ?[)\]}] ?| ?@ ?"
+_SPELLED_DOT = r" ?[(\[{] ?(?i:dot|\.) ?[)\]}] ?| (?i:dot) "
+_DOT = _SPELLED_DOT + r"| \. |\."
+_LOOSE_EMAIL = re.compile(
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++"
+    rf"(?:(?:{_AT})[A-Za-z0-9-]++(?:(?:{_DOT})[A-Za-z0-9-]++)++| (?i:at) [A-Za-z0-9-]++(?:(?:{_SPELLED_DOT})[A-Za-z0-9-]++)++)"
+)
+_LOOSE_IP = re.compile(rf"(?<![\w.+-])[0-9]{{1,3}}+(?:(?:{_SPELLED_DOT}| ?\. ?)[0-9]{{1,3}}+){{3}}(?!\w)")
+_SIGNS = [(re.compile(rf"{_AT}| (?i:at) "), "@"), (re.compile(_DOT + r"| ?\. ?"), ".")]
 _BEFORE = re.compile(r"[^\W\d_]+")
 
 _FOUND = "array<struct<kind:string,start:int,end:int,seed:boolean,value:string,pattern:string>>"
@@ -57,23 +68,40 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _plain(kind: str, written: str) -> str:
+    """An identifier without the ways of writing it."""
+    if kind in ("card", "phone"):
+        return re.sub(r"[ ().-]", "", written)
+    for sign, plain in _SIGNS:
+        written = sign.sub(plain, written)
+    return written
+
+
+def loose_spans(text: str) -> list[tuple[str, int, int]]:
+    """``kind, start, end`` of what may be an identifier without having a strict form."""
+    spans = [("email", *m.span()) for m in _LOOSE_EMAIL.finditer(text)]
+    spans += [("ip", *m.span()) for m in _LOOSE_IP.finditer(text) if all(int(n) <= 255 for n in re.findall("[0-9]+", m[0]))]
+    for m in _NUMBER.finditer(text):
+        spans.append(("card" if sum(c.isdigit() for c in m[0]) >= 12 else "phone", *m.span()))
+    return spans
+
+
 def _occurrences(text: str | None) -> list[dict]:
     """Strict spans as seeds, and looser candidates that overlap none of them. Each has its
     lexical pattern: the two words before it."""
     text = text or ""
     seeds = strict_spans(text)
     found = [(kind, start, end, True) for kind, start, end in seeds]
-    for m in _NUMBER.finditer(text):
-        if not any(start < m.end() and m.start() < end for _, start, end in seeds):
-            n = sum(c.isdigit() for c in m[0])
-            found.append(("card" if n >= 12 else "phone", *m.span(), False))
+    for kind, first, last in loose_spans(text):
+        if not any(start < last and first < end for _, start, end in seeds):
+            found.append((kind, first, last, False))
     return [
         {
             "kind": kind,
             "start": start,
             "end": end,
             "seed": seed,
-            "value": re.sub(r"[ ().-]", "", text[start:end]) if kind in ("card", "phone") else text[start:end],
+            "value": _plain(kind, text[start:end]),
             "pattern": " ".join(_BEFORE.findall(text[max(0, start - 60) : start].lower())[-2:]),
         }
         for kind, start, end, seed in found
@@ -118,10 +146,11 @@ def find_personal_data(
     ``strict`` are matches of the strict forms. They are the seeds of a bootstrap: the two
     words before an identifier are its pattern, and patterns that stand before at least
     ``min_seeds`` known identifiers and, in ``min_confidence`` of their uses, before no
-    other number are trusted. ``spans`` adds the numbers that follow a trusted pattern.
+    other candidate of their kind are trusted. ``spans`` adds the candidates that follow a
+    trusted pattern: numbers, and addresses that are spelled out or spaced.
 
     Patterns are learnt over all documents. Texts are read once and not shuffled; only
-    numbers and their contexts are. Null and empty texts have no spans, repeated rows are
+    candidates and their contexts are. Null and empty texts have no spans, repeated rows are
     searched each, and all other columns stay.
     """
     others = [c for c in docs.columns if c not in (text_col, "strict", "spans")]
