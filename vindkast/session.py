@@ -78,6 +78,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class SteppedTable:
+    """A table in the shared checkpoint folder that a job rewrites step by step. Each step
+    reads the one before, which is removed once the new one is written."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.step = spark, run_folder(spark, name), 0
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next step and read it back."""
+        self.step += 1
+        df.write.mode("error").parquet(os.path.join(self.folder, f"step-{self.step}"))
+        files = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        before = self.spark._jvm.org.apache.hadoop.fs.Path(files, f"step-{self.step - 1}")
+        files.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(before, True)
+        return self.spark.read.parquet(os.path.join(self.folder, f"step-{self.step}"))
+
+
 def spread_for_folders(df: DataFrame, folder_cols: list[str], ts_col: str = "ts") -> DataFrame:
     """Arrange ``df`` for a write partitioned by ``folder_cols``.
 
