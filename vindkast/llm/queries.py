@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vindkast.llm import exact_dedup, line_dedup, mixing, packing, pii, quality, simhash_dedup, substring_dedup, toxicity, warc
+from vindkast.llm import exact_dedup, filter_audit, line_dedup, mixing, packing, pii, quality, simhash_dedup
+from vindkast.llm import substring_dedup, toxicity, vector_codes, vector_search, warc
 from vindkast.llm.common import table
-from vindkast.session import run_folder
+from vindkast.session import materialize, run_folder
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +89,31 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, pii.KINDS), F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in each of their orders."""
+    return filter_audit.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight codes of four bits, with its error and that of its label."""
+    compressed = vector_codes.compress_vectors(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    codes = materialize(
+        compressed.codes.select(
+            "vec_id",
+            "label",
+            F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+            "error",
+        )
+    )
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(compressed.codebooks_sha256()).alias("codebooks_sha256")
+    )
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    index = vector_search.build_index(table(spark, data_dir, "embeddings"))
+    return vector_search.nearest_neighbours(index, index.entries.where("id % 100 = 0").select("id", "x"))
