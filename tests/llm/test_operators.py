@@ -119,7 +119,7 @@ def test_archive_gives_back_every_page(spark, tmp_path):
     fields = ("payload_bytes", "payload_digest", "record_type", "refers_to")
     assert {i: tuple(r[f] for f in fields) for i, r in got.items()} == brute.archive_records(rows)
     assert all(bytes(got[i]["payload"]).decode() == (h or "") for i, h in rows)
-    for r in warc.record_bytes(records).collect():
+    for r in warc.with_record(records).collect():
         head, _, body = bytes(r["record"]).partition(b"\r\n\r\n")
         assert f"Content-Length: {len(body) - 4}".encode() in head
 
@@ -173,6 +173,7 @@ def test_strict_personal_data():
     texts = [
         "a.b@c.d%x@e.f.g @h.i k@l m@@n.o", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4", "4111 1111 1111 1111, 4111-1111-1111-1112",
         "+1 (974) 555-3436. +12 +1((((((2", None, "", "9" * 3000, "a" * 3000 + "@", "é 4111111111111111",
+        "1.2.3." + "0" * 5000 + "4", "1.2.3." + "9" * 5000,
     ]
     assert [pii.strict_spans(t or "") for t in texts] == [brute.personal_data(t) for t in texts]
 

@@ -11,8 +11,8 @@ import corpus_pipeline
 from vindkast.llm import packing, queries
 
 # Extra columns have names that the operators use themselves.
-SCHEMA = "doc_id long, text string, source string, n_chars long, toxicity string, n_lines string, mix_slot string, row string"
-EXTRA = ["toxicity", "n_lines", "mix_slot", "row"]
+SCHEMA = "doc_id long, text string, source string, n_chars long, toxicity string, n_lines string, mix_slot string, row string, _ string"
+EXTRA = ["toxicity", "n_lines", "mix_slot", "row", "_"]
 SHARED = "a line that many documents share"
 
 
@@ -40,8 +40,8 @@ def made_up_documents():
 def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     texts, toxic = made_up_documents()
-    rows = [(i, t, None if i % 7 == 0 else f"s{i % 3}", len(t or ""), "a", "b", "c", "d") for i, t in texts.items()]
-    rows += [(None, "a row without an id", "s1", 19, "a", "b", "c", "d")] * 2
+    rows = [(i, t, None if i % 7 == 0 else f"s{i % 3}", len(t or ""), "a", "b", "c", "d", "e") for i, t in texts.items()]
+    rows += [(None, "a row without an id", "s1", 19, "a", "b", "c", "d", "e")] * 2
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int").write.parquet(f"{path}/labels.parquet")
     return path
@@ -55,7 +55,7 @@ def test_stages_keep_what_they_should(spark, folder):
         docs = corpus_pipeline.materialize(stage(spark, docs, folder))
         assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")] + ["mix_position"] * (name == "source mix")
         seen[name] = docs.collect()
-        assert {tuple(r[c] for c in EXTRA) for r in seen[name]} == {("a", "b", "c", "d")}
+        assert {tuple(r[c] for c in EXTRA) for r in seen[name]} == {("a", "b", "c", "d", "e")}
         assert sum(r["doc_id"] is None for r in seen[name]) == 2
 
     ids = {name: {r["doc_id"] for r in rows} for name, rows in seen.items()}

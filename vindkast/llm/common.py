@@ -25,27 +25,41 @@ def table(spark, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def rank_within(rows: DataFrame, key: str, order: list[str], name: str, salts: int = 256) -> DataFrame:
-    """``rows`` with a gapless 0-based number ``name`` inside each ``key``.
+def in_one(columns: list[str]) -> Column:
+    """The columns as one, where their names cannot meet others."""
+    return F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
 
-    A key may hold a third of all rows, so none is numbered in one task: rows are numbered
-    inside (key, salt) groups, and each group starts where the smaller salts of its key
-    end. ``rows`` is read twice and should be cheap to read; ``order`` decides the salt
-    and the order inside it, so numbers are repeatable where it is unique.
+
+def out_of(row: str, columns: list[str]) -> list[Column]:
+    """The columns that ``in_one`` has put into the column ``row``."""
+    return [F.col(row).getField(f"c{i}").alias(c) for i, c in enumerate(columns)]
+
+
+def rank_within(rows: DataFrame, keys: list[str], order: str, largest: int, name: str, group_rows: int = 500_000) -> DataFrame:
+    """``rows`` with a gapless 0-based number ``name`` inside each combination of ``keys``.
+
+    Rows should be narrow: they are sorted in groups of about ``group_rows``, whose number
+    follows from ``largest``, the rows of the commonest keys. A group starts where the smaller
+    ones of its keys end. ``order`` is a column that tells rows apart; ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts)))
-    before = Window.partitionBy(key).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(order), F.lit(1 + largest // group_rows)))
+    before = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        salted.groupBy(key, "_salt")
-        .count()
-        .select(
-            F.col(key).alias("_key"), F.col("_salt").alias("_s"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
-        )
+        salted.groupBy(*keys, "_salt").count().withColumn("_start", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
     )
-    inside = Window.partitionBy(key, "_salt").orderBy(*order)
+    inside = Window.partitionBy(*keys, "_salt").orderBy(F.xxhash64(order), order)
     numbered = salted.withColumn("_n", F.row_number().over(inside) - 1)
-    return (
-        numbered.join(starts, (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_s")))
-        .withColumn(name, F.col("_start") + F.col("_n"))
-        .drop("_salt", "_key", "_s", "_start", "_n")
+    return numbered.join(starts, [*keys, "_salt"]).withColumn(name, F.col("_start") + F.col("_n")).drop("_salt", "_start", "_n")
+
+
+def running_total(sizes: DataFrame, order: str, size: str, name: str, at_once: int = 10_000) -> DataFrame:
+    """``sizes`` with the sum ``name`` of ``size`` over all rows before, by the whole number
+    ``order``. Sums are taken within ranges of ``at_once`` numbers and then over the ranges."""
+    ranged = sizes.withColumn("_range", F.floor(F.col(order) / at_once))
+    first_rows = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("_range").agg(F.sum(size).alias("_sum"))
+    starts = ranges.select("_range", F.coalesce(F.sum("_sum").over(first_rows(Window.orderBy("_range"))), F.lit(0)).alias("_start"))
+    inside = F.coalesce(F.sum(size).over(first_rows(Window.partitionBy("_range").orderBy(order))), F.lit(0))
+    return ranged.withColumn("_inside", inside).join(starts, "_range").withColumn(name, F.col("_start") + F.col("_inside")).drop(
+        "_range", "_start", "_inside"
     )

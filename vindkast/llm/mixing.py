@@ -7,7 +7,8 @@ import heapq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vindkast.llm.common import rank_within
+from vindkast.llm.common import in_one, out_of, rank_within
+from vindkast.session import materialize
 
 
 def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
@@ -79,7 +80,11 @@ def mix_sources(
     # A null source must not meet the source that has an empty name.
     key = F.when(F.col(source_col).isNull(), "null").otherwise(F.concat(F.lit("="), F.col(source_col).cast("string")))
     others = [c for c in docs.columns if c not in ("mix_position", "mix_slot", "mix_weight")]
-    rows = docs.select(F.struct(*others).alias("row"), F.col(id_col).alias("id"), key.alias("source_key"))
+    rows = materialize(
+        docs.select(
+            in_one(others).alias("row"), F.col(id_col).alias("id"), key.alias("source_key"), F.monotonically_increasing_id().alias("number")
+        )
+    )
     sizes = {r["source_key"]: r["count"] for r in rows.groupBy("source_key").count().collect()}
     if weights is None:
         target = {s: n**damping for s, n in sizes.items()}
@@ -95,17 +100,19 @@ def mix_sources(
     schedule = docs.sparkSession.createDataFrame(
         [(s, len(x), x) for s, x in slots.items()], "schedule_key string, share long, slots array<long>"
     )
-    ranked = rank_within(rows, "source_key", ["id"], "nth")
+    # Only numbers and sources are sorted. Equal ids are told apart by the row's number.
+    narrow = rows.select("number", "source_key", F.struct(F.xxhash64("id").alias("h"), "id", "number").alias("turn_order"))
+    ranked = rank_within(narrow, ["source_key"], "turn_order", max(sizes.values(), default=0), "nth")
     turn = F.floor(F.col("nth") / block)
     slot = F.floor(turn / F.col("share")) * n + F.get(F.col("slots"), (turn % F.col("share")).cast("int"))
-    # The schedule has one entry per slot of a period, whatever the number of rows.
-    return (
-        ranked.join(F.broadcast(schedule), F.col("source_key") == F.col("schedule_key"))
+    placed = (
+        ranked.join(schedule, F.col("source_key") == F.col("schedule_key"))
         .withColumn("slot", slot)
         .select(
-            *[F.col("row").getField(c).alias(c) for c in others],
+            "number",
             (F.col("slot") * block + F.col("nth") % block).alias("mix_position"),
             F.col("slot").alias("mix_slot"),
             (F.col("share") / n).alias("mix_weight"),
         )
     )
+    return rows.join(placed, "number").select(*out_of("row", others), "mix_position", "mix_slot", "mix_weight")

@@ -12,11 +12,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vindkast.llm.common import rank_within
+from vindkast.llm.common import rank_within, running_total
 from vindkast.session import materialize
 
 # How byte-level BPE vocabularies split text before merging. A run of white space leaves
@@ -24,7 +25,7 @@ from vindkast.session import materialize
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _LONG_GAP = re.compile(r"\s\s\S")
 END_OF_DOCUMENT = 0
-PIECES_AT_ONCE = 2000
+TOKENS_AT_ONCE = 2_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -68,41 +69,47 @@ def token_pieces(
 ) -> DataFrame:
     """Documents as token ids, cut into pieces of at most ``max_tokens``.
 
-    ``<id_col>, place, start, length, doc_tokens, ids``. ``place`` is the whole number in
+    ``id, place, start, length, doc_tokens, ids``. ``place`` is the whole number in
     ``place_col``, 0 if there is none.
     A document's ids end with id 0, so a null or empty text is that one id. Each document
     gives full pieces and one shorter rest. ``vocabulary`` must be readable on every
     executor.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces_of(documents: list[tuple[int, np.ndarray]], batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Pieces of documents, each given by its row in ``batch`` and its ids."""
+        rows, sizes = np.array([row for row, _ in documents], np.int64), np.array([len(ids) for _, ids in documents], np.int64)
+        n_pieces = -(-sizes // max_tokens)
+        start = (np.arange(n_pieces.sum()) - np.repeat(n_pieces.cumsum() - n_pieces, n_pieces)) * max_tokens
+        length = np.minimum(np.repeat(sizes, n_pieces) - start, max_tokens)
+        ids = pa.ListArray.from_arrays(np.append(0, length.cumsum()).astype(np.int32), np.concatenate([ids for _, ids in documents]))
+        of = pa.array(np.repeat(rows, n_pieces))
+        columns = [batch.column("id").take(of), batch.column("place").take(of), start, length, np.repeat(sizes, n_pieces), ids]
+        return pa.record_batch(columns, names=["id", "place", "start", "length", "doc_tokens", "ids"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(vocabulary)
         for batch in batches:
-            out = []
-            for doc, text, place in zip(batch["id"], batch["text"], batch["place"]):
-                tokens = np.array([*encode(text), END_OF_DOCUMENT], np.int32)
-                for start in range(0, len(tokens), max_tokens):
-                    piece = tokens[start : start + max_tokens]
-                    out.append((doc, place, start, len(piece), len(tokens), piece))
-                if len(out) >= PIECES_AT_ONCE:
-                    yield pd.DataFrame(out, columns=columns)
-                    out = []
-            yield pd.DataFrame(out, columns=columns)
-
-    kind = dict(docs.dtypes)[id_col]
-    columns = ["id", "place", "start", "length", "doc_tokens", "ids"]
-    schema = f"id {kind}, place long, start long, length long, doc_tokens long, ids array<int>"
-    # Ids that are missing stay apart from the others: pandas would turn long ids into doubles.
+            documents, n = [], 0
+            for row, text in enumerate(batch.column("text")):
+                ids = np.array([*encode(text.as_py()), END_OF_DOCUMENT], np.int32)
+                documents.append((row, ids))
+                n += len(ids)
+                if n >= TOKENS_AT_ONCE:
+                    yield pieces_of(documents, batch)
+                    documents, n = [], 0
+            if documents:
+                yield pieces_of(documents, batch)
+
     place = F.coalesce(F.col(place_col).cast("long"), F.lit(0)) if place_col else F.lit(0).cast("long")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), place.alias("place"))
-    pieces = rows.where("id is not null").mapInPandas(cut, schema)
-    without = rows.where("id is null").select(F.lit("").alias("id"), "text", "place").mapInPandas(cut, schema.replace(f"id {kind}", "id string", 1))
-    return pieces.unionByName(without.withColumn("id", F.lit(None).cast(kind))).withColumnRenamed("id", id_col)
+    kind = dict(rows.dtypes)["id"]
+    return rows.mapInArrow(cut, f"id {kind}, place long, start long, length long, doc_tokens long, ids array<int>")
 
 
-def _checksums(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for pieces in batches:
-        yield pd.Series([zlib.crc32(np.asarray(ids, "<u4").tobytes()) for ids in pieces], dtype="int64")
+def _checksums(pieces: pa.Array) -> pa.Array:
+    values, ends = pieces.values.to_numpy().astype("<u4", copy=False), pieces.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
 
 
 def plan_sequences(histogram: dict[int, int], max_tokens: int) -> list[tuple[int, int, int, int, int]]:
@@ -132,64 +139,56 @@ def plan_sequences(histogram: dict[int, int], max_tokens: int) -> list[tuple[int
     return placed
 
 
-def even_stretches(pieces: DataFrame, least: int = 512, most: int = 128) -> list[int]:
-    """The first ``place`` of each of up to ``most`` stretches with about equally many
-    pieces, ``least`` or more. Only counts of at most 4096 ranges reach the driver."""
-    width = (pieces.agg(F.max("place")).first()[0] or 0) // 4096 + 1
-    counts = sorted(pieces.groupBy(F.floor(F.col("place") / width).alias("range")).count().collect())
-    total = sum(n for _, n in counts)
-    stretches = min(most, max(1, total // least))
-    firsts, seen = [0], 0
-    for at, n in counts:
-        if seen * stretches >= len(firsts) * total > 0:
-            firsts.append(at * width)
-        seen += n
-    return firsts
-
-
-def pack_pieces(pieces: DataFrame, order: list[str], max_tokens: int = 1024, in_place: bool = False) -> DataFrame:
-    """``pieces`` with their ``sequence_id`` and gapless ``offset`` in sequences of at most
-    ``max_tokens``.
-
-    Sequences are numbered from the longest piece on. With ``in_place`` they follow the
-    ``place`` of their pieces instead: each of up to 128 stretches of places is packed by
-    itself, and its sequences are numbered evenly across the lengths, so that the first
-    sequences hold what comes first.
-
-    Only the histogram of lengths (``max_tokens`` numbers a stretch) reaches the driver.
-    Each piece finds its sequence by its rank among the pieces of its length; ``order``
-    names columns that tell pieces apart. ``pieces`` is read several times and should be a
-    written table.
+def _plan_stretch(histogram: pd.DataFrame, max_tokens: int, in_place: bool) -> pd.DataFrame:
+    """The placements of one stretch. Steps of the golden section visit every sequence once
+    and spread neighbours, which are of like lengths, evenly."""
+    placed = plan_sequences(dict(zip(histogram["length"], histogram["count"])), max_tokens)
+    n_sequences = max(first + n for _, _, n, first, _ in placed)
+    step = max(1, round(0.618 * n_sequences)) if in_place else 1
+    while math.gcd(step, n_sequences) > 1:
+        step += 1
+    plan = pd.DataFrame(placed, columns=["length", "first_rank", "n", "first_sequence", "offset"])
+    return plan.assign(stretch=histogram["stretch"].iloc[0], step=step, n_sequences=n_sequences)
+
+
+def pack_pieces(pieces: DataFrame, max_tokens: int = 1024, stretch_pieces: int | None = None) -> DataFrame:
+    """``number, sequence_id, offset`` for each of ``pieces`` (``number, place, length``), in
+    sequences of at most ``max_tokens``.
+
+    Sequences are numbered from the longest piece on. With ``stretch_pieces`` they follow the
+    ``place`` of their pieces instead: places are cut into stretches of equal width, which
+    hold that many pieces on average. Each is packed by itself, and its sequences are
+    numbered evenly across the lengths.
+
+    A stretch is planned from its histogram of lengths (``max_tokens`` numbers), and each
+    piece finds its sequence by its rank among the pieces of its length. ``pieces`` is read
+    several times and should be a written table.
     """
-    firsts = even_stretches(pieces) if in_place else [0]
-    stretch = F.size(F.filter(F.array(*map(F.lit, firsts)), lambda x: x <= F.col("place"))) - 1 if in_place else F.lit(0)
-    # One number for stretch and length.
-    binned = pieces.withColumn("bin", stretch.cast("long") * (max_tokens + 1) + F.col("length"))
-    histograms: dict[int, dict[int, int]] = {}
-    for r in binned.groupBy("bin").count().collect():
-        histograms.setdefault(r["bin"] // (max_tokens + 1), {})[r["bin"] % (max_tokens + 1)] = r["count"]
-    plan, before = [], 0
-    for k, histogram in sorted(histograms.items()):
-        placed = plan_sequences(histogram, max_tokens)
-        n_sequences = max(first + n for _, _, n, first, _ in placed)
-        # Steps of the golden section visit every sequence once and spread neighbours evenly.
-        step = max(1, round(0.618 * n_sequences)) if in_place else 1
-        while math.gcd(step, n_sequences) > 1:
-            step += 1
-        plan += [(k * (max_tokens + 1) + length, *rest, before, step, n_sequences) for length, *rest in placed]
-        before += n_sequences
-    plan = pieces.sparkSession.createDataFrame(
-        plan, "for_bin long, first_rank long, n long, first_sequence long, offset long, before long, step long, n_sequences long"
+    stretch = F.lit(0).cast("long")
+    if stretch_pieces:
+        n, last = pieces.agg(F.count("*"), F.max("place")).first()
+        stretch = F.floor(F.col("place") / max(1, ((last or 0) + 1) * stretch_pieces // max(n, 1)))
+    binned = pieces.select("number", "length", stretch.alias("stretch"))
+    histogram = materialize(binned.groupBy("stretch", "length").count())
+    plan = materialize(
+        histogram.groupBy("stretch").applyInPandas(
+            lambda group: _plan_stretch(group, max_tokens, stretch_pieces is not None),
+            "stretch long, length long, first_rank long, n long, first_sequence long, offset long, step long, n_sequences long",
+        )
+    )
+    sizes = plan.select("stretch", "n_sequences").distinct()
+    starts = running_total(sizes, "stretch", "n_sequences", "before").select("stretch", "before")
+    largest = histogram.agg(F.max("count")).first()[0] or 0
+    ranked = rank_within(binned, ["stretch", "length"], "number", largest, "nth").alias("piece")
+    found = ranked.join(
+        plan.join(starts, "stretch").alias("plan"),
+        F.expr(
+            "piece.stretch = plan.stretch and piece.length = plan.length and nth >= first_rank and nth < first_rank + n"
+        ),
+    )
+    return found.select(
+        "number", F.expr("before + (first_sequence + nth - first_rank) * step % n_sequences").alias("sequence_id"), "offset"
     )
-    ranked = rank_within(binned, "bin", order, "nth", salts=max(1, 256 // len(firsts)))
-    nth_sequence = F.col("first_sequence") + F.col("nth") - F.col("first_rank")
-    # The plan is bounded by the number of lengths and of fill levels, whatever the number of pieces.
-    return ranked.join(
-        F.broadcast(plan),
-        (F.col("bin") == F.col("for_bin"))
-        & (F.col("nth") >= F.col("first_rank"))
-        & (F.col("nth") < F.col("first_rank") + F.col("n")),
-    ).select(*pieces.columns, (F.col("before") + nth_sequence * F.col("step") % F.col("n_sequences")).alias("sequence_id"), "offset")
 
 
 def pack_documents(
@@ -199,6 +198,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     place_col: str | None = None,
+    stretch_pieces: int = 1024,
 ) -> DataFrame:
     """Tokenize ``docs`` and pack them: one row per piece, ``<id_col>, start, length,
     ids_crc32, doc_tokens, sequence_id, offset, ids``.
@@ -208,12 +208,18 @@ def pack_documents(
     excepted. The checksum is over the packed ids as little-endian unsigned 32-bit integers.
 
     With ``place_col``, a whole number from 0 on, sequences come in the order of their
-    documents' places, to within a 128th of the pieces or some hundred pieces.
+    documents' places, to within a stretch of about ``stretch_pieces`` pieces.
 
     Every id of every document lies in exactly one piece. Repeated rows are packed each.
     An empty table gives no pieces. Other columns of ``docs`` are ignored.
+
+    Pieces are numbered when they are written. Only their numbers, places and lengths are
+    sorted and ranked; the ids meet their sequence by the number.
     """
-    pieces = materialize(token_pieces(docs, vocabulary, max_tokens, id_col, text_col, place_col))
-    packed = pack_pieces(pieces, [id_col, "start"], max_tokens, in_place=place_col is not None)
-    checksum = F.pandas_udf(_checksums, "long")("ids").alias("ids_crc32")
-    return packed.select(id_col, "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    tokens = token_pieces(docs, vocabulary, max_tokens, id_col, text_col, place_col)
+    pieces = materialize(tokens.withColumn("number", F.monotonically_increasing_id()))
+    packed = pack_pieces(pieces, max_tokens, stretch_pieces if place_col else None)
+    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
+    return pieces.join(materialize(packed), "number").select(
+        F.col("id").alias(id_col), "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vindkast.llm.common import in_one, out_of
 from vindkast.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -33,7 +35,7 @@ _LOOSE_EMAIL = re.compile(
 )
 _LOOSE_IP = re.compile(rf"(?<![\w.+-])[0-9]{{1,3}}+(?:(?:{_SPELLED_DOT}| ?\. ?)[0-9]{{1,3}}+){{3}}(?!\w)")
 _SIGNS = [(re.compile(rf"{_AT}| (?i:at) "), "@"), (re.compile(_DOT + r"| ?\. ?"), ".")]
-_BEFORE = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]+")
 
 _FOUND = "array<struct<kind:string,start:int,end:int,seed:boolean,value:string,pattern:string>>"
 
@@ -56,7 +58,7 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
             last = m.end()
             spans.append(("email", start, last))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0]) if m.end() - m.start() < 64 else ""
@@ -95,6 +97,13 @@ def _occurrences(text: str | None) -> list[dict]:
     for kind, first, last in loose_spans(text):
         if not any(start < last and first < end for _, start, end in seeds):
             found.append((kind, first, last, False))
+    words = [m.span() for m in _WORD.finditer(text)] if found else []
+    starts = [first for first, _ in words]
+
+    def before(start: int) -> str:
+        n = bisect_left(starts, start)
+        return " ".join(text[first : min(last, start)].lower() for first, last in words[max(0, n - 2) : n])
+
     return [
         {
             "kind": kind,
@@ -102,7 +111,7 @@ def _occurrences(text: str | None) -> list[dict]:
             "end": end,
             "seed": seed,
             "value": _plain(kind, text[start:end]),
-            "pattern": " ".join(_BEFORE.findall(text[max(0, start - 60) : start].lower())[-2:]),
+            "pattern": before(start),
         }
         for kind, start, end, seed in found
     ]
@@ -156,7 +165,7 @@ def find_personal_data(
     others = [c for c in docs.columns if c not in (text_col, "strict", "spans")]
     found = materialize(
         docs.select(
-            F.struct(*others, F.lit(0).alias("_")).alias("row"), F.monotonically_increasing_id().alias("nth"), F.pandas_udf(_find_all, _FOUND)(F.col(text_col)).alias("found")
+            in_one(others).alias("row"), F.monotonically_increasing_id().alias("nth"), F.pandas_udf(_find_all, _FOUND)(F.col(text_col)).alias("found")
         )
     )
     each = found.select("nth", F.inline("found")).where("pattern <> ''")
@@ -183,7 +192,7 @@ def find_personal_data(
         .select("nth", "row", "strict")
         .join(more, "nth", "left")
         .select(
-            *[F.col("row").getField(c).alias(c) for c in others],
+            *out_of("row", others),
             "strict",
             F.when(F.col("more").isNull(), F.col("strict")).otherwise(F.sort_array(F.concat("strict", "more"))).alias("spans"),
         )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from time import perf_counter
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vindkast.llm.common import NOT_SPACE
-from vindkast.session import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -77,18 +76,23 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def order_rules(docs: DataFrame, rules: dict[str, str], text_col: str = "text", sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejections per second, measured on a sample of about ``sample_rows``
-    rows from all of ``docs``. The order changes how fast rows are judged, not how.
-
-    The sample is drawn from the documents themselves, so only its texts are counted."""
+    """Rule names by rejections per cost on a sample of about ``sample_rows`` rows from all of
+    ``docs``. The order changes how fast rows are judged, not how.
+
+    A rule costs the characters it reads: the length of the text each time it names the text,
+    and one for each count. Unlike clock time this is the same in every run, and the order
+    with it. Ties go to the rule given first."""
+    if not rules:
+        return []
     share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = materialize(text_counts(docs.select(text_col).sample(share, seed=7), text_col).drop("row"))
-    sample.where("n_words < 0").count()  # the first job on a table is slower than its rule
-    gain = {}
-    for name, rule in rules.items():
-        began = perf_counter()
-        rejected = sample.where(rule).count()
-        gain[name] = rejected / (perf_counter() - began)
+    sample = text_counts(docs.select(text_col).sample(share, seed=7), text_col)
+    rejected = [F.count_if(F.expr(rule)).alias(f"r{i}") for i, rule in enumerate(rules.values())]
+    length, *counts = sample.agg(F.coalesce(F.avg(F.char_length("text")), F.lit(1.0)), *rejected).first()
+
+    def cost(rule: str) -> float:
+        return len(re.findall(r"\btext\b", rule)) * length + len(re.findall(r"\b(?:n_|word_)\w+", rule))
+
+    gain = {name: n / max(1.0, cost(rule)) for (name, rule), n in zip(rules.items(), counts)}
     return sorted(gain, key=lambda name: -gain[name])
 
 

@@ -62,10 +62,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the web pages to an archive that stores each payload once, and read it back."""
+    """Write the web pages to an archive that stores each payload once, and rebuild every
+    record from it; ``record_crc32`` is the checksum of its bytes."""
     path = run_folder(spark, "archive")
     warc.write_archive(table(spark, data_dir, "pages"), path)
-    return warc.read_archive(spark, path).drop("header", "payload")
+    records = warc.with_record(warc.read_archive(spark, path))
+    return records.withColumn("record_crc32", F.crc32("record")).drop("header", "payload", "record")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

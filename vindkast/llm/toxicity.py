@@ -62,9 +62,10 @@ def features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     ]
 
 
-def learn_lexicon(labelled: DataFrame, min_share: float = 0.01, min_odds: float = 8.0, size: int = 2000) -> frozenset[str]:
+def learn_lexicon(labelled: DataFrame, min_share: float = 0.01, min_odds: float = 8.0) -> frozenset[str]:
     """Word beginnings that mark toxic documents: found in at least ``min_share`` of them and
-    ``min_odds`` times as often as in the others. At most ``size``, the commonest first."""
+    ``min_odds`` times as often as in the others. As each is in that share of the toxic
+    documents, they are at most 1 / ``min_share`` times as many as such a document has."""
     totals = labelled.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = totals[0] or 0, totals[1] - (totals[0] or 0)
     beginnings = F.transform(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.substring(w, 1, STEM))
@@ -76,7 +77,7 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.01, min_odds: float
         .where(F.col("t") >= max(2.0, min_share * toxic))
         .where((F.col("t") + 0.5) / (toxic + 1) >= min_odds * (F.col("n") - F.col("t") + 0.5) / (clean + 1))
     )
-    return frozenset(r["stem"] for r in found.orderBy(F.desc("t"), "stem").limit(size).collect())
+    return frozenset(r["stem"] for r in found.collect())
 
 
 class ToxicityModel:
@@ -96,7 +97,9 @@ class ToxicityModel:
         return docs.withColumn("toxicity_features", array_to_vector(measured(F.col(text_col))))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """``docs`` with ``toxicity``, from 0 to 1; all other columns stay."""
+        """``docs`` with ``toxicity``, from 0 to 1; all other columns stay. Null and empty texts
+        score as texts without words, and repeated rows are scored each. An older column of
+        that name is replaced."""
         if self.trees is None:
             return docs.withColumn("toxicity", F.lit(self.base_rate))
         packed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))

@@ -80,16 +80,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: ``page_id, header, payload, payload_bytes, payload_digest,
     record_type, refers_to``.
 
-    ``payload`` is the full page, for revisits too; digest (SHA-1) and size are those of
-    the stored bytes. Type and reference are read from the header. ``record`` bytes, as
-    they stand in a WARC file, come from ``record_bytes``.
+    ``payload`` is the full page, for revisits too; digest (SHA-1) and size are taken from it
+    once it has met its header. Type and reference are read from the header.
     """
-    payloads = spark.read.parquet(f"{path}/payloads").select(
-        "sha256",
-        "payload",
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"),
-    )
+    payloads = spark.read.parquet(f"{path}/payloads").select("sha256", "payload")
     records = spark.read.parquet(f"{path}/records")
     text = F.decode("header", "UTF-8")
     refers_to = F.regexp_extract(text, r"\r\nWARC-Refers-To: <urn:page:([^>]*)>", 1)
@@ -97,14 +91,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         "page_id",
         "header",
         "payload",
-        "payload_bytes",
-        "payload_digest",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
         F.regexp_extract(text, r"\r\nWARC-Type: (\w+)", 1).alias("record_type"),
         F.when(refers_to != "", refers_to).cast(records.schema["page_id"].dataType).alias("refers_to"),
     )
 
 
-def record_bytes(records: DataFrame) -> DataFrame:
-    """``page_id, record``: each record of ``read_archive`` as it stands in a WARC file."""
+def with_record(records: DataFrame) -> DataFrame:
+    """``records`` of ``read_archive`` with ``record``, the bytes of each as they stand in a
+    WARC file: a revisit has no body."""
     body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return records.select("page_id", F.concat("header", body, F.lit(b"\r\n\r\n")).alias("record"))
+    return records.withColumn("record", F.concat("header", body, F.lit(b"\r\n\r\n")))
