@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vindkast.llm import line_dedup, mixing, packing, simhash_dedup, toxicity
-from vindkast.llm.common import table
+from vindkast.llm.common import in_one, out_of, table
 from vindkast.session import materialize
 
 WORKED_ON = ("doc_id", "text", "source")
@@ -22,12 +22,12 @@ WORKED_ON = ("doc_id", "text", "source")
 def _set_aside(docs: DataFrame) -> DataFrame:
     """``docs`` with the columns that no stage works on in one column, where their names
     cannot meet those that an operator adds."""
-    rest = [c for c in docs.columns if c not in WORKED_ON]
-    return docs.select(*WORKED_ON, F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+    return docs.select(*WORKED_ON, in_one([c for c in docs.columns if c not in WORKED_ON]).alias("rest"))
 
 
 def _put_back(docs: DataFrame, columns: list[str], *added: str) -> DataFrame:
-    return docs.select(*[c if c in WORKED_ON else F.col("rest").getField(c).alias(c) for c in columns], *added)
+    rest = out_of("rest", [c for c in columns if c not in WORKED_ON])
+    return docs.select(*WORKED_ON, *rest, *added).select(*columns, *added)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with ``mix_position``, their place in an order that mixes the sources
     at target weights. An older column of that name is replaced."""
-    mixed = mixing.mix_sources(_set_aside(docs)).repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-    return _put_back(mixed, [c for c in docs.columns if c != "mix_position"], "mix_position")
+    older = docs.drop("mix_position")
+    mixed = mixing.mix_sources(_set_aside(older)).repartitionByRange("mix_position").sortWithinPartitions("mix_position")
+    return _put_back(mixed, older.columns, "mix_position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
