@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from vindkast import jobs
 from vindkast.operators.stats import weibull_fit
 from vindkast.plans import analysis
 from vindkast.streaming.mast_log import _flush_open_buckets, read_stream_output
@@ -42,3 +43,19 @@ def test_flushing_again_doubles_no_bucket(spark, tmp_path):
         assert sorted(r["temp_c"] for r in read_stream_output(spark, out).collect()) == [1.0, 2.0, 3.0]
     spark.createDataFrame([("s", 2.0, t[1], 2.5)], schema).write.mode("append").parquet(out)
     assert sorted(r["temp_c"] for r in read_stream_output(spark, out).collect()) == [1.0, 2.5, 3.0]
+
+
+def test_calibration_beside_uncalibrated_stability(spark, small_dir):
+    both = jobs.calibrated_stability(spark, small_dir)
+    assert both.columns == ["site", "ts", "ri_speed", "ri_vector", "cal_ri_speed", "cal_ri_vector", "class_changed"]
+    rows = both.collect()
+    plain = {(r["site"], r["ts"]): (r["ri_speed"], r["ri_vector"]) for r in jobs.richardson_series(spark, small_dir).collect()}
+    assert rows and {(r["site"], r["ts"]): (r["ri_speed"], r["ri_vector"]) for r in rows} == plain
+    sensors = jobs.Workspace(spark, small_dir).sensors.where("kind = 'temp' and height_m in (10, 30)").collect()
+    calibrated = {r["site"] for r in sensors if r["cal_slope"] or r["cal_offset"]}
+    classes = lambda ri: (ri >= 0) + (ri >= 0.25)
+    for r in rows:
+        assert (r["ri_vector"] is None) == (r["cal_ri_vector"] is None) == (r["class_changed"] is None)
+        assert r["site"] in calibrated or r["ri_vector"] == r["cal_ri_vector"]
+        assert r["ri_vector"] is None or r["class_changed"] == (classes(r["ri_vector"]) != classes(r["cal_ri_vector"]))
+    assert any(r["ri_vector"] != r["cal_ri_vector"] for r in rows)

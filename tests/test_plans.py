@@ -71,3 +71,33 @@ def test_jobs_using_both_record_kinds_parse_the_log_once(spark, small_dir, name)
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
     assert not [s for s in schemas if "line:string" in s and "site:string" in s]
     assert [s for s in schemas if "kind:string" in s and "sensor_id:string" in s]
+
+
+def test_deliveries_read_the_folders_of_their_days_only(spark, tmp_path):
+    from datetime import date
+
+    from vindkast.sources.saved import DayTables
+
+    days = [date(2024, 3, d) for d in range(1, 6)]
+    tables = DayTables(spark, str(tmp_path), {"values": "v int"})
+    for n, some in enumerate([days, days[1:2], days[1:3]]):
+        version = tables.start()
+        tables.write(version, "values", spark.createDataFrame([(n, day) for day in some], "v int, day date"))
+        tables.finish(version, some)
+    touched = tables.read("values", days[:2])
+    assert sorted(map(tuple, touched.collect())) == [(0, days[0]), (2, days[1])]
+    text = plan_text(touched)
+    assert re.search(r"PartitionFilters: \[.*concat_ws\(/", text), text
+    assert len(touched.select("_metadata.file_path").distinct().collect()) == 2
+    assert sorted(r["v"] for r in tables.read("values").collect()) == [0, 0, 0, 2, 2]
+
+
+@pytest.mark.parametrize("name", ["grid_surface_wind", "grid_level_temperature", "grid_fields_at_heights", "domain_rose_10m"])
+def test_whole_grid_jobs_do_not_shuffle_a_row_per_cell_and_time(spark, small_dir, name):
+    from vindkast.operators.spatial import repeated_times
+    from vindkast.sources.tables import read_table
+
+    text = plan_text(repeated_times(read_table(spark, small_dir, "model_grid")))
+    assert "partial_bit_or" in text
+    exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(getattr(jobs, name)(spark, small_dir)))
+    assert not [keys for keys in exchanges if re.search(r"\bts#", keys) and re.search(r"\bj#", keys)]

@@ -195,7 +195,7 @@ def test_sparse_step_dedup_matches_full_grouping(spark):
     ]
     df = spark.createDataFrame(rows, "ts int, j int, i int, prof array<double>, t double")
     keys = ["ts", "j", "i"]
-    got = single_steps(df, keys, ["prof", "t"], ["prof", "t"])
+    got = single_steps(df, ["prof", "t"], ["prof", "t"])
     want = one_copy_per_step(df, keys, ["prof", "t"])
     assert got.columns == df.columns
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
@@ -203,5 +203,5 @@ def test_sparse_step_dedup_matches_full_grouping(spark):
     kept = {(r["ts"], r["i"]): (r["prof"], r["t"]) for r in got.collect()}
     assert kept[2, 1] == ([3.1, 4.0], 6.0)
     # A narrower result comes from the same copy.
-    few = single_steps(df, keys, ["prof", "t"], ["t"])
+    few = single_steps(df, ["prof", "t"], ["t"])
     assert {(r["ts"], r["i"]): r["t"] for r in few.collect()} == {k: v[1] for k, v in kept.items()}

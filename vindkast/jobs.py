@@ -203,9 +203,9 @@ class Workspace:
             saved.append(self.spark.read.parquet(folder))
         return daily.DailyVerification(self.spark, path, self.sites, self.sensors, *saved, start=start, end=end)
 
-    def richardson_profile(self, unsigned: bool = False, start=None, end=None) -> DataFrame:
+    def richardson_profile(self, unsigned: bool = False, start=None, end=None, calibrated: bool = False) -> DataFrame:
         return stability.stability_profile(
-            self.mast_temps, self.mast_winds, self.sensors, start=start, end=end, unsigned=unsigned
+            self.mast_temps, self.mast_winds, self.sensors, start=start, end=end, unsigned=unsigned, calibrated=calibrated
         )
 
 
@@ -660,6 +660,16 @@ def richardson_series_unsigned(spark: SparkSession, data_dir: str, start=None, e
     return stability.richardson_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile(True, start, end))
 
 
+def calibrated_stability(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Richardson numbers with and without calibrated temperatures, to show which stability
+    results hinge on calibration."""
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
+    plain, calibrated = (
+        stability.richardson_series(ws.richardson_profile(start=start, end=end, calibrated=c)) for c in (False, True)
+    )
+    return stability.calibrated_stability(plain, calibrated)
+
+
 def theta_wind_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Hourly potential temperature at 10 m and 30 m and the 10 m wind components."""
     return stability.theta_wind_series(Workspace(spark, data_dir).parse_mast_log_once().richardson_profile(start=start, end=end))

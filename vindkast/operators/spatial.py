@@ -107,22 +107,34 @@ def one_copy_per_step(df: DataFrame, keys: list[str], fields: list[str]) -> Data
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_c.{c}").alias(c) for c in fields])
 
 
-def single_steps(grid: DataFrame, keys: list[str], fields: list[str], columns: list[str]) -> DataFrame:
-    """``keys`` and ``columns`` of a whole grid, one copy per key; ``ts`` is one of the keys.
+def repeated_times(grid: DataFrame) -> DataFrame:
+    """The ``ts`` at which a cell ``j, i`` has more than one row.
 
-    Restarts repeat whole time steps, so a shuffle of the keys alone finds the times that hold
-    a repeated key. These times, one per repeated step of the run, become a filter on the
-    scan: their rows are compared on all ``fields`` and the kept copies written, while the
-    rows of all other times go straight from the scan to the result, reading only ``columns``.
+    Cells are counted in squares of 8 by 8. A square's cells are the bits of one number, so
+    rows and distinct cells are compared after a shuffle of one row per square and time at most.
     """
-    counts = grid.groupBy(*keys).count().where(F.col("count") > 1)
-    times = [r["ts"] for r in counts.select("ts").distinct().collect()]
+    bit = F.expr("shiftleft(1L, cast((j & 7) * 8 + (i & 7) as int))")
+    squares = grid.groupBy("ts", F.expr("shiftright(j, 3)").alias("square_j"), F.expr("shiftright(i, 3)").alias("square_i")).agg(
+        F.count("*").alias("n_rows"), F.bit_count(F.bit_or(bit)).alias("n_cells")
+    )
+    return squares.where("n_rows > n_cells and ts is not null").select("ts").distinct()
+
+
+def single_steps(grid: DataFrame, fields: list[str], columns: list[str]) -> DataFrame:
+    """``ts, j, i`` and ``columns`` of a whole grid, one copy per time and cell.
+
+    Restarts repeat whole time steps. Only the rows of times that hold a repeated cell are
+    shuffled and compared, on all ``fields``; the rows of all other times go straight from the
+    scan to the result, reading only ``columns``. The repeated times are a written table of
+    known size, which Spark broadcasts to the scan as long as it is small.
+    """
+    keys = ["ts", "j", "i"]
+    times = materialize(repeated_times(grid))
     wanted = grid.select(*keys, *columns)
-    if not times:
+    if times.isEmpty():
         return wanted
-    repeated = F.coalesce(F.col("ts").isin(times), F.lit(False))
-    several = one_copy_per_step(grid.where(repeated), keys, fields).select(*wanted.columns)
-    return wanted.where(~repeated).unionByName(materialize(several))
+    several = one_copy_per_step(grid.join(times, "ts", "left_semi"), keys, fields).select(*wanted.columns)
+    return wanted.join(times, "ts", "left_anti").unionByName(materialize(several))
 
 
 def extract_points(grid: DataFrame, stencil: DataFrame, fields: list[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +35,10 @@ def _by_day(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*_columns(schema), F.to_date("ts").alias("day"))
 
 
-def _merged_station_obs(tables: DayTables, new: DataFrame, days: DataFrame) -> DataFrame:
+def _merged_station_obs(tables: DayTables, new: DataFrame, days: list[date]) -> DataFrame:
     """The station records of ``days`` with new ones merged in: per station and hour, the last
     line of the file that sorts last holds, whatever order files come in."""
-    known = tables.read("station_obs").join(days, "day", "left_semi")
-    return observations.latest_station_obs(known.unionByName(new))
+    return observations.latest_station_obs(tables.read("station_obs", days).unionByName(new))
 
 
 def station_obs_table(spark: SparkSession, path: str) -> DayTables:
@@ -48,7 +49,7 @@ def merge_station_obs(tables: DayTables, obs: DataFrame) -> None:
     """Merge typed station records into the saved table, which is keyed by station and hour.
     Only the days that the records belong to are rewritten; merging a file again changes nothing."""
     new = materialize(_by_day(obs, STATION_OBS))
-    days = materialize(new.select("day").distinct())
+    days = tables.days_of(new)
     version = tables.start()
     tables.write(version, "station_obs", _merged_station_obs(tables, new, days))
     tables.finish(version, days)
@@ -59,8 +60,8 @@ class DailyVerification:
 
     ``path`` holds the saved tables ``mast_records``, ``station_obs`` and ``scores``, from which
     later deliveries and other jobs start. ``model_temp`` and ``model_wind`` are the model's values
-    at the sites with a ``day`` column; kept as tables partitioned by it, a delivery reads only its
-    days. ``start`` and ``end`` are inclusive bounds on the hours that are scored.
+    at the sites with a ``day`` column; kept as tables partitioned by it, they are read for a
+    delivery's days only, as the saved tables are. ``start`` and ``end`` are inclusive bounds on the hours that are scored.
     """
 
     def __init__(self, spark, path: str, sites, sensors, model_temp, model_wind, start=None, end=None):
@@ -83,17 +84,17 @@ class DailyVerification:
         typed = classify_mast_log(mast_log).where(F.col("kind").isNotNull())
         new_mast = materialize(_by_day(typed, MAST_RECORDS))
         new_obs = materialize(_by_day(parse_station_obs(station_obs), STATION_OBS))
-        days = materialize(new_mast.select("day").union(new_obs.select("day")).distinct())
+        days = self.tables.days_of(new_mast.select("day").union(new_obs.select("day")))
 
         version = self.tables.start()
-        known = self.tables.read("mast_records").join(days, "day", "left_semi")
+        known = self.tables.read("mast_records", days)
         mast = self.tables.write(version, "mast_records", known.unionByName(new_mast).distinct())
         obs = self.tables.write(version, "station_obs", _merged_station_obs(self.tables, new_obs, days))
         self.tables.write(version, "scores", self._scores(mast, obs, days))
         self.tables.finish(version, days)
 
-    def _scores(self, mast: DataFrame, obs: DataFrame, days: DataFrame) -> DataFrame:
-        temp, wind = (m.join(days, "day", "left_semi") for m in (self.model_temp, self.model_wind))
+    def _scores(self, mast: DataFrame, obs: DataFrame, days: list[date]) -> DataFrame:
+        temp, wind = (m.where(F.col("day").isin(days)) for m in (self.model_temp, self.model_wind))
         temps = observations.mast_temperature_readings(mast_temperatures(mast), self.sensors)
         winds = observations.mast_wind_readings(mast_winds(mast), self.sensors)
         pairs = verify.union_pairs(

@@ -127,7 +127,7 @@ def site_wind(extract: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def distinct_steps(grid: DataFrame, fields: list[str]) -> DataFrame:
     """The grid's ``ts, j, i`` rows with the listed fields, one copy per time step."""
-    return single_steps(grid, ["ts", "j", "i"], GRID_FIELDS, fields)
+    return single_steps(grid, GRID_FIELDS, fields)
 
 
 def grid_surface_wind(grid: DataFrame) -> DataFrame:

@@ -56,8 +56,8 @@ def corrected_temperature_grid(grid: DataFrame, errors: DataFrame, sites: DataFr
     sites nearer than ``radius_km``: ``ts, j, i, model_c, corrected_c, n_sites``.
 
     ``errors`` holds ``site, ts, error`` (model minus observed). An error at distance r counts
-    (R² - r²) / (R² + r²); cells without a site near keep the model's value. Only cells near a
-    site meet the errors, and of the grid only five scalar columns are shuffled.
+    (R² - r²) / (R² + r²); cells without a site near keep the model's value and go straight from
+    the scan to the result. Only the rows of cells near a site are joined to the errors.
     """
     steps = distinct_steps(grid, ["lat", "lon", "t2_k"])
     cells = grid.select("j", "i", "lat", "lon", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon")).distinct()
@@ -66,12 +66,15 @@ def corrected_temperature_grid(grid: DataFrame, errors: DataFrame, sites: DataFr
     weights = materialize(
         near.select("site", "j", "i", F.col("c_lat").alias("lat"), F.col("c_lon").alias("lon"), ((r2 - d2) / (r2 + d2)).alias("w"))
     )
-    cell = ["ts", "j", "i", "lat", "lon"]
-    seen = errors.join(weights, "site").groupBy(*cell).agg(
+    place = ["j", "i", "lat", "lon"]
+    near_site = materialize(weights.select(*place).distinct())
+    seen = errors.join(weights, "site").groupBy("ts", *place).agg(
         (F.sum(F.col("w") * F.col("error")) / F.sum("w")).alias("shift"), F.count("*").alias("n")
     )
+    near_steps = steps.join(near_site, place, "left_semi").join(seen, ["ts", *place], "left")
+    far_steps = steps.join(near_site, place, "left_anti").withColumns({"shift": F.lit(None).cast("double"), "n": F.lit(0).cast("long")})
     model = F.col("t2_k") - F.lit(KELVIN)
-    return steps.join(seen, cell, "left").select(
+    return near_steps.unionByName(far_steps).select(
         "ts",
         "j",
         "i",

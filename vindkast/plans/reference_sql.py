@@ -612,7 +612,7 @@ MOS_TEMPERATURE_CORRECTION_SQL = _with(*_ALL) + MOS_SQL_TEMPLATE.format(
 )
 
 MOS_WIND_CORRECTION_SQL = _with(*_ALL) + MOS_SQL_TEMPLATE.format(
-    product="wind_speed", corrected="greatest((f.my - f.b * f.mx) + f.b * t.model, 0.0)"
+    product="wind_speed", corrected="CASE WHEN f.b IS NOT NULL THEN greatest((f.my - f.b * f.mx) + f.b * t.model, 0.0) END"
 )
 
 SENSOR_DRIFT_TREND_SQL = _with(*_ALL) + """,

@@ -102,6 +102,19 @@ def richardson_series(profile: DataFrame) -> DataFrame:
     return with_richardson(profile).select("site", "ts", "ri_speed", "ri_vector")
 
 
+def calibrated_stability(plain: DataFrame, calibrated: DataFrame) -> DataFrame:
+    """Richardson numbers from uncalibrated and calibrated temperatures side by side, and
+    whether calibration moves the hour into another stability class. Both inputs are
+    Richardson series of the same hours."""
+    both = plain.join(
+        calibrated.select("site", "ts", F.col("ri_speed").alias("cal_ri_speed"), F.col("ri_vector").alias("cal_ri_vector")),
+        ["site", "ts"],
+    )
+    known = F.col("ri_vector").isNotNull() & F.col("cal_ri_vector").isNotNull()
+    differs = stability_class(F.col("ri_vector")) != stability_class(F.col("cal_ri_vector"))
+    return both.withColumn("class_changed", F.when(known, differs))
+
+
 def model_profile(model_temp: DataFrame, model_wind: DataFrame) -> DataFrame:
     """The model's wide profile at each site's centre box, in the layout of
     ``stability_profile``; wind components come from speed and direction."""

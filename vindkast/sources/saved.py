@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ class DayTables:
     def __init__(self, spark: SparkSession, path: str, schemas: dict[str, str]):
         self.spark, self.path, self.schemas = spark, path, schemas
 
+    @staticmethod
+    def days_of(rows: DataFrame) -> list[date]:
+        """The days that ``rows`` belong to, one value each."""
+        return [r["day"] for r in rows.where(F.col("day").isNotNull()).select("day").distinct().collect()]
+
     def _table(self, name: str, schema: str) -> DataFrame:
         full = StructType.fromDDL(f"{schema}, version string")
         try:
@@ -36,11 +42,16 @@ class DayTables:
                 raise
             return self.spark.createDataFrame([], full)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of the last finished change."""
+    def read(self, name: str, days: list[date] | None = None) -> DataFrame:
+        """The table as of the last finished change. With ``days`` only their folders are read:
+        the versions that hold them, one a day, become a filter on the folders' names."""
         newest = self._table("days", "day date").groupBy("day").agg(F.max("version").alias("version"))
         rows = self._table(name, f"{self.schemas[name]}, day date")
-        return rows.join(newest, ["version", "day"]).drop("version")
+        if days is None:
+            return rows.join(newest, ["version", "day"]).drop("version")
+        folder = F.concat_ws("/", "version", F.col("day").cast("string"))
+        folders = [f"{r['version']}/{r['day']}" for r in newest.where(F.col("day").isin(days)).collect()]
+        return rows.where(folder.isin(folders)).drop("version")
 
     def start(self) -> str:
         """The name of the next version."""
@@ -53,6 +64,6 @@ class DayTables:
         spread_for_folders(rows, ["day"]).write.partitionBy("day").parquet(folder)
         return self.spark.read.schema(StructType.fromDDL(f"{self.schemas[name]}, day date")).parquet(folder)
 
-    def finish(self, version: str, days: DataFrame) -> None:
+    def finish(self, version: str, days: list[date]) -> None:
         """Make a version count for ``days``; days without rows in it become empty."""
-        days.select("day").coalesce(1).write.parquet(os.path.join(self.path, "days", f"version={version}"))
+        self.spark.createDataFrame([(day,) for day in days], "day date").coalesce(1).write.parquet(os.path.join(self.path, "days", f"version={version}"))
