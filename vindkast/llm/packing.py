@@ -69,8 +69,9 @@ def token_pieces(
 ) -> DataFrame:
     """Documents as token ids, cut into pieces of at most ``max_tokens``.
 
-    ``id, place, start, length, doc_tokens, ids``. ``place`` is the whole number in
-    ``place_col``, 0 if there is none.
+    ``id, place, start, length, doc_tokens, packed``. ``place`` is the whole number in
+    ``place_col``, 0 if there is none. ``packed`` holds the ids in two bytes each, or in four
+    if the document has one that needs them; ``_unpacked`` reads it.
     A document's ids end with id 0, so a null or empty text is that one id. Each document
     gives full pieces and one shorter rest. ``vocabulary`` must be readable on every
     executor.
@@ -82,10 +83,13 @@ def token_pieces(
         n_pieces = -(-sizes // max_tokens)
         start = (np.arange(n_pieces.sum()) - np.repeat(n_pieces.cumsum() - n_pieces, n_pieces)) * max_tokens
         length = np.minimum(np.repeat(sizes, n_pieces) - start, max_tokens)
-        ids = pa.ListArray.from_arrays(np.append(0, length.cumsum()).astype(np.int32), np.concatenate([ids for _, ids in documents]))
+        packed = []
+        for _, ids in documents:
+            small = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
+            packed += [small[at : at + max_tokens].tobytes() for at in range(0, len(ids), max_tokens)]
         of = pa.array(np.repeat(rows, n_pieces))
-        columns = [batch.column("id").take(of), batch.column("place").take(of), start, length, np.repeat(sizes, n_pieces), ids]
-        return pa.record_batch(columns, names=["id", "place", "start", "length", "doc_tokens", "ids"])
+        columns = [batch.column("id").take(of), batch.column("place").take(of), start, length, np.repeat(sizes, n_pieces)]
+        return pa.record_batch([*columns, pa.array(packed, pa.binary())], names=["id", "place", "start", "length", "doc_tokens", "packed"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(vocabulary)
@@ -104,12 +108,16 @@ def token_pieces(
     place = F.coalesce(F.col(place_col).cast("long"), F.lit(0)) if place_col else F.lit(0).cast("long")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), place.alias("place"))
     kind = dict(rows.dtypes)["id"]
-    return rows.mapInArrow(cut, f"id {kind}, place long, start long, length long, doc_tokens long, ids array<int>")
+    return rows.mapInArrow(cut, f"id {kind}, place long, start long, length long, doc_tokens long, packed binary")
 
 
-def _checksums(pieces: pa.Array) -> pa.Array:
-    values, ends = pieces.values.to_numpy().astype("<u4", copy=False), pieces.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+def _unpacked(packed: pa.Array, length: pa.Array) -> pa.Array:
+    """The ids of each piece, and their checksum as little-endian unsigned 32-bit integers."""
+    sizes = length.to_numpy()
+    ids = [np.frombuffer(p.as_buffer(), f"<u{len(p.as_buffer()) // n}").astype("<u4", copy=False) for p, n in zip(packed, sizes)]
+    values = np.concatenate(ids).view(np.int32) if ids else np.zeros(0, np.int32)
+    lists = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), values)
+    return pa.StructArray.from_arrays([lists, pa.array([zlib.crc32(x) for x in ids], pa.int64())], names=["ids", "crc32"])
 
 
 def plan_sequences(histogram: dict[int, int], max_tokens: int) -> list[tuple[int, int, int, int, int]]:
@@ -219,7 +227,7 @@ def pack_documents(
     tokens = token_pieces(docs, vocabulary, max_tokens, id_col, text_col, place_col)
     pieces = materialize(tokens.withColumn("number", F.monotonically_increasing_id()))
     packed = pack_pieces(pieces, max_tokens, stretch_pieces if place_col else None)
-    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
-    return pieces.join(materialize(packed), "number").select(
-        F.col("id").alias(id_col), "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    tokens = F.arrow_udf(_unpacked, "struct<ids:array<int>,crc32:long>")("packed", "length")
+    return pieces.join(materialize(packed), "number").withColumn("tokens", tokens).select(
+        F.col("id").alias(id_col), "start", "length", F.col("tokens.crc32").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "tokens.ids"
     )
