@@ -178,6 +178,13 @@ def test_strict_personal_data():
     assert [pii.strict_spans(t or "") for t in texts] == [brute.personal_data(t) for t in texts]
 
 
+def test_personal_data_beside_columns_of_any_name(spark):
+    # An invented address, after words longer than any line.
+    docs = spark.createDataFrame([("x" * 90 + " y" * 90 + " a@b.cd", "kept", 1)], "text string, _ string, row int")
+    found = pii.find_personal_data(docs).first()
+    assert (found["_"], found["row"], [s["kind"] for s in found["strict"]]) == ("kept", 1, ["email"])
+
+
 def test_contexts_reveal_identifiers_without_a_strict_form(spark):
     # Invented numbers after a phrase that mostly introduces strict phone numbers.
     texts = [f"please call me at +1 (974) 555-34{i:02d} now" for i in range(20)]
