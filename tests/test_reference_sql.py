@@ -17,7 +17,7 @@ from vindkast.sources.tables import INPUT_TABLES
 ON_ODD_ROWS = {
     "site_temperature", "site_wind", "nearest_cell", "grid_surface_wind", "grid_level_temperature",
     "grid_fields_at_heights", "domain_rose_10m", "agreement_stats", "model_timing_error", "stability_verification", "stable_episodes",
-    "corrected_temperature_grid", "gap_filled_temperature", "daily_verification_update",
+    "corrected_temperature_grid", "gap_filled_temperature", "forecast_range", "daily_verification_update",
     "ingest_mast_temperature", "ingest_mast_wind", "mast_log_rejects", "ingest_mast_wind_feed",
     "ingest_station_obs", "ingest_station_wind", "station_obs_upsert", "mast_temperature_10min",
     "mast_hourly_means", "circular_mean_10min", "mast_rose_10min", "mast_rose_hourly",

@@ -17,7 +17,20 @@ from pyspark.sql import functions as F
 
 from vindkast.operators.quality import time_slice
 from vindkast.operators.timeseries import mean_by_bucket
-from vindkast.plans import analysis, compare, daily, model, nearby, observations, reports, roses, stability, verify
+from vindkast.plans import (
+    air,
+    analysis,
+    compare,
+    daily,
+    forecast,
+    model,
+    nearby,
+    observations,
+    reports,
+    roses,
+    stability,
+    verify,
+)
 from vindkast.session import materialize, run_folder, spread_for_folders
 from vindkast.sources import extracts, netcdf
 from vindkast.sources.feeds import (
@@ -559,6 +572,18 @@ def corrected_temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearby.corrected_temperature_grid(ws.grid, errors, ws.sites)
 
 
+def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature observations checked against those of neighbouring sites."""
+    ws = Workspace(spark, data_dir)
+    return nearby.neighbour_check(verify.centre_box(ws.temp_pairs), ws.sites)
+
+
+def forecast_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model value at a site with a correction and a likely range from similar earlier hours."""
+    ws = Workspace(spark, data_dir).parse_mast_log_once()
+    return forecast.forecast_range(ws.observed, ws.modelled)
+
+
 def stability_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against modelled stability classes per mast."""
     ws = Workspace(spark, data_dir).parse_mast_log_once()
@@ -571,6 +596,18 @@ def stable_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability.stable_episodes(ws.richardson_profile(), ws.model_richardson)
 
 
+def stable_air_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every connected area of stable air in the model, followed over time."""
+    ws = Workspace(spark, data_dir)
+    return air.stable_air_areas(air.grid_richardson(ws.grid), model.site_cells(ws.grid, ws.sites))
+
+
+def air_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the air arriving at each site was up to six hours earlier."""
+    ws = Workspace(spark, data_dir)
+    return air.air_origin(ws.grid, ws.sites)
+
+
 # ---------------------------------------------------------------- roses
 
 

@@ -1,4 +1,4 @@
-"""Using nearby sites: filling gaps from a neighbour and correcting the model's map."""
+"""Using nearby sites: filling gaps, correcting the model's map and checking observations."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ from vindkast.operators.spatial import within_distance
 from vindkast.operators.stats import least_squares, pearson
 from vindkast.operators.timeseries import fill_between
 from vindkast.plans.model import distinct_steps
-from vindkast.session import materialize
+from vindkast.session import materialize, run_folder
 
 DONOR_KM = 20.0
 DONOR_MIN_HOURS = 12
 CORRECTION_KM = 10.0
+NEIGHBOUR_KM = 20.0
+MAX_DEVIATION_K = 3.0
 
 
 def gap_filled_temperature(
@@ -82,3 +84,55 @@ def corrected_temperature_grid(grid: DataFrame, errors: DataFrame, sites: DataFr
         (model - F.coalesce("shift", F.lit(0.0))).alias("corrected_c"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n_sites"),
     )
+
+
+def neighbour_check(
+    pairs: DataFrame, sites: DataFrame, max_km: float = NEIGHBOUR_KM, max_deviation: float = MAX_DEVIATION_K
+) -> DataFrame:
+    """Observations that disagree with those of neighbouring sites: ``site, height_m, ts, status,
+    deviation, round``.
+
+    ``pairs`` holds ``site, height_m, ts, obs_value, model_value``. An observation's deviation is
+    how far its distance from the model is from the median of its accepted neighbours, of which
+    it needs two. In each round those that deviate by more than ``max_deviation``, and no less
+    than any neighbour, are 'rejected'; one faulty reading so does not condemn those around it.
+    The rest is 'accepted' in the end, or 'unchecked' without a deviation.
+
+    Only times and heights with a rejection go into the next round; all others are written
+    out for good.
+    """
+    spark, keys = pairs.sparkSession, ["site", "height_m", "ts"]
+    places = sites.select("site", "lat", "lon")
+    near = within_distance(places, places.withColumnRenamed("site", "other"), max_km)
+    near = materialize(near.where("site <> other").select("site", "other"))
+
+    def beside(some: DataFrame, accepted: DataFrame, column: str) -> DataFrame:
+        others = accepted.select(F.col("site").alias("other"), "height_m", "ts", F.col(column).alias("theirs"))
+        return some.select(*keys).join(near, "site").join(others, ["other", "height_m", "ts"]).groupBy(*keys)
+
+    def with_deviation(accepted: DataFrame) -> DataFrame:
+        around = beside(accepted, accepted, "d").agg(F.count("*").alias("n"), F.median("theirs").alias("middle"))
+        deviation = F.when(F.col("n") >= 2, F.round(F.abs(F.col("d") - F.col("middle")), 9))
+        return materialize(accepted.join(around, keys, "left").select(*keys, "d", deviation.alias("deviation")))
+
+    result = run_folder(spark, "neighbour_check")
+
+    def settle(some: DataFrame, status: F.Column, number: int | None = None) -> None:
+        columns = [status.alias("status"), "deviation", F.lit(number).cast("int").alias("round")]
+        some.select(*keys, *columns).write.mode("append").parquet(result)
+
+    final = F.when(F.col("deviation").isNull(), "unchecked").otherwise("accepted")
+    open_rows = with_deviation(pairs.select(*keys, (F.col("obs_value") - F.col("model_value")).alias("d")))
+    number = 1
+    while True:
+        suspects = open_rows.where(F.col("deviation") > max_deviation)
+        worst = beside(suspects, open_rows, "deviation").agg(F.max("theirs").alias("worst"))
+        rejected = materialize(suspects.join(worst, keys).where("worst is null or deviation >= worst").drop("worst"))
+        if rejected.isEmpty():
+            settle(open_rows, final)
+            return spark.read.parquet(result)
+        settle(rejected, F.lit("rejected"), number)
+        again = rejected.select("height_m", "ts").distinct()
+        settle(open_rows.join(again, ["height_m", "ts"], "left_anti"), final)
+        rest = open_rows.join(again, ["height_m", "ts"], "left_semi").join(rejected, keys, "left_anti")
+        open_rows, number = with_deviation(rest.drop("deviation")), number + 1

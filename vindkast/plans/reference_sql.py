@@ -803,6 +803,24 @@ offers AS (
 SELECT h.site, h.ts, coalesce(v.t, o.t) AS temp_c, o.donor
 FROM hours h LEFT JOIN vals v ON v.site = h.site AND v.ts = h.ts LEFT JOIN offers o ON o.site = h.site AND o.ts = h.ts"""
 
+FORECAST_RANGE_SQL = _with(*_ALL, _MODEL_SERIES_CTE) + """,
+states AS (
+  SELECT p.site, p.product, p.height_m, p.ts, p.obs, m.v, a.v AS v0, b.v AS v2
+  FROM all_pairs p JOIN model_series m USING (site, product, height_m, ts)
+  JOIN model_series a ON a.site = p.site AND a.product = p.product AND a.height_m = p.height_m AND a.ts = p.ts - INTERVAL 1 HOUR
+  JOIN model_series b ON b.site = p.site AND b.product = p.product AND b.height_m = p.height_m AND b.ts = p.ts + INTERVAL 1 HOUR
+  WHERE p.gridbox = p.site
+),
+analogs AS (
+  SELECT q.site, q.product, q.height_m, q.ts, q.v, q.obs,
+         CASE WHEN q.product = 'temp' THEN q.v + e.obs - e.v ELSE greatest(q.v + e.obs - e.v, 0) END AS x
+  FROM states q JOIN states e ON e.site = q.site AND e.product = q.product AND e.height_m = q.height_m AND e.ts <= q.ts - INTERVAL 6 HOUR
+  QUALIFY row_number() OVER (PARTITION BY q.site, q.product, q.height_m, q.ts ORDER BY
+    round((q.v0 - e.v0) ** 2 + (q.v - e.v) ** 2 + (q.v2 - e.v2) ** 2, 9), e.ts DESC) <= 10
+)
+SELECT site, product, height_m, ts, v AS model_value, obs AS obs_value, median(x) AS corrected, min(x) AS low, max(x) AS high
+FROM analogs GROUP BY ALL HAVING count(*) = 10"""
+
 DAILY_VERIFICATION_UPDATE_SQL = _with(*_ALL) + """
 SELECT site, product, gridbox, height_m, CAST(ts AS DATE) AS day, count(*) AS n, avg(model - obs) AS bias,
        avg(abs(model - obs)) AS mae, sqrt(avg((model - obs) * (model - obs))) AS rmse
@@ -878,5 +896,6 @@ REFERENCE_SQL = {
     "stable_episodes": STABLE_EPISODES_SQL,
     "corrected_temperature_grid": CORRECTED_TEMPERATURE_GRID_SQL,
     "gap_filled_temperature": GAP_FILLED_TEMPERATURE_SQL,
+    "forecast_range": FORECAST_RANGE_SQL,
     "daily_verification_update": DAILY_VERIFICATION_UPDATE_SQL,
 }
