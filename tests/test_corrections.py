@@ -1,6 +1,7 @@
 """Missing fits, nearly equal samples and repeated flushes, on made-up rows."""
 
 import datetime as dt
+import math
 
 import pytest
 
@@ -27,6 +28,17 @@ def test_weibull_of_nearly_equal_speeds(spark):
     assert 1 < got["b"]["shape_k"] < 4
 
 
+@pytest.mark.parametrize("odd_one", [1e-9, 9.999999, 10.000001, 1e7])
+def test_weibull_of_equal_speeds_but_one(spark, odd_one):
+    """Samples for which plain Newton steps go astray still have their one solution."""
+    x = [10.0] * 11 + [odd_one]
+    got = weibull_fit(spark.createDataFrame([("a", v) for v in x], "name string, x double"), ["name"]).first()
+    logs = [math.log(v / max(x)) for v in x]
+    powers = [math.exp(got["shape_k"] * v) for v in logs]
+    score = sum(p * v for p, v in zip(powers, logs)) / sum(powers) - 1 / got["shape_k"] - sum(logs) / len(logs)
+    assert score == pytest.approx(0, abs=1e-6 * max(map(abs, logs)))
+
+
 def test_weibull_that_has_not_settled_has_no_shape(spark):
     rows = spark.createDataFrame([("a", float(i + 1)) for i in range(12)], "name string, x double")
     assert weibull_fit(rows, ["name"], max_iter=1).first()["shape_k"] is None

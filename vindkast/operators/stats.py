@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,10 +52,12 @@ def weibull_fit(
     S0 = sum x^k, S1 = sum x^k ln x, S2 = sum x^k ln^2 x, g'(k) = (S2 S0 - S1^2)/S0^2 + 1/k^2.
     Each step is one grouped aggregate over the samples joined to the current estimates
     (one small row per key), so the work stays distributed; the driver only sees the
-    largest step size. Samples must be positive. A group whose samples are all equal has
-    no finite maximum-likelihood shape; it keeps its row with NULL shape and scale, and so
-    does a group that has not converged after ``max_iter`` steps. Samples are divided by
-    their group's largest value while fitting, so powers of them stay finite.
+    largest step size. The score grows with k, so each step also narrows the range that holds
+    the solution, and a step that would leave it halves (or doubles) k's range instead. Samples
+    must be positive. A group whose samples are all equal has no finite maximum-likelihood
+    shape; it keeps its row with NULL shape and scale, and so does a group that has not
+    converged after ``max_iter`` steps. Samples are divided by their group's largest value while
+    fitting, so powers of them stay finite.
     """
     data = samples.select(*keys, F.col(value).alias("x")).where(F.col("x") > 0)
     base = (
@@ -66,13 +70,13 @@ def weibull_fit(
     data = materialize(data.join(base.select(*keys, "top"), keys).withColumn("lx", F.log(F.col("x") / F.col("top"))).drop("top"))
     # Start from the log-moment estimate k = pi / (sqrt(6) * sd(ln x)).
     est = base.where(F.col("slog") > 0).select(
-        *keys, "mlog", (F.lit(1.2825498301618641) / F.col("slog")).alias("k")
+        *keys, "mlog", F.lit(0.0).alias("low"), F.lit(math.inf).alias("high"), (F.lit(1.2825498301618641) / F.col("slog")).alias("k")
     )
     for _ in range(max_iter):
         xk = F.exp(F.col("k") * F.col("lx"))
         sums = (
             data.join(est, keys)
-            .groupBy(*keys, "mlog", "k")
+            .groupBy(*keys, "mlog", "low", "high", "k")
             .agg(
                 F.sum(xk).alias("s0"),
                 F.sum(xk * F.col("lx")).alias("s1"),
@@ -83,9 +87,13 @@ def weibull_fit(
         dg = (F.col("s2") * F.col("s0") - F.col("s1") * F.col("s1")) / (F.col("s0") * F.col("s0")) + F.lit(
             1.0
         ) / (F.col("k") * F.col("k"))
-        step = g / dg
-        new_k = F.when(F.col("k") - step > 0, F.col("k") - step).otherwise(F.col("k") / 2)
-        nxt = sums.select(*keys, "mlog", new_k.alias("k"), F.abs(new_k - F.col("k")).alias("_d"))
+        newton = F.col("k") - g / dg
+        low, high = F.when(g < 0, F.col("k")).otherwise(F.col("low")), F.when(g > 0, F.col("k")).otherwise(F.col("high"))
+        middle = F.when(high < math.inf, (low + high) / 2).otherwise(low * 2)
+        new_k = F.when((newton >= low) & (newton <= high), newton).otherwise(middle)
+        nxt = sums.select(
+            *keys, "mlog", low.alias("low"), high.alias("high"), new_k.alias("k"), F.abs(new_k - F.col("k")).alias("_d")
+        )
         nxt = materialize(nxt)
         worst = nxt.agg(F.max(F.col("_d") / F.col("k"))).first()[0]
         est = nxt.withColumn("settled", F.col("_d") <= F.col("k") * 1e-9).drop("_d")

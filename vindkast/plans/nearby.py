@@ -122,7 +122,7 @@ def neighbour_check(
         some.select(*keys, *columns).write.mode("append").parquet(result)
 
     final = F.when(F.col("deviation").isNull(), "unchecked").otherwise("accepted")
-    open_rows = with_deviation(pairs.select(*keys, (F.col("obs_value") - F.col("model_value")).alias("d")))
+    open_rows = with_deviation(materialize(pairs.select(*keys, (F.col("obs_value") - F.col("model_value")).alias("d"))))
     number = 1
     while True:
         suspects = open_rows.where(F.col("deviation") > max_deviation)
@@ -135,4 +135,4 @@ def neighbour_check(
         again = rejected.select("height_m", "ts").distinct()
         settle(open_rows.join(again, ["height_m", "ts"], "left_anti"), final)
         rest = open_rows.join(again, ["height_m", "ts"], "left_semi").join(rejected, keys, "left_anti")
-        open_rows, number = with_deviation(rest.drop("deviation")), number + 1
+        open_rows, number = with_deviation(materialize(rest.drop("deviation"))), number + 1
