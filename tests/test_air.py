@@ -89,8 +89,8 @@ def walk(lat, lon, start, cells, winds, steps, max_km):
         lat, lon = lat - ve * 600 / 6371000, lon - ue * 600 / (6371000 * math.cos(lat))
 
 
-@pytest.mark.parametrize("steps", [36, 9])
-def test_paths_match_single_walks(spark, steps):
+@pytest.mark.parametrize("steps,tile_km", [(36, 100.0), (36, 3.0), (9, 2.0)])
+def test_paths_match_single_walks(spark, steps, tile_km):
     draw = random.Random(3)
     cells = [(j, i, 59 + 0.009 * j, 9 + 0.0175 * i) for j in range(12) for i in range(12)]
     times = [START + h * HOUR for h in [*range(16), 60]] + [START + 9 * HOUR + dt.timedelta(minutes=30)]
@@ -104,6 +104,7 @@ def test_paths_match_single_walks(spark, steps):
         spark.createDataFrame([(*k, *v) for k, v in winds.items()], "ts timestamp_ntz, j int, i int, ue double, ve double"),
         steps,
         1.0,
+        tile_km,
     )
     rows = {(r["site"], r["ts"]): r for r in got.collect()}
     assert len(rows) == len(sites) * len(times)

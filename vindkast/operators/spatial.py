@@ -22,10 +22,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
-def _cube_keys(lat: Column, lon: Column, side: float) -> list[Column]:
+def cube_keys(lat: Column, lon: Column, side: float, shift: tuple[float, float, float] = (0.0, 0.0, 0.0)) -> list[Column]:
+    """The cube of the unit sphere that a point in degrees lies in once it is moved by ``shift``."""
     p, l = F.radians(lat), F.radians(lon)
     xyz = [F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)]
-    return [F.floor(c / F.lit(side)).cast("long") for c in xyz]
+    return [F.floor((c + F.lit(by)) / F.lit(side)).cast("long") for c, by in zip(xyz, shift)]
 
 
 def grid_cells(grid: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def within_distance(points: DataFrame, others: DataFrame, max_km: float) -> Data
     across the date line.
     """
     side = 2.0 * math.sin(max_km / (2.0 * EARTH_RADIUS_KM))
-    keys = _cube_keys(F.col("lat"), F.col("lon"), side)
+    keys = cube_keys(F.col("lat"), F.col("lon"), side)
     right = others.select(
         *[c for c in others.columns if c not in ("lat", "lon")],
         F.col("lat").alias("_lat2"),
