@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import unicodedata
 from collections import defaultdict
 
 import xxhash
@@ -114,6 +115,22 @@ def text_counts(text):
     )
 
 
+def passes_quality(text):
+    """Whether a text passes the base rules and each of the others."""
+    n, chars, n_symbols, n_dup_lines, _, failed = text_counts(text)
+    text = text or ""
+    n_lines = sum(bool(words(x)) for x in text.split("\n"))
+    return not (
+        failed
+        or 10 * n_symbols > n
+        or (n_dup_lines > 2 and 3 * n_dup_lines > n_lines)
+        or not 2 * n <= chars <= 15 * n
+        or 2 * sum(any(c.isalpha() for c in w) for w in words(text)) < n
+        or 2 * sum(unicodedata.category(c) == "Lu" for c in text) > chars
+        or 5 * text.count("!") > n
+    )
+
+
 def archive_records(rows, min_bytes=1000):
     """page_id -> (payload_bytes, SHA-1, record type, page that it refers to)"""
     latest = {}
