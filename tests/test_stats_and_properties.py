@@ -16,6 +16,7 @@ from vindkast.operators.sequences import gaps_between_readings
 from vindkast.operators.spatial import haversine_km, nearest_cell
 from vindkast.operators.stats import least_squares, weibull_fit
 from vindkast.operators.timeseries import dense_buckets
+from vindkast.plans import observations
 
 
 def test_weibull_solves_the_score_equation(spark):
@@ -43,6 +44,15 @@ def test_least_squares_matches_numpy(spark):
     assert got["c"]["b"] is None and got["c"]["a"] is None
 
 
+def assert_near_ranks(row, values, shares):
+    """Each share of a row is one of the sorted values, at most 1 % of them from its exact rank."""
+    n = len(values)
+    assert row["n"] == n
+    for name, share in shares.items():
+        ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, row[name], rel_tol=0, abs_tol=1e-12)]
+        assert any(abs(k - math.ceil(share * n)) <= max(1, math.ceil(0.01 * n)) for k in ranks)
+
+
 def test_approx_error_quantiles_pick_ranked_values(spark, small_dir):
     pairs = jobs.Workspace(spark, small_dir).pairs().where("gridbox = site").toPandas()
     out = jobs.approx_error_quantiles(spark, small_dir).collect()
@@ -50,13 +60,16 @@ def test_approx_error_quantiles_pick_ranked_values(spark, small_dir):
     for r in out:
         g = pairs[(pairs.site == r["site"]) & (pairs["product"] == r["product"]) & (pairs.height_m == r["height_m"])]
         d = np.sort((g.model_value - g.obs_value).to_numpy())
-        n = len(d)
-        assert r["n"] == n
-        tol = max(1, math.ceil(0.01 * n))
-        for p, q in ((0.05, r["q05"]), (0.5, r["q50"]), (0.95, r["q95"])):
-            target = math.ceil(p * n)
-            ranks = [i + 1 for i, v in enumerate(d) if math.isclose(v, q, rel_tol=0, abs_tol=1e-12)]
-            assert any(abs(k - target) <= tol for k in ranks)
+        assert_near_ranks(r, d, {"q05": 0.05, "q50": 0.5, "q95": 0.95})
+
+
+def test_approx_speed_percentiles_pick_ranked_values(spark, small_dir):
+    means = observations.mast_speed_10min(jobs.Workspace(spark, small_dir).wind_readings).toPandas()
+    out = jobs.approx_speed_percentiles(spark, small_dir).collect()
+    assert len(out) == len(means[["site", "height_m"]].drop_duplicates()) > 0
+    for r in out:
+        g = means[(means.site == r["site"]) & (means.height_m == r["height_m"])]
+        assert_near_ranks(r, np.sort(g.speed_ms.to_numpy()), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def test_gaps_match_a_sorted_scan(spark):
