@@ -3,11 +3,13 @@
 import datetime as dt
 import random
 import statistics
+import tracemalloc
 
+import pandas as pd
 import pytest
 
 from vindkast.plans.forecast import forecast_range
-from vindkast.plans.nearby import neighbour_check
+from vindkast.plans.nearby import _reject_by_rounds, neighbour_check
 
 START = dt.datetime(2023, 12, 31, 12)
 
@@ -48,6 +50,20 @@ def test_neighbour_check_matches_plain_rounds(spark):
     assert max(r["round"] or 0 for r in got) > 1
 
 
+def test_neighbour_check_holds_no_table_of_site_pairs():
+    """One hour of 6,000 made-up sites that are all neighbours: 36 million pairs, 6,000 rows."""
+    size = 6000
+    rows = pd.DataFrame({"site": [f"s{n}" for n in range(size)], "height_m": 2.0, "ts": START, "lat": 59.0, "lon": 9.0, "d": 0.0})
+    rows.loc[7, "d"], rows.loc[8, "d"] = 5.0, -8.0
+    tracemalloc.start()
+    got = _reject_by_rounds(rows, 20.0, 3.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got.loc[got["status"] == "rejected", ["site", "deviation", "round"]].values.tolist() == [["s7", 5.0, 2], ["s8", 8.0, 1]]
+    assert (got["status"] != "rejected").sum() == size - 2
+    assert peak < 100e6 < size * size * 8
+
+
 SERIES = "site string, product string, height_m double, ts timestamp_ntz, "
 
 

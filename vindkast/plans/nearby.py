@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vindkast.functions.thermo import KELVIN
+from vindkast.operators.neighbours import Neighbourhood, median_of_marked
 from vindkast.operators.spatial import within_distance
 from vindkast.operators.stats import least_squares, pearson
 from vindkast.operators.timeseries import fill_between
 from vindkast.plans.model import distinct_steps
-from vindkast.session import materialize, run_folder
+from vindkast.session import materialize
 
 DONOR_KM = 20.0
 DONOR_MIN_HOURS = 12
@@ -86,6 +89,35 @@ def corrected_temperature_grid(grid: DataFrame, errors: DataFrame, sites: DataFr
     )
 
 
+def _reject_by_rounds(rows: pd.DataFrame, max_km: float, max_deviation: float) -> pd.DataFrame:
+    """The neighbour check of one time and height."""
+    places = Neighbourhood(rows["site"], rows["lat"], rows["lon"], max_km)
+    d, size = rows["d"].to_numpy(float), len(rows)
+    deviation, rejected_in = np.full(size, np.nan), np.zeros(size, "int32")
+    accepted = changed = np.ones(size, bool)
+    for number in range(1, size + 2):
+        deviation[changed] = np.nan
+        for some, around, near in places.blocks(changed, accepted):
+            n, middle = median_of_marked(d[around], near)
+            deviation[some] = np.where(n >= 2, np.abs(d[some] - middle).round(9), np.nan)
+        suspect = accepted & (deviation > max_deviation)
+        worst = np.zeros(size)
+        for some, around, near in places.blocks(suspect, suspect):
+            worst[some] = np.where(near, deviation[around], 0.0).max(axis=1)
+        rejected = suspect & (deviation >= worst)
+        if not rejected.any():
+            break
+        rejected_in[rejected] = number
+        accepted = accepted & ~rejected
+        # Only neighbours of a rejected observation get another median.
+        changed = np.zeros(size, bool)
+        for some, _, near in places.blocks(accepted, rejected):
+            changed[some] = near.any(axis=1)
+    status = np.where(rejected_in > 0, "rejected", np.where(np.isnan(deviation), "unchecked", "accepted"))
+    number = pd.Series(rejected_in, rows.index, "Int32").where(rejected_in > 0)
+    return rows[["site", "height_m", "ts"]].assign(status=status, deviation=deviation, round=number)
+
+
 def neighbour_check(
     pairs: DataFrame, sites: DataFrame, max_km: float = NEIGHBOUR_KM, max_deviation: float = MAX_DEVIATION_K
 ) -> DataFrame:
@@ -98,41 +130,12 @@ def neighbour_check(
     than any neighbour, are 'rejected'; one faulty reading so does not condemn those around it.
     The rest is 'accepted' in the end, or 'unchecked' without a deviation.
 
-    Only times and heights with a rejection go into the next round; all others are written
-    out for good.
+    Times and heights do not depend on each other. A task checks one time and height, which is
+    one narrow row per site, so pairs of neighbours are never rows of a table.
     """
-    spark, keys = pairs.sparkSession, ["site", "height_m", "ts"]
-    places = sites.select("site", "lat", "lon")
-    near = within_distance(places, places.withColumnRenamed("site", "other"), max_km)
-    near = materialize(near.where("site <> other").select("site", "other"))
-
-    def beside(some: DataFrame, accepted: DataFrame, column: str) -> DataFrame:
-        others = accepted.select(F.col("site").alias("other"), "height_m", "ts", F.col(column).alias("theirs"))
-        return some.select(*keys).join(near, "site").join(others, ["other", "height_m", "ts"]).groupBy(*keys)
-
-    def with_deviation(accepted: DataFrame) -> DataFrame:
-        around = beside(accepted, accepted, "d").agg(F.count("*").alias("n"), F.median("theirs").alias("middle"))
-        deviation = F.when(F.col("n") >= 2, F.round(F.abs(F.col("d") - F.col("middle")), 9))
-        return materialize(accepted.join(around, keys, "left").select(*keys, "d", deviation.alias("deviation")))
-
-    result = run_folder(spark, "neighbour_check")
-
-    def settle(some: DataFrame, status: F.Column, number: int | None = None) -> None:
-        columns = [status.alias("status"), "deviation", F.lit(number).cast("int").alias("round")]
-        some.select(*keys, *columns).write.mode("append").parquet(result)
-
-    final = F.when(F.col("deviation").isNull(), "unchecked").otherwise("accepted")
-    open_rows = with_deviation(materialize(pairs.select(*keys, (F.col("obs_value") - F.col("model_value")).alias("d"))))
-    number = 1
-    while True:
-        suspects = open_rows.where(F.col("deviation") > max_deviation)
-        worst = beside(suspects, open_rows, "deviation").agg(F.max("theirs").alias("worst"))
-        rejected = materialize(suspects.join(worst, keys).where("worst is null or deviation >= worst").drop("worst"))
-        if rejected.isEmpty():
-            settle(open_rows, final)
-            return spark.read.parquet(result)
-        settle(rejected, F.lit("rejected"), number)
-        again = rejected.select("height_m", "ts").distinct()
-        settle(open_rows.join(again, ["height_m", "ts"], "left_anti"), final)
-        rest = open_rows.join(again, ["height_m", "ts"], "left_semi").join(rejected, keys, "left_anti")
-        open_rows, number = with_deviation(materialize(rest.drop("deviation"))), number + 1
+    keys = ["site", "height_m", "ts"]
+    observed = pairs.select(*keys, (F.col("obs_value") - F.col("model_value")).alias("d"))
+    placed = observed.join(sites.select("site", "lat", "lon"), "site", "left")
+    schema = "site string, height_m double, ts timestamp_ntz, status string, deviation double, round int"
+    checked = placed.groupBy("height_m", "ts").applyInPandas(lambda rows: _reject_by_rounds(rows, max_km, max_deviation), schema)
+    return materialize(checked)
