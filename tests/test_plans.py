@@ -104,7 +104,7 @@ def test_whole_grid_jobs_do_not_shuffle_a_row_per_cell_and_time(spark, small_dir
     assert not [keys for keys in exchanges if re.search(r"\bts#", keys) and re.search(r"\bj#", keys)]
 
 
-@pytest.mark.parametrize("name", ["verify_station_wind"])
+@pytest.mark.parametrize("name", ["verify_station_wind", "verify_station_temperature"])
 def test_pairs_read_model_values_and_not_profiles(spark, small_dir, name):
     # Profiles are interpolated once, when the job is built; every reader gets the values.
     text = plan_text(getattr(jobs, name)(spark, small_dir))
