@@ -1,15 +1,18 @@
 """Observations checked against neighbours, and forecast ranges, on made-up series."""
 
 import datetime as dt
+import math
 import random
 import statistics
 import tracemalloc
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from vindkast.plans.forecast import forecast_range
-from vindkast.plans.nearby import _reject_by_rounds, neighbour_check
+from vindkast.plans.nearby import _reject_by_rounds, corrected_temperature_grid, neighbour_check
+from vindkast.sources.grid import GRID_FIELDS
 
 START = dt.datetime(2023, 12, 31, 12)
 
@@ -64,6 +67,32 @@ def test_neighbour_check_holds_no_table_of_site_pairs():
     assert peak < 100e6 < size * size * 8
 
 
+def test_corrected_grid_matches_plain_formula(spark):
+    """Sites and cells 5 km apart, over several tiles and two days, with a repeated error."""
+    draw = random.Random(3)
+    km = 360 / (2 * math.pi * 6371)
+    hours = [START + dt.timedelta(hours=6 * h) for h in range(4)]
+    cells = [(j, i, 5 * j * km, 5 * i * km) for j in range(7) for i in range(4)]
+    sites = [(f"s{n}", draw.uniform(0, 20) * km, draw.uniform(0, 10) * km) for n in range(6)]
+    errors = [(s, ts, draw.uniform(-3, 3)) for s, _, _ in sites for ts in hours if draw.random() < 0.7]
+    errors.append(errors[0])
+    grid = spark.createDataFrame([(ts, j, i, lat, lon, 280.0) for ts in hours for j, i, lat, lon in cells], "ts timestamp_ntz, j int, i int, lat double, lon double, t2_k double")
+    for field in set(GRID_FIELDS) - set(grid.columns):
+        grid = grid.withColumn(field, F.lit(0.0))
+    got = corrected_temperature_grid(
+        grid, spark.createDataFrame(errors, "site string, ts timestamp_ntz, error double"), spark.createDataFrame(sites, "site string, lat double, lon double")
+    ).collect()
+    assert len(got) == len(cells) * len(hours)
+    place = {s: (lat, lon) for s, lat, lon in sites}
+    for row in got:
+        lat, lon = 5 * row["j"] * km, 5 * row["i"] * km
+        near = [(math.dist(place[s], (lat, lon)) / km, e) for s, ts, e in errors if ts == row["ts"]]
+        parts = [((100 - r * r) / (100 + r * r), e) for r, e in near if r < 10]
+        shift = sum(w * e for w, e in parts) / sum(w for w, _ in parts) if parts else 0.0
+        assert row["n_sites"] == len(parts)
+        assert row["corrected_c"] == pytest.approx(6.85 - shift, abs=1e-4)
+
+
 SERIES = "site string, product string, height_m double, ts timestamp_ntz, "
 
 

@@ -14,6 +14,13 @@ from vindkast.operators.spatial import EARTH_RADIUS_KM
 DISTANCES_AT_ONCE = 2_000_000
 
 
+def distances_km(places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Great-circle distance of every place (a row of degrees north and east) to every other."""
+    (p1, l1), (p2, l2) = np.radians(places.T)[:, :, None], np.radians(others.T)
+    a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((l2 - l1) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+
+
 class Neighbourhood:
     """Which of some places lie within ``max_km`` of each other.
 

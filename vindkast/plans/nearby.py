@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vindkast.functions.thermo import KELVIN
-from vindkast.operators.neighbours import Neighbourhood, median_of_marked
-from vindkast.operators.spatial import within_distance
+from vindkast.operators.neighbours import Neighbourhood, distances_km, median_of_marked
+from vindkast.operators.spatial import EARTH_RADIUS_KM, cube_keys, within_distance
 from vindkast.operators.stats import least_squares, pearson
 from vindkast.operators.timeseries import fill_between
 from vindkast.plans.model import distinct_steps
@@ -56,36 +56,69 @@ def gap_filled_temperature(
     )
 
 
+def _correct_tile(steps: pd.DataFrame, errors: pd.DataFrame, radius_km: float) -> pd.DataFrame:
+    """``steps`` of one tile and day with the mean of the errors around each cell."""
+    cell = steps.groupby(["lat", "lon"], sort=False).ngroup().to_numpy()
+    site = errors.groupby(["lat", "lon"], sort=False).ngroup().to_numpy()
+    hours = pd.Index(steps["ts"].unique())
+    cells, sites = (df[["lat", "lon"]].drop_duplicates().to_numpy() for df in (steps, errors))
+    r = distances_km(cells, sites)
+    near = (r < radius_km).astype(float)
+    weight = near * (radius_km**2 - r**2) / (radius_km**2 + r**2)
+
+    hour = hours.get_indexer(errors["ts"])
+    used, site = hour >= 0, site[hour >= 0]
+    error, hour = errors["error"].to_numpy(float)[used], hour[used]
+    known = np.isfinite(error)
+    seen, total, broken = np.zeros((3, len(sites), len(hours)))
+    np.add.at(seen, (site, hour), 1.0)
+    np.add.at(total, (site, hour), np.where(known, error, 0.0))
+    np.add.at(broken, (site, hour), ~known)
+
+    n = near @ seen
+    shift = np.divide(weight @ total, weight @ seen, out=np.zeros(n.shape), where=n > 0)
+    shift[near @ broken > 0] = np.nan
+    at = cell, hours.get_indexer(steps["ts"])
+    return steps[["ts", "j", "i", "t2_k"]].assign(shift=shift[at], n_sites=n[at].round().astype("int64"))
+
+
 def corrected_temperature_grid(grid: DataFrame, errors: DataFrame, sites: DataFrame, radius_km: float = CORRECTION_KM) -> DataFrame:
     """The model's 2 m temperature at every cell and time, less the mean of the errors seen at
     sites nearer than ``radius_km``: ``ts, j, i, model_c, corrected_c, n_sites``.
 
     ``errors`` holds ``site, ts, error`` (model minus observed). An error at distance r counts
     (R² - r²) / (R² + r²); cells without a site near keep the model's value and go straight from
-    the scan to the result. Only the rows of cells near a site are joined to the errors.
+    the scan to the result. The others meet the errors in tiles of about twice the radius, a day
+    at a time, so an error is copied to a few tiles and not to each cell around it.
     """
     steps = distinct_steps(grid, ["lat", "lon", "t2_k"])
     cells = grid.select("j", "i", "lat", "lon", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon")).distinct()
     near = within_distance(sites.select("site", "lat", "lon"), cells, radius_km).where(F.col("dist_km") < radius_km)
-    r2, d2 = F.lit(radius_km**2), F.col("dist_km") * F.col("dist_km")
-    weights = materialize(
-        near.select("site", "j", "i", F.col("c_lat").alias("lat"), F.col("c_lon").alias("lon"), ((r2 - d2) / (r2 + d2)).alias("w"))
-    )
     place = ["j", "i", "lat", "lon"]
-    near_site = materialize(weights.select(*place).distinct())
-    seen = errors.join(weights, "site").groupBy("ts", *place).agg(
-        (F.sum(F.col("w") * F.col("error")) / F.sum("w")).alias("shift"), F.count("*").alias("n")
+    tile = ["tile_x", "tile_y", "tile_z"]
+    cubes = cube_keys(F.col("lat"), F.col("lon"), 2 * radius_km / EARTH_RADIUS_KM)
+    near = near.select("site", "j", "i", F.col("c_lat").alias("lat"), F.col("c_lon").alias("lon"))
+    near = materialize(near.select("*", *[cube.alias(name) for name, cube in zip(tile, cubes)]))
+    near_site = materialize(near.select(*place, *tile).distinct())
+    reach = materialize(near.select("site", *tile).distinct().join(sites.select("site", "lat", "lon"), "site"))
+
+    day = F.to_date("ts").alias("day")
+    around = errors.join(reach, "site").select(*tile, day, "lat", "lon", "ts", F.col("error").cast("double"))
+    asked = steps.join(near_site, place).select(*tile, day, *place, "ts", "t2_k")
+    shifted = (
+        asked.groupBy(*tile, "day")
+        .cogroup(around.groupBy(*tile, "day"))
+        .applyInPandas(
+            lambda some, seen: _correct_tile(some, seen, radius_km),
+            "ts timestamp_ntz, j int, i int, t2_k double, shift double, n_sites bigint",
+        )
+    )
+    far_steps = steps.join(near_site, place, "left_anti").select(
+        "ts", "j", "i", "t2_k", F.lit(0.0).alias("shift"), F.lit(0).cast("long").alias("n_sites")
     )
-    near_steps = steps.join(near_site, place, "left_semi").join(seen, ["ts", *place], "left")
-    far_steps = steps.join(near_site, place, "left_anti").withColumns({"shift": F.lit(None).cast("double"), "n": F.lit(0).cast("long")})
     model = F.col("t2_k") - F.lit(KELVIN)
-    return near_steps.unionByName(far_steps).select(
-        "ts",
-        "j",
-        "i",
-        model.alias("model_c"),
-        (model - F.coalesce("shift", F.lit(0.0))).alias("corrected_c"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n_sites"),
+    return materialize(shifted).unionByName(far_steps).select(
+        "ts", "j", "i", model.alias("model_c"), (model - F.col("shift")).alias("corrected_c"), "n_sites"
     )
 
 
