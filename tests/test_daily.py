@@ -5,6 +5,7 @@ import datetime as dt
 from tests.helpers import MAST_SENSORS, sensors_df
 from vindkast.plans import daily
 from vindkast.sources.feeds import parse_station_obs
+from vindkast.sources.saved import DayTables
 
 MODEL = "site string, gridbox string, height_m double, ts timestamp_ntz, {} double, day date"
 LOG = "site string, file_name string, line_no long, line string"
@@ -112,3 +113,16 @@ def test_station_table_merges_files_in_any_order(spark, tmp_path):
     want = [("2024-03-04 00:00:00", 4.0, "w2.csv"), ("2024-03-06 00:00:00", None, "w2.csv")]
     assert merged("one", ["w1.csv", "w2.csv"]) == want
     assert merged("two", ["w2.csv"], ["w1.csv"], ["w2.csv"]) == want
+
+
+def test_saved_tables_compute_their_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(n):
+        computed.add(1)
+        return n, dt.date(2024, 3, 1 + n % 3)
+
+    rows = spark.createDataFrame(spark.sparkContext.range(0, 90, numSlices=3).map(count), "v int, day date")
+    tables = DayTables(spark, str(tmp_path), {"values": "v int"})
+    assert tables.write(tables.start(), "values", rows).count() == 90
+    assert computed.value == 90
