@@ -109,3 +109,15 @@ def test_pairs_read_model_values_and_not_profiles(spark, small_dir, name):
     # Profiles are interpolated once, when the job is built; every reader gets the values.
     text = plan_text(getattr(jobs, name)(spark, small_dir))
     assert "gridbox:string" in text and "ph_base" not in text
+
+
+def test_site_extract_shuffles_no_profiles(spark):
+    from vindkast.operators.spatial import extract_points
+
+    grid = spark.range(12).selectExpr("timestamp_ntz'2024-03-04 00:00:00' ts", "cast(id div 4 as int) j", "cast(id % 4 as int) i", "id * 1.5D t2_k")
+    stencil = spark.createDataFrame([("s", "s", 0, 1, 1), ("s", "north", 1, 2, 1)], "site string, gridbox string, box_order int, j int, i int")
+    got = extract_points(grid, stencil, ["t2_k"])
+    assert sorted((r["gridbox"], r["t2_k"]) for r in got.collect()) == [("north", 13.5), ("s", 7.5)]
+    assert "hashpartitioning" not in plan_text(got)
+    twice = grid.unionByName(grid.where("j = 1").withColumn("t2_k", F.col("t2_k") + 1))
+    assert sorted((r["gridbox"], r["t2_k"]) for r in extract_points(twice, stencil, ["t2_k"]).collect()) == [("north", 13.5), ("s", 8.5)]
