@@ -62,4 +62,4 @@ def forecast_range(observed: DataFrame, modelled: DataFrame, analogs: int = ANAL
         "site string, product string, height_m double, ts timestamp_ntz, model_value double, obs_value double, "
         "corrected double, low double, high double"
     )
-    return held.groupBy(*SERIES, "year").applyInPandas(lambda pdf: _ranges(pdf, analogs, lead_hours), schema)
+    return materialize(held.groupBy(*SERIES, "year").applyInPandas(lambda pdf: _ranges(pdf, analogs, lead_hours), schema))
