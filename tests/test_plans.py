@@ -121,3 +121,47 @@ def test_site_extract_shuffles_no_profiles(spark):
     assert "hashpartitioning" not in plan_text(got)
     twice = grid.unionByName(grid.where("j = 1").withColumn("t2_k", F.col("t2_k") + 1))
     assert sorted((r["gridbox"], r["t2_k"]) for r in extract_points(twice, stencil, ["t2_k"]).collect()) == [("north", 13.5), ("s", 8.5)]
+
+
+def test_rows_kept_by_outcome_are_read_from_their_own_folder(spark):
+    from vindkast.session import materialize_by
+
+    rows = "v int, kind string"
+    kept = materialize_by(spark.createDataFrame([(1, "temp"), (2, "wind"), (3, None), (4, "temp")], rows), "kind")
+    temps = kept.where(F.col("kind") == "temp")
+    assert re.search(r"PartitionFilters: \[.*kind#", plan_text(temps))
+    assert sorted(r["v"] for r in temps.collect()) == [1, 4]
+    assert [r["v"] for r in kept.where(F.col("kind").isNull()).collect()] == [3]
+    assert [r["v"] for r in kept.where(F.col("kind").isNotNull()).orderBy("v").collect()] == [1, 2, 4]
+    assert materialize_by(spark.createDataFrame([], rows), "kind").where(F.col("kind").isNull()).collect() == []
+
+
+def test_ingest_tables_hold_every_line_once(spark, tmp_path):
+    from tests.helpers import SAMPLE_LOG, log_df
+    from vindkast.plans.run import _split_feed
+    from vindkast.sources import mast_log
+
+    # The same lines twice, and one without text.
+    log = log_df(spark, SAMPLE_LOG * 2 + [None])
+    cuts = {"temps": mast_log.mast_temperatures, "winds": mast_log.mast_winds, "rejects": mast_log.mast_log_rejects}
+    classified = mast_log.classify_mast_log(log)
+    got = _split_feed(classified, "kind", {name: (cut, str(tmp_path / name)) for name, cut in cuts.items()})
+    for name, cut in cuts.items():
+        assert got[name].columns == cut(classified).columns
+        assert sorted(map(repr, got[name].collect())) == sorted(map(repr, cut(classified).collect()))
+    assert sum(table.count() for table in got.values()) == 2 * len(SAMPLE_LOG) + 1
+
+
+def test_tables_written_in_folders_compute_their_rows_once(spark, tmp_path):
+    from vindkast.session import write_in_folders
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(n):
+        computed.add(1)
+        return n, (None, "a", "b")[n % 3]
+
+    rows = spark.createDataFrame(spark.sparkContext.range(0, 90, numSlices=3).map(count), "v int, site string")
+    write_in_folders(rows, str(tmp_path / "values"), ["site"])
+    assert computed.value == 90
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "values")).collect())) == sorted((n, (None, "a", "b")[n % 3]) for n in range(90))
