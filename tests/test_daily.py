@@ -1,9 +1,11 @@
 """Deliveries of raw files: batches in any order, repeated and stopped ones, late lines."""
 
 import datetime as dt
+import os
 
 from tests.helpers import MAST_SENSORS, sensors_df
 from vindkast.plans import daily
+from vindkast.session import checkpoint_root
 from vindkast.sources.feeds import parse_station_obs
 from vindkast.sources.saved import DayTables
 
@@ -126,3 +128,16 @@ def test_saved_tables_compute_their_rows_once(spark, tmp_path):
     tables = DayTables(spark, str(tmp_path), {"values": "v int"})
     assert tables.write(tables.start(), "values", rows).count() == 90
     assert computed.value == 90
+
+
+def test_saved_tables_write_no_copy_of_their_rows(spark, tmp_path):
+    # Repeated rows, rows without a day and an empty table go straight to their folders.
+    tables = DayTables(spark, str(tmp_path), {"values": "v int"})
+    rows = spark.createDataFrame([(n, dt.date(2024, 3, n) if n else None) for n in (0, 1, 1, 2, 3)], "v int, day date")
+    copies = os.path.join(checkpoint_root(spark).removeprefix("file:"), "tables")
+    os.makedirs(copies, exist_ok=True)
+    before = os.listdir(copies)
+    for some in (rows, rows.where("v < 0")):
+        saved = tables.write(tables.start(), "values", some)
+        assert sorted(map(repr, saved.collect())) == sorted(map(repr, some.collect()))
+    assert os.listdir(copies) == before
