@@ -3,6 +3,7 @@
 import pytest
 
 from tests.helpers import log_df, rows_of, sensors_df
+from tests.test_plans import plan_text
 from vindkast.plans.observations import mast_temperature_10min, mast_temperature_readings
 from vindkast.sources.mast_log import classify_mast_log, mast_temperatures
 from vindkast.streaming import mast_log as stream
@@ -72,3 +73,15 @@ def test_incremental_load_takes_each_line_once(spark, tmp_path, landing):
     assert rows_of(records, "file_name", "line_no") == sorted(lines.keys() - refused)
     assert rows_of(rejects, "file_name", "line_no", "line") == sorted((*k, lines[k]) for k in refused)
     assert records.columns == stream.RECORD_COLUMNS and rejects.columns == stream.REJECT_COLUMNS
+
+
+def test_flush_leaves_out_lines_before_the_open_buckets(spark, tmp_path):
+    # Made-up lines around the bucket that a watermark of 12:00 may still hold open.
+    old = ["2018-01-10 11:49:59, A0 02 00 00 00 00, T:-4.50", "2017-12-31 23:00:00, A0 02 00 00 00 00, T:-4.50", None]
+    new = ["2018-01-10 11:50:00, A0 02 00 00 00 00, T:-4.50", " 2018-01-10 13:00:00, A0 02 00 00 00 00, T:-4.50"]
+    log_df(spark, old + new).write.parquet(str(tmp_path / "log"))
+    landed = spark.read.parquet(str(tmp_path / "log"))
+    recent = stream._lines_since(landed, "2018-01-10 12:00:00.000")
+    assert sorted(r["line"] for r in recent.collect()) == sorted(new)
+    assert "GreaterThanOrEqual(line,2018-01-10 11:50:00)" in plan_text(recent)
+    assert stream._lines_since(landed, None).count() == len(old + new)

stream_verification_pairs: parse only recent lines when flushing

Symptom: writing the buckets still open at the end of a replay parsed every line ever landed again, though only the newest readings can belong to them.
Evidence: over ten times the sf0.1 tables, the flush was the slowest stage: 25 task seconds to parse 2.5 million lines.
Fix: lines older than the open buckets are left out by comparing their leading time as text, before they are parsed. The 10-minute temperature stream does the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1702 -> 2154 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7618 -> 5300 s, shuffle 6.64 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 18.82 -> 18.85 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2311 -> 1600 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -120,6 +120,24 @@ def _watermark_of(query: StreamingQuery):
     return mark.replace("T", " ").replace("Z", "")
 
 
+def _lines_since(lines: DataFrame, watermark) -> DataFrame:
+    """Without the lines whose reading is older than any bucket that ``watermark`` holds open.
+
+    A reading's line begins with its time, whose text sorts as the time does, so old lines are
+    told by a comparison and need no parsing. All landed files are still read.
+    Lines that begin with a blank sort before all digits and stay: blanks before a time are allowed.
+    """
+    if watermark is None:
+        return lines
+    first = _first_open(watermark).cast("string")
+    return lines.where((F.col("line") >= first) | (F.col("line") < F.lit("0")))
+
+
+def _first_open(watermark) -> Column:
+    """The earliest start of a bucket that the watermark still holds open."""
+    return F.lit(watermark).cast("timestamp_ntz") - F.expr("INTERVAL 10 MINUTES")
+
+
 def _flush_open_buckets(spark, batch_rows: DataFrame, emitted_dir: str, keys: list[str], watermark) -> None:
     """After a bounded replay, write the buckets the watermark still holds open.
 
@@ -130,7 +148,7 @@ def _flush_open_buckets(spark, batch_rows: DataFrame, emitted_dir: str, keys: li
     from none once the stream itself has emitted it, so restarts never double a row.
     """
     if watermark is not None:
-        batch_rows = batch_rows.where(F.col("ts") >= F.lit(watermark).cast("timestamp_ntz") - F.expr("INTERVAL 10 MINUTES"))
+        batch_rows = batch_rows.where(F.col("ts") >= _first_open(watermark))
     try:
         emitted = spark.read.parquet(emitted_dir).select(*keys)
         batch_rows = batch_rows.join(emitted, keys, "left_anti")
@@ -173,10 +191,12 @@ def stream_mast_temperature_10min(
     _run(query)
     if flush:
         landed = spark.read.schema(LOG_FILE_SCHEMA).parquet(source_dir).select("site", "file_name", "line_no", "line")
+        watermark = _watermark_of(query)
+        recent = _lines_since(landed, watermark)
         rows = mast_temperature_10min(
-            mast_temperature_readings(mast_temperatures(classify_mast_log(landed)), sensors)
+            mast_temperature_readings(mast_temperatures(classify_mast_log(recent)), sensors)
         ).select("site", "height_m", "ts", "temp_c", "n")
-        _flush_open_buckets(spark, rows, output_dir, ["site", "height_m", "ts"], _watermark_of(query))
+        _flush_open_buckets(spark, rows, output_dir, ["site", "height_m", "ts"], watermark)
 
 
 def stream_verification_pairs(
@@ -215,10 +235,12 @@ def stream_verification_pairs(
     _run(query)
     if flush:
         landed = spark.read.schema(LOG_FILE_SCHEMA).parquet(source_dir).select("site", "file_name", "line_no", "line")
+        watermark = _watermark_of(query)
+        recent = _lines_since(landed, watermark)
         rows = verify_mast_temperature(
-            mast_temperature_readings(mast_temperatures(classify_mast_log(landed)), sensors), model_temp
+            mast_temperature_readings(mast_temperatures(classify_mast_log(recent)), sensors), model_temp
         )
-        _flush_open_buckets(spark, rows, output_dir, ["site", "gridbox", "height_m", "ts"], _watermark_of(query))
+        _flush_open_buckets(spark, rows, output_dir, ["site", "gridbox", "height_m", "ts"], watermark)
 
 
 def read_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
